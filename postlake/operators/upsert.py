@@ -1,0 +1,40 @@
+"""Upserts by key, expressed as joins (the keyed table's primary-key semantics)."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def replace_by_key(base: DataFrame, updates: DataFrame, key: str) -> DataFrame:
+    """Rows of ``updates`` replace or extend ``base``; other base rows stay as they are.
+
+    ``updates`` must hold one row per key.  A left-anti join keeps the base
+    rows whose key is not updated; AQE turns it into a broadcast join when the
+    updates turn out small at run time, and a sort-merge join otherwise.
+    Applying the same updates twice gives the same table.
+    """
+    kept = base.join(updates.select(key), on=key, how="left_anti")
+    return kept.unionByName(updates.select(base.columns))
+
+
+def newer_wins(base: DataFrame, updates: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Merge ``updates`` into ``base`` where an update wins only if it is newer.
+
+    Both sides carry the ``order`` columns; a base row whose order columns are
+    null (written before ordering was tracked) always loses.  The result does
+    not depend on the order in which batches of updates are merged, so
+    replays and late, older messages leave it unchanged.
+    """
+    cols = base.columns
+    b = base.select([F.col(c).alias(f"b_{c}") for c in cols])
+    u = updates.select([F.col(c).alias(f"u_{c}") for c in cols])
+    joined = b.join(u, F.col(f"b_{key}") == F.col(f"u_{key}"), "full_outer")
+    b_order = F.struct(*[F.col(f"b_{c}") for c in order])
+    u_order = F.struct(*[F.col(f"u_{c}") for c in order])
+    take_update = F.col(f"u_{key}").isNotNull() & (
+        F.col(f"b_{key}").isNull() | F.col(f"b_{order[0]}").isNull() | (u_order > b_order)
+    )
+    return joined.select(
+        [F.when(take_update, F.col(f"u_{c}")).otherwise(F.col(f"b_{c}")).alias(c) for c in cols]
+    )

@@ -1,0 +1,59 @@
+"""A table kept as a sequence of immutable Parquet snapshots.
+
+Spark cannot overwrite a path it is reading, so an upsert writes the new state
+of a table to the next version folder (``v000001``, ``v000002``, ...) and
+readers take the highest version whose write committed (the folder holds the
+``_SUCCESS`` marker written at job commit).  A failed write therefore leaves
+the table as it was and does not block the next one, which simply takes the
+next number.  One writer at a time per table.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from postlake.sinks import fs
+
+_VERSION = re.compile(r"^v(\d{6,})$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/v{version:06d}"
+
+    def _all_versions(self) -> list[int]:
+        out = []
+        for name in fs.list_names(self.spark, self.root):
+            m = _VERSION.match(name)
+            if m:
+                out.append(int(m.group(1)))
+        return sorted(out)
+
+    def committed_versions(self) -> list[int]:
+        return [v for v in self._all_versions() if fs.exists(self.spark, f"{self._path(v)}/_SUCCESS")]
+
+    def current_version(self) -> int | None:
+        versions = self.committed_versions()
+        return versions[-1] if versions else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The table at ``version`` (default: the latest committed), or None if empty."""
+        v = self.current_version() if version is None else version
+        if v is None:
+            return None
+        return self.spark.read.schema(self.schema).parquet(self._path(v))
+
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version and return its number."""
+        versions = self._all_versions()
+        nxt = (versions[-1] + 1) if versions else 1
+        df.select([f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(self._path(nxt))
+        return nxt
