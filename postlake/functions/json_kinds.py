@@ -7,11 +7,16 @@ whether the contract accepts it and how it is typed:
 * string fields take a JSON string as is, or a JSON number as its text;
 * ``index`` and ``downloaded`` take a JSON integer, or a string of an
   optional '-' and ASCII digits, when the value fits in signed 32 bits.
+
+The work is staged in three projections (members; their type names, text and
+int value; then kinds), each referencing the previous one's columns several
+times, so Spark computes every member once and keeps the generated code small
+enough for whole-stage code generation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.schemas import INT_FIELDS, POST_FIELDS
@@ -19,24 +24,22 @@ from postlake.schemas import INT_FIELDS, POST_FIELDS
 # A digit string that the contract reads as an integer.
 DIGITS = r"^-?[0-9]+$"
 
-
 def parse(text: Column) -> Column:
     """Parse JSON text into a VARIANT; null for null, empty or invalid text."""
     return F.try_parse_json(text)
 
 
-def kind(v: Column) -> Column:
-    """JSON kind of a VARIANT value.
+def kind_of_type(s: Column) -> Column:
+    """JSON kind from a VARIANT type name (``schema_of_variant``).
 
     'string', 'integer' (a number without fraction or exponent), 'number',
-    'boolean', 'null', 'array' or 'object'; SQL null when the value is absent.
+    'boolean', 'null', 'array' or 'object'; null when the value is absent.
     The parser stores integers as BIGINT and integers beyond 64 bits as
     DECIMAL(p,0) with p >= 19; shorter DECIMAL(p,0) values come from literals
     such as 3.0, which are fractions.
     """
-    s = F.schema_of_variant(v)
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
+        F.when(s.isNull(), F.lit(None).cast("string"))
         .when(s == "VOID", "null")
         .when(s == "STRING", "string")
         .when(s == "BOOLEAN", "boolean")
@@ -48,6 +51,11 @@ def kind(v: Column) -> Column:
     )
 
 
+def kind(v: Column) -> Column:
+    """JSON kind of a VARIANT value (see :func:`kind_of_type`)."""
+    return kind_of_type(F.schema_of_variant(v))
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
@@ -57,70 +65,108 @@ def member(v: Column, name: str) -> Column:
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-def as_text(m: Column, k: Column) -> Column:
-    """String field value: a JSON string as is, a number as its text, else null."""
-    return F.when(k.isin("string", "integer", "number"), F.try_variant_get(m, "$", "string"))
+# VARIANT type names of JSON numbers; the parser stores integers as BIGINT
+# and integers beyond 64 bits as DECIMAL(p,0) with p >= 19, while shorter
+# DECIMAL(p,0) values come from literals such as 3.0, which are fractions.
+_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+_WIDE_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"
+# A valid JSON text is an object exactly when its first non-blank character is '{'.
+_OBJECT_TEXT = r"^[ \t\n\r]*\{"
 
 
-def as_int(m: Column, k: Column) -> Column:
-    """Int field value: a JSON integer or digit string within 32 bits, else null."""
-    text = F.try_variant_get(m, "$", "string")
-    return (
-        F.when(k == "integer", F.try_variant_get(m, "$", "int"))
-        .when((k == "string") & text.rlike(DIGITS), text.try_cast("int"))
+def with_members(df: DataFrame, text: str, v: str = "_v", fields: list[str] = POST_FIELDS) -> DataFrame:
+    """Add helper columns for the contract checks of JSON ``text`` parsed as ``v``.
+
+    ``_obj``: the payload is a JSON object; for each field f: ``_t_f`` (VARIANT
+    type name of the member, null when absent), ``_s_f`` (its text) and, for
+    int fields, ``_i_f`` (its 32-bit value) and ``_d_f`` (a digit string).
+    Remove them with :func:`drop_helpers` once the typed columns are selected.
+    """
+    staged = df.select(
+        "*",
+        (F.col(v).isNotNull() & F.col(text).rlike(_OBJECT_TEXT)).alias("_obj"),
+        *[member(F.col(v), f).alias(f"_m_{f}") for f in fields],
+    )
+    staged = staged.select(
+        *[c for c in staged.columns if not c.startswith("_m_")],
+        *[F.schema_of_variant(F.col(f"_m_{f}")).alias(f"_t_{f}") for f in fields],
+        *[F.try_variant_get(F.col(f"_m_{f}"), "$", "string").alias(f"_s_{f}") for f in fields],
+        *[F.try_variant_get(F.col(f"_m_{f}"), "$", "int").alias(f"_i_{f}") for f in fields if f in INT_FIELDS],
+    )
+    return staged.select(
+        "*",
+        *[
+            ((F.col(f"_t_{f}") == "STRING") & F.col(f"_s_{f}").rlike(DIGITS)).alias(f"_d_{f}")
+            for f in fields
+            if f in INT_FIELDS
+        ],
+        *[problem(f).alias(f"_p_{f}") for f in fields],
     )
 
 
-def problem(m: Column, k: Column, name: str) -> Column:
-    """Why member ``name`` fails the contract: 'missing', 'type', 'range' or null."""
-    missing = k.isNull() | (k == "null")
+def drop_helpers(df: DataFrame) -> DataFrame:
+    return df.drop(*[c for c in df.columns if c[:3] in ("_t_", "_s_", "_i_", "_d_", "_p_") or c in ("_obj", "_v")])
+
+
+def _is_number(t: Column) -> Column:
+    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
+
+
+def _is_integer(t: Column) -> Column:
+    return t.isin(*_INTEGER_TYPES) | t.rlike(_WIDE_INTEGER)
+
+
+def typed(name: str) -> Column:
+    """Field ``name`` typed by the contract rules (needs :func:`with_members`)."""
+    t, s = F.col(f"_t_{name}"), F.col(f"_s_{name}")
+    if name in INT_FIELDS:
+        return (
+            F.when(_is_integer(t), F.col(f"_i_{name}"))
+            .when(F.col(f"_d_{name}"), s.try_cast("int"))
+            .alias(name)
+        )
+    return F.when((t == "STRING") | _is_number(t), s).alias(name)
+
+
+def typed_fields(fields: list[str] = POST_FIELDS) -> list[Column]:
+    return [typed(f) for f in fields]
+
+
+def problem(name: str) -> Column:
+    """Why field ``name`` fails the contract: 'missing', 'type', 'range' or null."""
+    t, s = F.col(f"_t_{name}"), F.col(f"_s_{name}")
+    missing = t.isNull() | (t == "VOID")
     if name not in INT_FIELDS:
-        return F.when(missing, "missing").when(~k.isin("string", "integer", "number"), "type")
-    text = F.try_variant_get(m, "$", "string")
+        return F.when(missing, "missing").when(~((t == "STRING") | _is_number(t)), "type")
+    digits = (t == "STRING") & s.rlike(DIGITS)
     return (
         F.when(missing, "missing")
-        .when(k == "integer", F.when(F.try_variant_get(m, "$", "int").isNull(), "range"))
-        .when((k == "string") & text.rlike(DIGITS), F.when(text.try_cast("int").isNull(), "range"))
+        .when(_is_integer(t), F.when(F.col(f"_i_{name}").isNull(), "range"))
+        .when(digits, F.when(s.try_cast("int").isNull(), "range"))
         .otherwise("type")
     )
 
 
-def typed_fields(v: Column, prefix: str = "") -> list[Column]:
-    """The eleven post fields typed by the contract rules, as named columns."""
-    out = []
-    for name in POST_FIELDS:
-        m = member(v, name)
-        k = kind(m)
-        val = as_int(m, k) if name in INT_FIELDS else as_text(m, k)
-        out.append(val.alias(prefix + name))
-    return out
-
-
-def verdict(v: Column) -> Column:
-    """Contract verdict of a parsed payload as struct<reason string, field string>.
+def verdict(v: str = "_v") -> tuple[Column, Column]:
+    """(reason, field) of the contract verdict (needs :func:`with_members`).
 
     reason is 'malformed' (null, empty or invalid JSON), 'not_object', or the
     first failing field's 'missing' / 'type' / 'range', in post order; both
     are null when the payload is accepted.
     """
-    first_failure = F.coalesce(
-        *[
-            F.when(p.isNotNull(), F.struct(p.alias("reason"), F.lit(name).alias("field")))
-            for name in POST_FIELDS
-            for p in [problem(member(v, name), kind(member(v, name)), name)]
-        ]
-    )
-    none = F.lit(None).cast("string")
-    return (
-        F.when(v.isNull(), F.struct(F.lit("malformed").alias("reason"), none.alias("field")))
-        .when(~is_object(v), F.struct(F.lit("not_object").alias("reason"), none.alias("field")))
-        .otherwise(
-            F.coalesce(first_failure, F.struct(none.alias("reason"), none.alias("field")))
-        )
+    first_field = F.lit(None).cast("string")
+    for name in reversed(POST_FIELDS):
+        first_field = F.when(F.col(f"_p_{name}").isNotNull(), F.lit(name)).otherwise(first_field)
+    reason = (
+        F.when(F.col(v).isNull(), "malformed")
+        .when(~F.col("_obj"), "not_object")
+        .otherwise(F.coalesce(*[F.col(f"_p_{name}") for name in POST_FIELDS]))
     )
+    field = F.when(F.col("_obj"), first_field)
+    return reason.alias("reason"), field.alias("field")
 
 
-def string_key(v: Column, name: str = "unique_id") -> Column:
-    """The member ``name`` when it is a JSON string, else null (keyless)."""
-    m = member(v, name)
-    return F.when(is_object(v) & (kind(m) == "string"), F.try_variant_get(m, "$", "string"))
+def string_key(name: str = "unique_id") -> Column:
+    """The member ``name`` when it is a JSON string, else null (needs :func:`with_members`)."""
+    return F.when(F.col("_obj") & (F.col(f"_t_{name}") == "STRING"), F.col(f"_s_{name}"))

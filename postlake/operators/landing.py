@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions import json_kinds as jk
-from postlake.operators.latest import latest_by_key
 from postlake.schemas import POST_FIELDS
 
 
@@ -17,20 +16,19 @@ def decode_landed(landing: DataFrame) -> DataFrame:
     (no top-level string member named exactly unique_id), or null when usable;
     and the eleven post fields typed by the contract rules.
     """
-    v = jk.parse(F.col("body"))
-    parsed = landing.withColumn("_v", v)
-    key = jk.string_key(F.col("_v"))
+    parsed = jk.with_members(landing.withColumn("_v", jk.parse(F.col("body"))), "body")
     reason = (
         F.when(F.col("_v").isNull(), "malformed")
-        .when(~jk.is_object(F.col("_v")), "not_object")
-        .when(key.isNull(), "no_key")
+        .when(~F.col("_obj"), "not_object")
+        .when(jk.string_key().isNull(), "no_key")
     )
     return parsed.select(
         "object_key",
         "last_modified",
         "size_bytes",
         reason.alias("reason"),
-        *jk.typed_fields(F.col("_v")),
+        jk.string_key().alias("_key"),
+        *jk.typed_fields(),
     )
 
 
@@ -40,6 +38,19 @@ def quarantined(decoded: DataFrame) -> DataFrame:
 
 
 def latest_landed_posts(decoded: DataFrame) -> DataFrame:
-    """One typed post per unique_id: latest last_modified, then the larger object_key."""
-    usable = decoded.filter(F.col("reason").isNull())
-    return latest_by_key(usable, "unique_id", ["last_modified", "object_key"], [f for f in POST_FIELDS if f != "unique_id"])
+    """One typed post per unique_id: latest last_modified, then the larger object_key.
+
+    Unusable objects fall into the null-key group, which is dropped after the
+    aggregation by an aggregated flag; a filter before it would be pushed into
+    the scan with the whole decoding inlined.
+    """
+    others = [f for f in POST_FIELDS if f != "unique_id"]
+    keyed = decoded.select(F.col("_key").alias("unique_id"), "last_modified", "object_key", *others)
+    packed = F.struct(F.col("last_modified"), F.col("object_key"), *[F.col(c) for c in others])
+    grouped = keyed.groupBy("unique_id").agg(
+        F.max(packed).alias("_w"), F.max(F.col("unique_id").isNotNull()).alias("_usable")
+    )
+    return grouped.filter(F.col("_usable")).select(
+        "unique_id", F.col("_w.last_modified").alias("last_modified"), F.col("_w.object_key").alias("object_key"),
+        *[F.col(f"_w.{c}").alias(c) for c in others]
+    )

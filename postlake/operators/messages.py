@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions import json_kinds as jk
+from postlake.schemas import POST_FIELDS
 
 POSITION = ["topic", "partition", "offset"]
 
@@ -15,28 +16,33 @@ def distinct_positions(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(POSITION)
 
 
-def with_payload(df: DataFrame) -> DataFrame:
-    """Add ``_v``: the payload read as UTF-8 JSON (null when null, empty or invalid)."""
-    return df.withColumn("_v", jk.parse(F.col("value").cast("string")))
+def with_fields(df: DataFrame) -> DataFrame:
+    """Parse the payload as UTF-8 JSON (``_v``) and add the per-field helper columns."""
+    text = df.withColumn("_text", F.col("value").cast("string"))
+    return jk.with_members(text.withColumn("_v", jk.parse(F.col("_text"))), "_text").drop("_text")
 
 
 def checked(df: DataFrame) -> DataFrame:
-    """Add ``reason``, ``field`` and ``accepted`` (the contract verdict) to topic rows."""
-    out = with_payload(df).withColumn("_verdict", jk.verdict(F.col("_v")))
-    return (
-        out.withColumn("reason", F.col("_verdict.reason"))
-        .withColumn("field", F.col("_verdict.field"))
-        .withColumn("accepted", F.col("reason").isNull())
-        .drop("_verdict")
-    )
+    """Topic rows with ``reason``, ``field`` and ``accepted`` (the contract verdict)."""
+    reason, field = jk.verdict()
+    out = with_fields(df).select("*", reason, field)
+    return jk.drop_helpers(out.withColumn("accepted", F.col("reason").isNull()))
 
 
 def accepted_posts(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed post rows of accepted messages, one per distinct topic position.
 
     ``keep`` lists the topic columns carried along (default: position and time).
-    Copies are removed after typing, on the narrow typed rows.
+    Copies are removed on the narrow typed rows, and the acceptance filter is
+    applied after that dedup: Catalyst cannot push a filter on an aggregated
+    column below the aggregate, so the verdict is not re-derived inside the
+    scan filter and each payload is parsed once.
     """
     keep = keep or ["topic", "partition", "offset", "timestamp"]
-    typed = checked(df).filter(F.col("accepted")).select(*keep, *jk.typed_fields(F.col("_v")))
-    return typed.dropDuplicates([c for c in POSITION if c in keep])
+    reason, _ = jk.verdict()
+    accepted = reason.isNull()
+    typed = with_fields(df).select(
+        *keep, accepted.alias("_accepted"), *[F.when(accepted, c).alias(n) for c, n in zip(jk.typed_fields(), POST_FIELDS)]
+    )
+    deduped = typed.dropDuplicates([c for c in POSITION if c in keep])
+    return deduped.filter(F.col("_accepted")).drop("_accepted")
