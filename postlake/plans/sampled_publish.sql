@@ -1,6 +1,6 @@
 -- Seeded draws of source rows by position (with replacement), accepted ones only.
 WITH numbered AS (
-  SELECT *, row_number() OVER (ORDER BY "index", unique_id) - 1 AS position FROM source_posts
+  SELECT *, row_number() OVER (ORDER BY "index" NULLS FIRST, unique_id NULLS FIRST, category NULLS FIRST, title NULLS FIRST, description NULLS FIRST, follower_count NULLS FIRST, tag_list NULLS FIRST, is_image_or_video NULLS FIRST, image_src NULLS FIRST, downloaded NULLS FIRST, save_location NULLS FIRST) - 1 AS position FROM source_posts
 ), draws AS (
   SELECT d AS draw, CAST(CAST(('0x' || substr(md5('100:' || CAST(d AS VARCHAR)), 1, 15)) AS UBIGINT) % 11001 AS BIGINT) AS position
   FROM (SELECT unnest(range(0, (SELECT count(*) FROM source_posts))) AS d)

@@ -22,7 +22,9 @@ from postlake.sinks.topic import publish
 from postlake.sinks.versioned import VersionedTable
 from postlake.sources.tables import KEYED_POSTS, SOURCE_POSTS, read_table
 
-SAMPLE_ORDER = ["index", "unique_id"]
+# Rows are numbered in ascending index, then unique_id; the remaining fields
+# break ties between different rows that share both, so numbering is total.
+SAMPLE_ORDER = ["index", "unique_id"] + [f for f in POST_FIELDS if f not in ("index", "unique_id")]
 
 
 def sample_and_validate(source: DataFrame, draws: int | None, seed: int, max_offset: int | None) -> DataFrame:
