@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from postlake.schemas import TOPIC_SCHEMA
+from postlake.sinks import fs
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,11 @@ def read_topic_batch(spark: SparkSession, source: KafkaTopic | FileTopic) -> Dat
     return spark.read.schema(TOPIC_SCHEMA).option("pathGlobFilter", source.glob).parquet(source.folder)
 
 
-def file_topic_for_table(folder: str, table: str = "upload_messages", max_files_per_trigger: int | None = None) -> FileTopic:
-    """The topic copy stored as ``<folder>/<table>.parquet`` (a file or a folder of parts)."""
+def file_topic_for_table(
+    spark: SparkSession, folder: str, table: str = "upload_messages", max_files_per_trigger: int | None = None
+) -> FileTopic:
+    """The topic copy stored as ``<folder>/<table>.parquet``: one file, or a folder of part files."""
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    if fs.is_dir(spark, path):
+        return FileTopic(folder=path, glob="*.parquet", max_files_per_trigger=max_files_per_trigger)
     return FileTopic(folder=folder, glob=f"{table}.parquet", max_files_per_trigger=max_files_per_trigger)

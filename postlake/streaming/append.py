@@ -20,12 +20,12 @@ from pyspark.sql import types as T
 
 from postlake.functions.codec import decode_post_permissive, flatten_post
 from postlake.functions.tags import tag_count
-from postlake.operators.messages import POSITION, checked, with_fields
 from postlake.functions import json_kinds as jk
+from postlake.operators.messages import POSITION, with_fields
 from postlake.schemas import APPEND_COLUMNS, APPEND_SCHEMA, POST_FIELDS
 from postlake.session import run_dir
 from postlake.sinks.batch_log import BatchLog
-from postlake.sources.tables import STREAM_STORE, UPLOAD_MESSAGES, read_table
+from postlake.sources.tables import STREAM_STORE, read_table
 from postlake.sources.topic import file_topic_for_table, read_topic_stream
 from postlake.streaming.common import clock_column, run_foreach_batch
 
@@ -47,16 +47,21 @@ def enrich_permissive(batch: DataFrame, clock: dt.datetime | None = None) -> Dat
     return flat.select(*POST_FIELDS, tag_count("tag_list").alias("count_of_tags"), clock_column(clock).alias("timestamp"))
 
 
-def stream_append(spark: SparkSession, data_dir: str, clock: dt.datetime | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The append table after streaming every topic row into it (copies included)."""
-    out = run_dir(spark, "stream_append")
-    table = BatchLog(spark, f"{out}/appended", APPEND_SCHEMA)
-    stream = read_topic_stream(spark, file_topic_for_table(data_dir, max_files_per_trigger=max_files_per_trigger))
+def append_permissive(stream: DataFrame, table: BatchLog, checkpoint: str, clock: dt.datetime | None = None, trigger: dict | None = None):
+    """Append every topic row, decoded permissively, to ``table`` (one folder per micro-batch)."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         table.write(enrich_permissive(batch, clock), batch_id)
 
-    run_foreach_batch(stream, process, f"{out}/checkpoint")
+    return run_foreach_batch(stream, process, checkpoint, trigger)
+
+
+def stream_append(spark: SparkSession, data_dir: str, clock: dt.datetime | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The append table after streaming every topic row into it (copies included)."""
+    out = run_dir(spark, "stream_append")
+    table = BatchLog(spark, f"{out}/appended", APPEND_SCHEMA)
+    stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
+    append_permissive(stream, table, f"{out}/checkpoint", clock)
     existing = read_table(spark, data_dir, STREAM_STORE).select(APPEND_COLUMNS)
     return existing.unionByName(table.read())
 
@@ -89,8 +94,22 @@ def validated_stream_append(
     out = run_dir(spark, "validated_stream_append")
     table = BatchLog(spark, f"{out}/appended", APPEND_SCHEMA)
     quarantine = BatchLog(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
-    stream = read_topic_stream(spark, file_topic_for_table(data_dir, max_files_per_trigger=max_files_per_trigger))
-    stream = stream.dropDuplicates(POSITION)
+    stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
+    append_validated(stream, table, quarantine, f"{out}/checkpoint", clock)
+    existing = read_table(spark, data_dir, STREAM_STORE).select(APPEND_COLUMNS)
+    return existing.unionByName(table.read())
+
+
+def append_validated(
+    stream: DataFrame,
+    table: BatchLog,
+    quarantine: BatchLog,
+    checkpoint: str,
+    clock: dt.datetime | None = None,
+    trigger: dict | None = None,
+):
+    """Append contract-passing messages to ``table`` once per topic position; quarantine the rest."""
+    deduped = stream.dropDuplicates(POSITION)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         v = validated_batch(batch).persist()
@@ -100,6 +119,4 @@ def validated_stream_append(
         finally:
             v.unpersist()
 
-    run_foreach_batch(stream, process, f"{out}/checkpoint")
-    existing = read_table(spark, data_dir, STREAM_STORE).select(APPEND_COLUMNS)
-    return existing.unionByName(table.read())
+    return run_foreach_batch(deduped, process, checkpoint, trigger)

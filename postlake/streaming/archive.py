@@ -27,6 +27,6 @@ def archive_stream(stream: DataFrame) -> DataFrame:
 def topic_archive(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The archive table after streaming the whole topic into it (exactly-once file sink)."""
     out = run_dir(spark, "topic_archive")
-    stream = read_topic_stream(spark, file_topic_for_table(data_dir, max_files_per_trigger=max_files_per_trigger))
+    stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
     run_to_files(archive_stream(stream), f"{out}/archive", f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/archive").select(ARCHIVE_COLUMNS)

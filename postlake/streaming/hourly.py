@@ -64,7 +64,7 @@ def hourly_category_uploads(spark: SparkSession, data_dir: str, max_files_per_tr
     out = run_dir(spark, "hourly_category_uploads")
     facts = BatchLog(spark, f"{out}/facts", FACT_SCHEMA)
     report = BatchLog(spark, f"{out}/report", REPORT_SCHEMA)
-    stream = read_topic_stream(spark, file_topic_for_table(data_dir, max_files_per_trigger=max_files_per_trigger))
+    stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
     stream = stream.dropDuplicates(POSITION)
 
     def process(batch: DataFrame, batch_id: int) -> None:

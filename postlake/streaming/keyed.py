@@ -79,7 +79,7 @@ def stream_keyed_upsert(spark: SparkSession, data_dir: str, max_files_per_trigge
             F.lit(None).cast("bigint").alias("_offset"),
         )
         table.commit(base)
-    stream = read_topic_stream(spark, file_topic_for_table(data_dir, max_files_per_trigger=max_files_per_trigger))
+    stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = typed_keyed_messages(batch).persist()

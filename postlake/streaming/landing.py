@@ -134,6 +134,6 @@ def topic_landing(spark: SparkSession, data_dir: str, max_files_per_trigger: int
     out = run_dir(spark, "topic_landing")
     zone = LandingZone(spark, out)
     zone.initialize(read_table(spark, data_dir, LANDING_OBJECTS))
-    stream = read_topic_stream(spark, file_topic_for_table(data_dir, max_files_per_trigger=max_files_per_trigger))
+    stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
     land_topic(spark, stream, zone, f"{out}/checkpoint")
     return zone.read().select("unique_id", "body", "partition", "offset", "timestamp")

@@ -33,7 +33,7 @@ def topic_to_keyed_table(spark: SparkSession, data_dir: str, max_files_per_trigg
     out = run_dir(spark, "topic_to_keyed_table")
     zone = LandingZone(spark, f"{out}/landing")
     zone.initialize(read_table(spark, data_dir, LANDING_OBJECTS))
-    stream = read_topic_stream(spark, file_topic_for_table(data_dir, max_files_per_trigger=max_files_per_trigger))
+    stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
     land_topic(spark, stream, zone, f"{out}/landing/checkpoint")
     cleaned, rejected = clean_landing(landed_objects(zone.read()))
     rejected.write.parquet(f"{out}/quarantine")
@@ -55,7 +55,7 @@ def dual_sink_stream(
     zone = LandingZone(spark, f"{out}/landing")
     zone.initialize(read_table(spark, data_dir, LANDING_OBJECTS))
     appended = BatchLog(spark, f"{out}/appended", APPEND_SCHEMA)
-    stream = read_topic_stream(spark, file_topic_for_table(data_dir, max_files_per_trigger=max_files_per_trigger))
+    stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         cached = batch.persist()
