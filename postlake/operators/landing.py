@@ -22,14 +22,19 @@ def decode_landed(landing: DataFrame) -> DataFrame:
         .when(~F.col("_obj"), "not_object")
         .when(jk.string_key().isNull(), "no_key")
     )
-    return parsed.select(
-        "object_key",
-        "last_modified",
-        "size_bytes",
+    decoded = F.struct(
+        F.col("object_key"),
+        F.col("last_modified"),
+        F.col("size_bytes"),
         reason.alias("reason"),
         jk.string_key().alias("_key"),
         *jk.typed_fields(),
     )
+    # The decoded columns come out of a one-row generator: Catalyst does not
+    # push a filter on generator output below the generator, so filters on
+    # the verdict (quarantine, usable rows) run on the decoded rows instead of
+    # re-running the JSON parse inside the scan filter.
+    return parsed.select(F.inline(F.array(decoded)))
 
 
 def quarantined(decoded: DataFrame) -> DataFrame:
