@@ -14,7 +14,10 @@ def landing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One pass: each object emits one row per member plus one marker row (null
     member) that counts the objects; the share divides by that count, which a
-    window over the small grouped result spreads to every row.  Bodies that
+    window over the grouped result spreads to every row.  That result has one
+    row per distinct (member, kind), so the window's single partition stays
+    small however many objects there are; a scalar subquery instead would
+    scan and parse the landing zone a second time.  Bodies that
     are not objects give a null member list and no rows, so no filter (which
     Catalyst would push into the scan with the parse inlined) is needed.
     """
