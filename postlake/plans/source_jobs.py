@@ -40,12 +40,14 @@ def sampled_publish(
     seed: int = 100,
     max_offset: int | None = 11_000,
     topic: str = "post_uploads",
+    target: str | None = None,
 ) -> DataFrame:
     """Draw source rows by seeded position, validate them and publish the accepted ones.
 
     Rejected draws go to a reject table with their reason; each accepted
     draw becomes one keyless message whose value is the post as ASCII-only
-    JSON.  Returns the accepted draws (draw, position and the eleven fields).
+    JSON, written to ``target`` (default: a topic folder of this run).
+    Returns the accepted draws (draw, position and the eleven fields).
     """
     out = run_dir(spark, "sampled_publish")
     checked = sample_and_validate(read_table(spark, data_dir, SOURCE_POSTS), draws, seed, max_offset)
@@ -55,7 +57,7 @@ def sampled_publish(
     accepted = drawn.filter(F.col("reason").isNull()).select(
         "draw", "position", *[F.col(c).cast("int").alias(c) if c == "index" else F.col(c) for c in POST_FIELDS]
     )
-    publish(accepted.select(F.lit(None).cast("binary").alias("key"), encode_post().alias("value")), f"{out}/topic", topic)
+    publish(accepted.select(F.lit(None).cast("binary").alias("key"), encode_post().alias("value")), target or f"{out}/topic", topic)
     return accepted
 
 
