@@ -49,9 +49,9 @@ def version_runs(
     ``valid_from`` (time of the version's first row), ``valid_to`` (the next
     version's valid_from, null for the last), ``n_rows`` and the content.
 
-    Each key is cut into time buckets of ``bucket_seconds``; the row before a
-    bucket's first row and the version count before it come from a per-bucket
-    summary, so no task ever holds more than one bucket of one key.
+    Each key is cut into time buckets of ``bucket_seconds``; the content
+    before a bucket's first row and the version count before it come from a
+    per-bucket summary, so no task ever holds more than one bucket of one key.
     """
     cstruct = F.struct(*[F.col(c) for c in content])
     d = df.select(
@@ -62,24 +62,34 @@ def version_runs(
     )
     ostruct = F.struct(*[F.col(c) for c in order], F.col("_c"))
 
-    # Per (key, bucket): the content of its last row, and the previous bucket's.
-    buckets = d.groupBy(key, "_b").agg(F.max(ostruct).alias("_last"))
-    by_bucket = Window.partitionBy(key).orderBy("_b")
-    buckets = buckets.select(key, "_b", F.lag(F.col("_last._c")).over(by_bucket).alias("_prev_bucket_c"))
-
-    # Within a bucket: compare each row with the one before it.
+    # Within a bucket: flag rows whose content differs from the row before.
     w = Window.partitionBy(key, "_b").orderBy(*order)
-    running = Window.partitionBy(key, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    d = d.join(buckets, on=[key, "_b"], how="left")
-    prev = F.when(F.row_number().over(w) == 1, F.col("_prev_bucket_c")).otherwise(F.lag("_c").over(w))
-    d = d.withColumn("_new", (~prev.eqNullSafe(F.col("_c"))).cast("int"))
-    d = d.withColumn("_cum_new", F.sum("_new").over(running))
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    prev = F.lag("_c").over(w)
+    d = d.withColumn("_chg", (prev.isNotNull() & ~prev.eqNullSafe(F.col("_c"))).cast("int"))
+    d = d.withColumn("_cum", F.sum("_chg").over(running))
 
-    # Versions started in earlier buckets of the same key.
-    starts = d.groupBy(key, "_b").agg(F.sum("_new").alias("_bnew"))
-    before = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    starts = starts.select(key, "_b", F.coalesce(F.sum("_bnew").over(before), F.lit(0)).alias("_carry"))
-    d = d.join(starts, on=[key, "_b"], how="left").withColumn("version", (F.col("_carry") + F.col("_cum_new")).cast("int"))
+    # Per bucket (same partitioning, no new shuffle): first and last content
+    # and the changes inside it; across a key's buckets, whether the bucket's
+    # first row starts a version and how many versions started before it.
+    buckets = d.groupBy(key, "_b").agg(
+        F.min(ostruct).alias("_first"), F.max(ostruct).alias("_last"), F.sum("_chg").alias("_inner")
+    )
+    by_bucket = Window.partitionBy(key).orderBy("_b")
+    prev_last = F.lag(F.col("_last._c")).over(by_bucket)
+    buckets = buckets.select(
+        key,
+        "_b",
+        "_inner",
+        (prev_last.isNull() | ~prev_last.eqNullSafe(F.col("_first._c"))).cast("int").alias("_starts"),
+    )
+    before = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    buckets = buckets.select(
+        key, "_b", "_starts", F.coalesce(F.sum(F.col("_inner") + F.col("_starts")).over(before), F.lit(0)).alias("_carry")
+    )
+    d = d.join(buckets, on=[key, "_b"], how="left").withColumn(
+        "version", (F.col("_carry") + F.col("_starts") + F.col("_cum")).cast("int")
+    )
 
     versions = d.groupBy(key, "version").agg(
         F.min(time_col).alias("valid_from"),

@@ -71,14 +71,12 @@ def stream_keyed_upsert(spark: SparkSession, data_dir: str, max_files_per_trigge
     out = run_dir(spark, "stream_keyed_upsert")
     table = VersionedTable(spark, f"{out}/keyed", TRACKED_SCHEMA)
     rejects = BatchLog(spark, f"{out}/rejects", REJECT_SCHEMA)
-    if table.current_version() is None:
-        base = read_table(spark, data_dir, KEYED_POSTS).select(
-            *KEYED_COLUMNS,
-            F.lit(None).cast("timestamp").alias("_ts"),
-            F.lit(None).cast("int").alias("_partition"),
-            F.lit(None).cast("bigint").alias("_offset"),
-        )
-        table.commit(base)
+    initial = read_table(spark, data_dir, KEYED_POSTS).select(
+        *KEYED_COLUMNS,
+        F.lit(None).cast("timestamp").alias("_ts"),
+        F.lit(None).cast("int").alias("_partition"),
+        F.lit(None).cast("bigint").alias("_offset"),
+    )
     stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -90,9 +88,11 @@ def stream_keyed_upsert(spark: SparkSession, data_dir: str, max_files_per_trigge
                 ),
                 batch_id,
             )
-            table.commit(newer_wins(table.read(), newest_cleaned(typed), "unique_id", ORDER))
+            current = table.read()
+            table.commit(newer_wins(initial if current is None else current, newest_cleaned(typed), "unique_id", ORDER))
         finally:
             typed.unpersist()
 
     run_foreach_batch(stream, process, f"{out}/checkpoint")
-    return table.read().select(KEYED_COLUMNS)
+    final = table.read()
+    return (initial if final is None else final).select(KEYED_COLUMNS)

@@ -103,25 +103,27 @@ class LandingZone:
     def __init__(self, spark: SparkSession, root: str):
         self.zone = VersionedTable(spark, f"{root}/zone", LANDED_SCHEMA)
         self.rejects = BatchLog(spark, f"{root}/rejects", REJECT_SCHEMA)
+        self.initial: DataFrame | None = None
 
     def initialize(self, objects: DataFrame) -> None:
-        """Start the zone from existing landed objects (only when it has no version yet)."""
-        if self.zone.current_version() is None:
-            self.zone.commit(objects_as_landed(objects))
+        """Start from existing landed objects: they are the base of the first merge
+        (no copy is written) while the zone has no version of its own."""
+        self.initial = objects_as_landed(objects)
 
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
         keyed = keyed_messages(batch).persist()
         try:
             self.rejects.write(rejected(keyed), batch_id)
-            current = self.zone.read()
+            current = self.read()
             landed = latest_landed(keyed)
             merged = landed if current is None else newer_wins(current, landed, "unique_id", ORDER)
             self.zone.commit(merged)
         finally:
             keyed.unpersist()
 
-    def read(self) -> DataFrame:
-        return self.zone.read()
+    def read(self) -> DataFrame | None:
+        current = self.zone.read()
+        return self.initial if current is None else current
 
 
 def land_topic(spark: SparkSession, stream: DataFrame, zone: LandingZone, checkpoint: str, trigger: dict | None = None) -> None:
