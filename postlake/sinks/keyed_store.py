@@ -1,0 +1,45 @@
+"""Keyed-table upserts into stores that merge rows in place.
+
+The versioned Parquet table rewrites the table on every load.  At scale the
+keyed table belongs in a store with row-level upserts, and these writers are
+the production paths; each needs its connector on the classpath.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def upsert_cassandra(df: DataFrame, keyspace: str, table: str) -> None:
+    """Write rows to a Cassandra table whose primary key is the post key.
+
+    A Cassandra insert on an existing primary key overwrites it, so this
+    append is an upsert, and writing the same rows twice changes nothing.
+    """
+    df.write.format("org.apache.spark.sql.cassandra").options(keyspace=keyspace, table=table).mode("append").save()
+
+
+def merge_delta(spark: SparkSession, path: str, updates: DataFrame, key: str, order: list[str] | None = None) -> None:
+    """MERGE ``updates`` into a Delta table by ``key``.
+
+    Without ``order`` a matching row is replaced; with it, only when the
+    update's order columns are newer (or the row has none), as the streaming
+    keyed upsert requires.  Needs the delta-spark package.
+    """
+    try:
+        from delta.tables import DeltaTable
+    except ImportError as exc:
+        raise RuntimeError("merge_delta needs the delta-spark package on the Python path and classpath") from exc
+    target = DeltaTable.forPath(spark, path)
+    condition = None
+    if order:
+        t = ", ".join(f"t.`{c}`" for c in order)
+        u = ", ".join(f"u.`{c}`" for c in order)
+        condition = f"t.`{order[0]}` IS NULL OR struct({u}) > struct({t})"
+    (
+        target.alias("t")
+        .merge(updates.alias("u"), f"t.`{key}` = u.`{key}`")
+        .whenMatchedUpdateAll(condition=condition)
+        .whenNotMatchedInsertAll()
+        .execute()
+    )
