@@ -56,10 +56,6 @@ def kind(v: Column) -> Column:
     return kind_of_type(F.schema_of_variant(v))
 
 
-def is_object(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-
-
 def member(v: Column, name: str) -> Column:
     """Top-level member ``name`` (exact, case-sensitive match) as a VARIANT."""
     return F.try_variant_get(v, f"$.{name}", "variant")

@@ -11,11 +11,6 @@ from postlake.schemas import POST_FIELDS
 POSITION = ["topic", "partition", "offset"]
 
 
-def distinct_positions(df: DataFrame) -> DataFrame:
-    """One row per topic position; rows equal in (topic, partition, offset) are copies."""
-    return df.dropDuplicates(POSITION)
-
-
 def with_fields(df: DataFrame) -> DataFrame:
     """Parse the payload as UTF-8 JSON (``_v``) and add the per-field helper columns."""
     text = df.withColumn("_text", F.col("value").cast("string"))

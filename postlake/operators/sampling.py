@@ -23,14 +23,18 @@ def draw_positions(spark: SparkSession, draws: int, seed: int, n_positions: int)
     return spark.range(draws).select(F.col("id").alias("draw"), F.pmod(head, F.lit(n_positions)).alias("position"))
 
 
-def number_rows(df: DataFrame, order: list[str], num_partitions: int = 64) -> DataFrame:
+def number_rows(df: DataFrame, order: list[str], num_partitions: int | None = None) -> DataFrame:
     """Add ``position``: 0-based rank of each row in ``order`` (ties are identical rows).
 
     Distributed: rows are range-partitioned and sorted on ``order``; each
     partition's rows get local numbers, and each partition's start is the
     row count of all earlier partitions, taken from a per-partition count
     table (one row per partition, so its size is bounded by ``num_partitions``).
+    The partition count is explicit (default: ``spark.sql.shuffle.partitions``)
+    so that adaptive execution keeps it; the numbering depends on it.
     """
+    if num_partitions is None:
+        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
     tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))

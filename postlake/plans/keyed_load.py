@@ -19,6 +19,7 @@ from postlake.schemas import CLEANED_SCHEMA, KEYED_COLUMNS, KEYED_SCHEMA
 from postlake.session import run_dir
 from postlake.sinks import fs
 from postlake.sinks.versioned import VersionedTable
+from postlake.sources.json_files import read_json
 from postlake.sources.tables import KEYED_POSTS, LANDING_OBJECTS, read_table
 
 
@@ -88,14 +89,14 @@ def staged_batch_load(spark: SparkSession, data_dir: str, staging_root: str | No
     cleaned, rejected = clean_landing(read_table(spark, data_dir, LANDING_OBJECTS))
     rejected.write.parquet(f"{out}/quarantine")
     cleaned.write.mode("errorifexists").json(staging)
-    staged = spark.read.schema(CLEANED_SCHEMA).json(staging)
+    staged = read_json(spark, staging, CLEANED_SCHEMA)
     keyed = VersionedTable(spark, f"{out}/keyed", KEYED_SCHEMA)
     load_keyed(keyed, staged, initial=read_table(spark, data_dir, KEYED_POSTS))
     fs.remove_own(spark, staging)
     return keyed.read()
 
 
-def _same_tags(a: F.Column, b: F.Column) -> F.Column:
+def same_tag_text(a: F.Column, b: F.Column) -> F.Column:
     """Tag texts are equal when identical or when both parse to the same JSON array."""
     pa, pb = F.try_parse_json(a), F.try_parse_json(b)
     both_arrays = F.schema_of_variant(pa).startswith("ARRAY") & F.schema_of_variant(pb).startswith("ARRAY")
@@ -115,7 +116,7 @@ def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     a = after.select([F.col(c).alias(f"a_{c}") for c in KEYED_COLUMNS])
     j = b.join(a, F.col("b_unique_id") == F.col("a_unique_id"), "full_outer")
     diffs = [
-        (~_same_tags(F.col("b_tag_list"), F.col("a_tag_list")))
+        (~same_tag_text(F.col("b_tag_list"), F.col("a_tag_list")))
         if c == "tag_list"
         else (~F.col(f"b_{c}").eqNullSafe(F.col(f"a_{c}")))
         for c in KEYED_COLUMNS

@@ -79,16 +79,19 @@ def source_backfill_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     return keyed.read()
 
 
-def extract_snapshot(source: DataFrame, target: str, column: str = "index", num_ranges: int = 64) -> None:
+def extract_snapshot(source: DataFrame, target: str, column: str = "index", num_ranges: int | None = None) -> None:
     """Write ``source`` as a snapshot table whose files hold contiguous ranges of ``column``.
 
     Range partitioning keeps every row exactly once (no row is lost or doubled
     at a boundary) and lets later readers skip files by their min/max stats.
+    ``num_ranges`` defaults to ``spark.sql.shuffle.partitions``.
     """
+    if num_ranges is None:
+        num_ranges = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     source.repartitionByRange(num_ranges, column).sortWithinPartitions(column).write.mode("errorifexists").parquet(target)
 
 
-def source_extract(spark: SparkSession, data_dir: str, num_ranges: int = 64) -> DataFrame:
+def source_extract(spark: SparkSession, data_dir: str, num_ranges: int | None = None) -> DataFrame:
     """Snapshot of the whole source table in the lake, every row once per occurrence."""
     out = run_dir(spark, "source_extract")
     src = read_table(spark, data_dir, SOURCE_POSTS)

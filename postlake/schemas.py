@@ -21,7 +21,6 @@ POST_FIELDS = [
 
 # Fields that the contract types as 32-bit integers; all others are strings.
 INT_FIELDS = ("index", "downloaded")
-STRING_FIELDS = tuple(f for f in POST_FIELDS if f not in INT_FIELDS)
 
 # Post fields other than the key: the content that versions of a post differ in.
 CONTENT_FIELDS = [f for f in POST_FIELDS if f != "unique_id"]
@@ -93,13 +92,3 @@ TOPIC_SCHEMA = T.StructType(
         T.StructField("timestampType", T.IntegerType(), True),
     ]
 )
-
-# A landed object in the landing zone.
-LANDING_SCHEMA = T.StructType(
-    [
-        T.StructField("object_key", T.StringType(), True),
-        T.StructField("body", T.StringType(), True),
-        T.StructField("last_modified", T.TimestampType(), True),
-        T.StructField("size_bytes", T.LongType(), True),
-    ]
-)

@@ -15,25 +15,31 @@ from postlake.sinks import fs
 
 
 class BatchLog:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: tuple[str, ...] = ()):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = partition_by
 
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write one batch; columns in ``partition_by`` become sub-folders readers can prune."""
         (
             df.select([f.name for f in self.schema.fields])
             .write.mode("overwrite")
+            .partitionBy(*self.partition_by)
             .parquet(f"{self.root}/batch={int(batch_id)}")
         )
 
     def read(self, with_batch: bool = False) -> DataFrame:
         """All written batches; an empty frame when nothing was written yet."""
-        full = T.StructType(list(self.schema.fields) + [T.StructField("batch", T.LongType(), True)])
+        data = [f for f in self.schema.fields if f.name not in self.partition_by]
+        parts = [f for f in self.schema.fields if f.name in self.partition_by]
+        full = T.StructType(data + [T.StructField("batch", T.LongType(), True)] + parts)
         if not fs.exists(self.spark, self.root):
             df = self.spark.createDataFrame([], full)
         else:
             df = self.spark.read.schema(full).option("basePath", self.root).parquet(self.root)
+        df = df.select([f.name for f in self.schema.fields] + ["batch"])
         return df if with_batch else df.drop("batch")
 
     def read_before(self, batch_id: int) -> DataFrame:

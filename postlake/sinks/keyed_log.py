@@ -1,0 +1,79 @@
+"""A keyed table with newest-wins upserts, written as a log and merged on read.
+
+Each micro-batch appends only its newest record per key to a per-batch log
+folder, so a batch costs O(batch) instead of a rewrite of the table.  The
+table is the newest record per key, by the order columns, over the compacted
+base and the logs written after it: a ``max(struct(order..., values...))``
+per key that Spark aggregates partially before the shuffle.  A record whose
+order columns are null (loaded before ordering was tracked) loses to any
+ordered record.  Because "newest wins" does not depend on the order in which
+records arrive, retried batches and late, older records leave it unchanged.
+
+Every ``compact_every`` batches the merged table is written as a new base,
+named after the first batch it does not include, so readers skip the folded
+logs.  One writer at a time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from postlake.operators.latest import latest_by_key
+from postlake.sinks.batch_log import BatchLog
+from postlake.sinks.versioned import VersionedTable
+
+
+class KeyedLogTable:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: T.StructType,
+        key: str,
+        order: list[str],
+        initial: DataFrame | None = None,
+        compact_every: int = 32,
+    ):
+        self.spark = spark
+        self.schema = schema
+        self.key = key
+        self.order = order
+        self.initial = initial
+        self.compact_every = compact_every
+        self.base = VersionedTable(spark, f"{root}/base", schema)
+        self.log = BatchLog(spark, f"{root}/log", schema)
+
+    def _base_and_first_batch(self) -> tuple[DataFrame, int]:
+        version = self.base.current_version()
+        if version is None:
+            base = self.initial if self.initial is not None else self.spark.createDataFrame([], self.schema)
+            return base.select([f.name for f in self.schema.fields]), 0
+        return self.base.read(version), version
+
+    def read(self) -> DataFrame:
+        """The table now: newest record per key over the base and the later logs."""
+        base, first = self._base_and_first_batch()
+        logs = self.log.read(with_batch=True).filter(F.col("batch") >= F.lit(first)).drop("batch")
+        values = [f.name for f in self.schema.fields if f.name != self.key and f.name not in self.order]
+        merged = latest_by_key(base.unionByName(logs), self.key, self.order, values)
+        return merged.select([f.name for f in self.schema.fields])
+
+    def append_batch(self, records: DataFrame, batch_id: int) -> None:
+        """Log a batch's records (one per key), then compact if enough logs piled up."""
+        self.log.write(records, batch_id)
+        _, first = self._base_and_first_batch()
+        if batch_id + 1 - first >= self.compact_every:
+            self.compact(batch_id)
+
+    def compact(self, through_batch: int) -> None:
+        """Write the merged table, including logs up to ``through_batch``, as the new base.
+
+        Skipped when a base at or beyond that point was already attempted (a
+        retried batch); a later compaction folds those logs instead.
+        """
+        attempted = self.base.attempted_versions()
+        if attempted and attempted[-1] >= through_batch + 1:
+            return
+        self.base.commit(self.read(), version=through_batch + 1)

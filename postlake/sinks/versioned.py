@@ -37,6 +37,10 @@ class VersionedTable:
                 out.append(int(m.group(1)))
         return sorted(out)
 
+    def attempted_versions(self) -> list[int]:
+        """Every version folder, whether its write committed or not."""
+        return self._all_versions()
+
     def committed_versions(self) -> list[int]:
         return [v for v in self._all_versions() if fs.exists(self.spark, f"{self._path(v)}/_SUCCESS")]
 
@@ -51,9 +55,13 @@ class VersionedTable:
             return None
         return self.spark.read.schema(self.schema).parquet(self._path(v))
 
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
+    def commit(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as the next version (or as ``version``, which must be higher) and return its number."""
         versions = self._all_versions()
         nxt = (versions[-1] + 1) if versions else 1
+        if version is not None:
+            if version < nxt:
+                raise ValueError(f"version {version} is not above the existing {nxt - 1}")
+            nxt = version
         df.select([f.name for f in self.schema.fields]).write.mode("errorifexists").parquet(self._path(nxt))
         return nxt

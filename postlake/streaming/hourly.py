@@ -2,9 +2,9 @@
 
 Late messages count in the hour of their own timestamp, so no watermark can
 close a window.  Each micro-batch instead appends its distinct accepted
-messages to a facts table and recomputes only the (hour, category) groups it
-touched from the facts; the report keeps, per group, the row of the latest
-batch that touched it.  Copies of a topic position are removed by the
+messages to a facts table (partitioned by day) and recomputes only the (hour,
+category) groups it touched, reading only the days it touched; the report
+keeps, per group, the row of the latest batch that touched it.  Copies of a topic position are removed by the
 stream's checkpointed de-duplication state, and every write is per batch id,
 so replays and restarts count nothing twice.
 """
@@ -30,6 +30,7 @@ FACT_SCHEMA = T.StructType(
         T.StructField("partition", T.IntegerType(), True),
         T.StructField("offset", T.LongType(), True),
         T.StructField("unique_id", T.StringType(), True),
+        T.StructField("day", T.DateType(), True),
     ]
 )
 
@@ -45,6 +46,11 @@ REPORT_SCHEMA = T.StructType(
 GROUP = ["window_start", "category"]
 
 
+def _utc_day(ts: F.Column) -> F.Column:
+    """UTC calendar day of an instant, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def accepted_facts(batch: DataFrame, window: str = "1 hour") -> DataFrame:
     """One fact per accepted message: its hour window, category, position and post."""
     reason, _ = jk.verdict()
@@ -55,6 +61,7 @@ def accepted_facts(batch: DataFrame, window: str = "1 hour") -> DataFrame:
         "partition",
         "offset",
         jk.typed("unique_id"),
+        _utc_day(F.col("timestamp")).alias("day"),
         reason.isNull().alias("_accepted"),
     )
 
@@ -62,7 +69,7 @@ def accepted_facts(batch: DataFrame, window: str = "1 hour") -> DataFrame:
 def hourly_category_uploads(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Final hourly report after streaming the whole topic."""
     out = run_dir(spark, "hourly_category_uploads")
-    facts = BatchLog(spark, f"{out}/facts", FACT_SCHEMA)
+    facts = BatchLog(spark, f"{out}/facts", FACT_SCHEMA, partition_by=("day",))
     report = BatchLog(spark, f"{out}/report", REPORT_SCHEMA)
     stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
     stream = stream.dropDuplicates(POSITION)
@@ -71,9 +78,11 @@ def hourly_category_uploads(spark: SparkSession, data_dir: str, max_files_per_tr
         new = accepted_facts(batch).persist()
         try:
             facts.write(new.filter(F.col("_accepted")).drop("_accepted"), batch_id)
-            touched = new.filter(F.col("_accepted")).select(*GROUP).distinct()
+            touched = new.filter(F.col("_accepted")).select("day", *GROUP).distinct()
             recent = facts.read(with_batch=True).filter(F.col("batch") <= batch_id).drop("batch")
-            regroup = recent.join(touched, GROUP, "left_semi").groupBy(*GROUP).agg(
+            # Joining on the partition column lets dynamic partition pruning
+            # read only the days this batch touched.
+            regroup = recent.join(touched, ["day", *GROUP], "left_semi").groupBy(*GROUP).agg(
                 F.count(F.lit(1)).alias("n_messages"), F.countDistinct("unique_id").alias("n_posts")
             )
             report.write(regroup, batch_id)

@@ -1,9 +1,9 @@
 """Keeping the keyed table current from the stream.
 
-Each micro-batch's newest cleaned message per post is merged into the keyed
-table only where it is newer, by (timestamp, partition, offset), than the
-message the table's row came from; rows loaded before (no message position)
-are replaced by any message.  So a late, older message never overwrites a
+Each micro-batch logs its newest cleaned message per post; the keyed table is
+the newest record per post by (timestamp, partition, offset), merged on read
+(see :class:`postlake.sinks.keyed_log.KeyedLogTable`); rows loaded before (no
+message position) are replaced by any message.  So a late, older message never overwrites a
 newer one, and the result is the same for any micro-batch boundaries.
 """
 
@@ -16,11 +16,10 @@ from pyspark.sql import types as T
 from postlake.functions import json_kinds as jk
 from postlake.operators.clean import clean_posts, conform_keyed
 from postlake.operators.latest import latest_by_key
-from postlake.operators.upsert import newer_wins
 from postlake.schemas import KEYED_COLUMNS, KEYED_SCHEMA, POST_FIELDS
 from postlake.session import run_dir
 from postlake.sinks.batch_log import BatchLog
-from postlake.sinks.versioned import VersionedTable
+from postlake.sinks.keyed_log import KeyedLogTable
 from postlake.sources.tables import KEYED_POSTS, read_table
 from postlake.sources.topic import file_topic_for_table, read_topic_stream
 from postlake.streaming.common import run_foreach_batch
@@ -69,7 +68,6 @@ def newest_cleaned(typed: DataFrame) -> DataFrame:
 def stream_keyed_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The keyed table after streaming every keyed message into it, newest message winning."""
     out = run_dir(spark, "stream_keyed_upsert")
-    table = VersionedTable(spark, f"{out}/keyed", TRACKED_SCHEMA)
     rejects = BatchLog(spark, f"{out}/rejects", REJECT_SCHEMA)
     initial = read_table(spark, data_dir, KEYED_POSTS).select(
         *KEYED_COLUMNS,
@@ -77,6 +75,7 @@ def stream_keyed_upsert(spark: SparkSession, data_dir: str, max_files_per_trigge
         F.lit(None).cast("int").alias("_partition"),
         F.lit(None).cast("bigint").alias("_offset"),
     )
+    table = KeyedLogTable(spark, f"{out}/keyed", TRACKED_SCHEMA, "unique_id", ORDER, initial=initial)
     stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -88,11 +87,9 @@ def stream_keyed_upsert(spark: SparkSession, data_dir: str, max_files_per_trigge
                 ),
                 batch_id,
             )
-            current = table.read()
-            table.commit(newer_wins(initial if current is None else current, newest_cleaned(typed), "unique_id", ORDER))
+            table.append_batch(newest_cleaned(typed), batch_id)
         finally:
             typed.unpersist()
 
     run_foreach_batch(stream, process, f"{out}/checkpoint")
-    final = table.read()
-    return (initial if final is None else final).select(KEYED_COLUMNS)
+    return table.read().select(KEYED_COLUMNS)

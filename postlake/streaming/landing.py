@@ -1,9 +1,9 @@
 """Landing the topic by key: the latest raw message of each post becomes its landed object.
 
-The landing zone is a versioned table with one record per post id.  Every
-landed record keeps its message's (timestamp, partition, offset), and a
-message replaces a record only when it is newer, so the result does not
-depend on micro-batch boundaries and a replayed batch changes nothing.
+The landing zone holds one record per post id.  Every landed record keeps
+its message's (timestamp, partition, offset), and a message replaces a record
+only when it is newer, so the result does not depend on micro-batch
+boundaries and a replayed batch changes nothing.
 Objects that were in the zone before (no message position) lose to any
 message for their id.
 """
@@ -16,10 +16,9 @@ from pyspark.sql import types as T
 
 from postlake.functions import json_kinds as jk
 from postlake.operators.latest import latest_by_key
-from postlake.operators.upsert import newer_wins
 from postlake.session import run_dir
 from postlake.sinks.batch_log import BatchLog
-from postlake.sinks.versioned import VersionedTable
+from postlake.sinks.keyed_log import KeyedLogTable
 from postlake.sources.tables import LANDING_OBJECTS, read_table
 from postlake.sources.topic import file_topic_for_table, read_topic_stream
 from postlake.streaming.common import run_foreach_batch
@@ -98,32 +97,30 @@ def latest_landed(keyed: DataFrame) -> DataFrame:
 
 
 class LandingZone:
-    """The keyed landing zone (versioned, one record per id) and its reject log."""
+    """The keyed landing zone (one record per id, newest message wins) and its reject log.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.zone = VersionedTable(spark, f"{root}/zone", LANDED_SCHEMA)
+    Each micro-batch logs only its newest message per id; the zone is merged
+    on read (see :class:`postlake.sinks.keyed_log.KeyedLogTable`).
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 32):
+        self.table = KeyedLogTable(spark, f"{root}/zone", LANDED_SCHEMA, "unique_id", ORDER, compact_every=compact_every)
         self.rejects = BatchLog(spark, f"{root}/rejects", REJECT_SCHEMA)
-        self.initial: DataFrame | None = None
 
     def initialize(self, objects: DataFrame) -> None:
-        """Start from existing landed objects: they are the base of the first merge
-        (no copy is written) while the zone has no version of its own."""
-        self.initial = objects_as_landed(objects)
+        """Start from existing landed objects, which lose to any message for their id."""
+        self.table.initial = objects_as_landed(objects)
 
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
         keyed = keyed_messages(batch).persist()
         try:
             self.rejects.write(rejected(keyed), batch_id)
-            current = self.read()
-            landed = latest_landed(keyed)
-            merged = landed if current is None else newer_wins(current, landed, "unique_id", ORDER)
-            self.zone.commit(merged)
+            self.table.append_batch(latest_landed(keyed), batch_id)
         finally:
             keyed.unpersist()
 
-    def read(self) -> DataFrame | None:
-        current = self.zone.read()
-        return self.initial if current is None else current
+    def read(self) -> DataFrame:
+        return self.table.read()
 
 
 def land_topic(spark: SparkSession, stream: DataFrame, zone: LandingZone, checkpoint: str, trigger: dict | None = None) -> None:

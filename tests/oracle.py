@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import math
-import os
-from pathlib import Path
 
 import duckdb
 import pandas as pd
@@ -12,10 +10,6 @@ import pandas as pd
 TABLES = ["source_posts", "upload_messages", "landing_objects", "keyed_posts", "stream_store"]
 
 
-def data_dir(sf: str) -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / f"sf{sf}")
-
-
 def run_duckdb(sql: str, folder: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postlake.schemas import APPEND_SCHEMA
+from postlake.sinks import fs
 from postlake.sinks.batch_log import BatchLog
 from postlake.sources.tables import read_table
 from postlake.sources.topic import file_topic_for_table, read_topic_stream
@@ -80,12 +81,12 @@ def test_stream_append_shares_one_time_per_batch(spark, split_dir, scratch):
 def test_restart_from_checkpoint_replays_nothing(spark, split_dir, scratch):
     zone = LandingZone(spark, f"{scratch}/landing")
     zone.initialize(read_table(spark, split_dir, "landing_objects"))
+    logged = []
     for _ in range(2):
         stream = read_topic_stream(spark, file_topic_for_table(spark, split_dir, max_files_per_trigger=2))
         land_topic(spark, stream, zone, f"{scratch}/landing-cp")
-        if _ == 0:
-            versions = zone.zone.committed_versions()
-    assert zone.zone.committed_versions() == versions
+        logged.append(sorted(fs.list_names(spark, zone.table.log.root)))
+    assert logged[0] == logged[1] and len(logged[0]) >= 3
 
     table = BatchLog(spark, f"{scratch}/appended", APPEND_SCHEMA)
     quarantine = BatchLog(spark, f"{scratch}/quarantine", append.QUARANTINE_SCHEMA)
