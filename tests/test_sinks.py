@@ -44,3 +44,17 @@ def test_batch_log_rewrites_a_retried_batch(spark, scratch):
     log.write(spark.createDataFrame([("b", "2", 2)], SCHEMA), 1)
     assert _rows(log.read()) == [("a", "1", 1), ("b", "2", 2)]
     assert _rows(log.read_before(1)) == [("a", "1", 1)]
+
+
+def test_jdbc_range_predicates_cover_every_row_once(spark):
+    from postlake.sources.jdbc import range_predicates
+
+    rows = [(i,) for i in range(-5, 40)] + [(None,), (7,), (7,)]
+    df = spark.createDataFrame(rows, "idx long")
+    preds = range_predicates("idx", [0, 10, 10, 25, 39])
+    parts = [df.filter(p) for p in preds]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionAll(p)
+    assert sorted(r["idx"] for r in union.collect() if r["idx"] is not None) == sorted(r[0] for r in rows if r[0] is not None)
+    assert union.filter("idx IS NULL").count() == 1
