@@ -63,6 +63,7 @@ def test_media_code(spark):
 
 
 def _post(**overrides):
+    """A made-up post for the test; ``...`` drops a field."""
     base = {
         "category": "travel",
         "index": 7,
@@ -80,7 +81,8 @@ def _post(**overrides):
     return {k: v for k, v in base.items() if v is not ...}
 
 
-# (payload text, expected reason, expected field) for the post contract.
+# Made-up payloads for the test, some deliberately broken:
+# (payload text, expected reason, expected field) under the post contract.
 VERDICT_CASES = [
     (json.dumps(_post()), None, None),
     (json.dumps({**_post(), "extra": 2}), None, None),

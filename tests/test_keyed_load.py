@@ -1,5 +1,6 @@
 """The keyed load: staged and direct runs agree, a rerun changes nothing, quarantine reasons."""
 
+import os
 from pathlib import Path
 
 from pyspark.sql import functions as F
@@ -35,14 +36,13 @@ def test_failed_write_does_not_become_current(spark, scratch):
     table.commit(ok)
     # An interrupted write leaves a version folder without its commit marker.
     spark.createDataFrame([("b",) + (None,) * 11], KEYED_SCHEMA).write.parquet(f"{scratch}/keyed/v000002")
-    import os
-
     os.remove(f"{scratch}/keyed/v000002/_SUCCESS")
     assert table.current_version() == 1
     assert table.commit(ok) == 3 and table.current_version() == 3
 
 
 def test_quarantine_reasons(spark):
+    # Made-up landed bodies for the test, several deliberately broken.
     rows = [
         ("a.json", '{"unique_id": "a", "tag_list": "x"}'),
         ("b.json", ""),

@@ -1,4 +1,4 @@
-"""Operators checked against brute-force versions on small rows built here."""
+"""Operators checked against brute-force versions on small, made-up rows built here."""
 
 import datetime as dt
 import random
