@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for calendar days and hours, AQE for
 # runtime re-planning (partition coalescing, skew-join splitting, broadcast
-# conversion only when a side is measured small), and Arrow for pandas.
+# conversion only when a side is measured small), Arrow for pandas, and the
+# RocksDB state store, which keeps streaming de-duplication state on local
+# disk (checkpointed) rather than in executor memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
