@@ -1,5 +1,5 @@
 """Streaming jobs: results independent of micro-batch boundaries, restarts replay nothing,
-and the append streams match reference SQL when the processing clock is fixed."""
+and the append streams match their SQL when the processing clock is fixed."""
 
 import datetime as dt
 from pathlib import Path
