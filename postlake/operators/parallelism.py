@@ -1,0 +1,19 @@
+"""Keeping CPU-heavy stages as wide as the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_to_cores(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over all cores when its scan gives fewer splits than cores.
+
+    Parsing JSON payloads is CPU-bound, and a table stored in a few large
+    files yields only as many splits as it has row groups.  Only in that case
+    are the rows spread (one small shuffle); a scan that already has enough
+    splits, as any large table does, is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from postlake.operators.clean import clean_posts, conform_keyed
 from postlake.operators.landing import decode_landed, latest_landed_posts, quarantined
+from postlake.operators.parallelism import spread_to_cores
 from postlake.operators.upsert import replace_by_key
 from postlake.schemas import CLEANED_SCHEMA, KEYED_COLUMNS, KEYED_SCHEMA
 from postlake.session import run_dir
@@ -25,7 +26,7 @@ from postlake.sources.tables import KEYED_POSTS, LANDING_OBJECTS, read_table
 
 def clean_landing(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(cleaned posts with tag_list as an array, quarantined objects)."""
-    decoded = decode_landed(landing)
+    decoded = decode_landed(spread_to_cores(landing))
     return clean_posts(latest_landed_posts(decoded)), quarantined(decoded)
 
 
@@ -49,7 +50,7 @@ def batch_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed objects that the batch load cannot use, with the reason."""
-    return quarantined(decode_landed(read_table(spark, data_dir, LANDING_OBJECTS)))
+    return quarantined(decode_landed(spread_to_cores(read_table(spark, data_dir, LANDING_OBJECTS))))
 
 
 def post_tags(spark: SparkSession, data_dir: str) -> DataFrame:

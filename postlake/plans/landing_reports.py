@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.functions import json_kinds as jk
+from postlake.operators.parallelism import spread_to_cores
 from postlake.sources.tables import LANDING_OBJECTS, read_table
 
 
@@ -21,7 +22,7 @@ def landing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     are not objects give a null member list and no rows, so no filter (which
     Catalyst would push into the scan with the parse inlined) is needed.
     """
-    landing = read_table(spark, data_dir, LANDING_OBJECTS)
+    landing = spread_to_cores(read_table(spark, data_dir, LANDING_OBJECTS))
     v = jk.parse(F.col("body"))
     as_map = F.try_variant_get(v, "$", "map<string,variant>")
     obj = landing.select(F.when(F.col("body").rlike(r"^[ \t\n\r]*\{"), as_map).alias("_members"))
