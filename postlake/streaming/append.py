@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postlake.functions import json_kinds as jk
 from postlake.functions.codec import decode_post_permissive, flatten_post
 from postlake.functions.tags import tag_count
-from postlake.functions import json_kinds as jk
 from postlake.operators.messages import POSITION, with_fields
+from postlake.operators.parallelism import spread_to_cores
 from postlake.schemas import APPEND_COLUMNS, APPEND_SCHEMA, POST_FIELDS
 from postlake.session import run_dir
 from postlake.sinks.batch_log import BatchLog
@@ -112,7 +113,7 @@ def append_validated(
     deduped = stream.dropDuplicates(POSITION)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        v = validated_batch(batch).persist()
+        v = validated_batch(spread_to_cores(batch)).persist()
         try:
             table.write(accepted_rows(v, clock), batch_id)
             quarantine.write(v.filter(F.col("reason").isNotNull()), batch_id)

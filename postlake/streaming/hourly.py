@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from postlake.functions import json_kinds as jk
 from postlake.operators.latest import latest_by_key
 from postlake.operators.messages import POSITION, with_fields
+from postlake.operators.parallelism import spread_to_cores
 from postlake.session import run_dir
 from postlake.sinks.batch_log import BatchLog
 from postlake.sources.topic import file_topic_for_table, read_topic_stream
@@ -75,7 +76,7 @@ def hourly_category_uploads(spark: SparkSession, data_dir: str, max_files_per_tr
     stream = stream.dropDuplicates(POSITION)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        new = accepted_facts(batch).persist()
+        new = accepted_facts(spread_to_cores(batch)).persist()
         try:
             facts.write(new.filter(F.col("_accepted")).drop("_accepted"), batch_id)
             touched = new.filter(F.col("_accepted")).select("day", *GROUP).distinct()

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from postlake.functions import json_kinds as jk
 from postlake.operators.clean import clean_posts, conform_keyed
 from postlake.operators.latest import latest_by_key
+from postlake.operators.parallelism import spread_to_cores
 from postlake.schemas import KEYED_COLUMNS, KEYED_SCHEMA, POST_FIELDS
 from postlake.session import run_dir
 from postlake.sinks.batch_log import BatchLog
@@ -79,7 +80,7 @@ def stream_keyed_upsert(spark: SparkSession, data_dir: str, max_files_per_trigge
     stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        typed = typed_keyed_messages(batch).persist()
+        typed = typed_keyed_messages(spread_to_cores(batch)).persist()
         try:
             rejects.write(
                 typed.filter(F.col("unique_id").isNull()).select(

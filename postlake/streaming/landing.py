@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from postlake.functions import json_kinds as jk
 from postlake.operators.latest import latest_by_key
+from postlake.operators.parallelism import spread_to_cores
 from postlake.session import run_dir
 from postlake.sinks.batch_log import BatchLog
 from postlake.sinks.keyed_log import KeyedLogTable
@@ -112,7 +113,7 @@ class LandingZone:
         self.table.initial = objects_as_landed(objects)
 
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
-        keyed = keyed_messages(batch).persist()
+        keyed = keyed_messages(spread_to_cores(batch)).persist()
         try:
             self.rejects.write(rejected(keyed), batch_id)
             self.table.append_batch(latest_landed(keyed), batch_id)
