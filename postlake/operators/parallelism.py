@@ -13,7 +13,10 @@ def spread_to_cores(df: DataFrame) -> DataFrame:
     are the rows spread (one small shuffle); a scan that already has enough
     splits, as any large table does, is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(cores) if splits < cores else df
