@@ -67,6 +67,20 @@ def accepted_facts(batch: DataFrame, window: str = "1 hour") -> DataFrame:
     )
 
 
+def facts_for_groups(facts: BatchLog, touched: DataFrame, through_batch: int) -> DataFrame:
+    """Facts of the touched (day, hour, category) groups written up to ``through_batch``.
+
+    The touched days (a short list: the days a micro-batch's messages fall
+    on) become a filter on the day partition column, so only those days'
+    folders are read.
+    """
+    days = [r["day"] for r in touched.select("day").distinct().collect()]
+    recent = facts.read(with_batch=True).filter(
+        (F.col("batch") <= F.lit(through_batch)) & F.col("day").isin(days)
+    )
+    return recent.drop("batch").join(touched, ["day", *GROUP], "left_semi")
+
+
 def hourly_category_uploads(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Final hourly report after streaming the whole topic."""
     out = run_dir(spark, "hourly_category_uploads")
@@ -80,10 +94,7 @@ def hourly_category_uploads(spark: SparkSession, data_dir: str, max_files_per_tr
         try:
             facts.write(new.filter(F.col("_accepted")).drop("_accepted"), batch_id)
             touched = new.filter(F.col("_accepted")).select("day", *GROUP).distinct()
-            recent = facts.read(with_batch=True).filter(F.col("batch") <= batch_id).drop("batch")
-            # Joining on the partition column lets dynamic partition pruning
-            # read only the days this batch touched.
-            regroup = recent.join(touched, ["day", *GROUP], "left_semi").groupBy(*GROUP).agg(
+            regroup = facts_for_groups(facts, touched, batch_id).groupBy(*GROUP).agg(
                 F.count(F.lit(1)).alias("n_messages"), F.countDistinct("unique_id").alias("n_posts")
             )
             report.write(regroup, batch_id)
