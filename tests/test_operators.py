@@ -151,3 +151,15 @@ def test_replace_by_key_keeps_other_rows_untouched(spark):
     base = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string")
     upd = spark.createDataFrame([("b", "3"), ("c", "4")], "k string, v string")
     assert _state(replace_by_key(base, upd, "k").withColumn("v", F.col("v"))) == [("a", "1"), ("b", "3"), ("c", "4")]
+
+
+def test_distributed_numbering_path_gives_the_same_draws(spark, monkeypatch):
+    import postlake.operators.sampling as sampling
+
+    rows = [(i % 97, f"id{i % 13}", i) for i in range(500)]
+    df = spark.createDataFrame(rows, "index long, unique_id string, n int").repartition(3)
+    order = ["index", "unique_id", "n"]
+    top_k = sorted(tuple(r) for r in sample_positions(df, order, draws=700, max_offset=520).select("draw", "position", "n").collect())
+    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 0)
+    spread = sorted(tuple(r) for r in sample_positions(df, order, draws=700, max_offset=520).select("draw", "position", "n").collect())
+    assert top_k == spread and len(top_k) > 0
