@@ -75,3 +75,29 @@ def shared_image_sources(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("index").alias("min_index"),
     )
     return g.filter(F.col("n_posts") >= 2)
+
+
+# White space trimmed from both ends when comparing category spellings:
+# space, tab, newline, vertical tab, form feed and carriage return.
+_EDGE_BLANKS = "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$"
+
+
+def category_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of each category in the source table.
+
+    Categories differ in case and surrounding blanks, which splits every
+    per-category report.  One row per normalized category (lower case, blanks
+    trimmed at both ends) with its number of distinct raw spellings, those
+    spellings sorted by code point and joined with '|', and its row count.
+    The spellings of one category are few, so collecting them per group is
+    bounded by the number of spellings, not by rows.
+    """
+    src = read_table(spark, data_dir, SOURCE_POSTS).filter(F.col("category").isNotNull())
+    key = F.lower(F.regexp_replace("category", _EDGE_BLANKS, ""))
+    per_spelling = src.groupBy(key.alias("category_key"), "category").agg(F.count(F.lit(1)).alias("_n"))
+    out = per_spelling.groupBy("category_key").agg(
+        F.count(F.lit(1)).alias("n_spellings"),
+        F.array_join(F.array_sort(F.collect_list("category")), "|").alias("spellings"),
+        F.sum("_n").alias("n_rows"),
+    )
+    return out.select("category_key", "n_spellings", "spellings", F.col("n_rows").cast("bigint").alias("n_rows"))
