@@ -16,6 +16,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,30 +62,47 @@ def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
 
 
 class TextEncoder:
-    """Token ids of whole texts. Pieces that no token crosses are encoded once and remembered."""
+    """Token ids of whole texts.
 
-    def __init__(self, path: str, remember: int = 400_000):
+    Where the tokenizer drops blanks and case, texts are cut into pieces that no token crosses, and each distinct
+    piece is encoded once and remembered. Other tokenizers get every text as a whole.
+    """
+
+    def __init__(self, path: str, remember: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer, self.cut, self.remember = Tokenizer.from_file(path), WordHasher(PIECES), remember
         self._forget()
+        whole = self.tokenizer.encode("Ab cd,\n efghijk", add_special_tokens=False).ids
+        self.by_piece = whole == [i for p in ("ab", "cd", ",", "efghijk") for i in self._piece_ids([p])[0]]
 
     def _forget(self) -> None:
         self.place: dict[int, int] = {}
         self.ids = np.zeros(1 << 16, np.uint32)
         self.ends = np.zeros(self.remember + 1, np.int64)
 
+    def _piece_ids(self, pieces: list[str]) -> list[list[int]]:
+        """Lower-case ASCII words go straight to the model, as nothing before it changes them."""
+        plain = [p.isascii() and p.isalpha() for p in pieces]
+        rest = iter(self.tokenizer.encode_batch_fast([p for p, direct in zip(pieces, plain) if not direct], add_special_tokens=False))
+        model = self.tokenizer.model
+        return [[t.id for t in model.tokenize(p)] if direct else next(rest).ids for p, direct in zip(pieces, plain)]
+
     def _learn(self, hashes: list[int], pieces: list[str]) -> None:
-        for h, e in zip(hashes, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            k, a = len(self.place), int(self.ends[len(self.place)])
-            if a + len(e.ids) > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(e.ids), np.uint32)])
-            self.ids[a : a + len(e.ids)] = e.ids
-            self.ends[k + 1] = a + len(e.ids)
-            self.place[h] = k
+        found = self._piece_ids(pieces)
+        k, sizes = len(self.place), np.fromiter(map(len, found), np.int64, len(found))
+        self.ends[k + 1 : k + 1 + len(found)] = self.ends[k] + np.cumsum(sizes)
+        a, b = int(self.ends[k]), int(self.ends[k + len(found)])
+        if b > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(b, np.uint32)])
+        self.ids[a:b] = [i for ids in found for i in ids]
+        self.place.update(zip(hashes, range(k, k + len(found))))
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
+        if not self.by_piece:
+            whole = self.tokenizer.encode_batch_fast(texts.fill_null("").to_pylist(), add_special_tokens=False)
+            return [np.array(e.ids, np.uint32) for e in whole]
         w = self.cut(texts)
         special = np.flatnonzero((w.data[:-1] == 60) & (w.data[1:] == 124)) if len(w.data) else []  # "<|" begins special tokens
         whole = set((np.searchsorted(w.offsets, special, "right") - 1).tolist())
@@ -109,9 +127,15 @@ class TextEncoder:
         return out
 
 
+@lru_cache(1)
+def _encoder(path: str) -> TextEncoder:
+    """One for each Python worker, which runs many tasks."""
+    return TextEncoder(path)
+
+
 def _encoding(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = TextEncoder(path)
+        encode = _encoder(path)
         for whole in batches:
             for at in range(0, len(whole), 512):
                 batch = whole.slice(at, 512)
@@ -128,8 +152,8 @@ def _encoding(path: str, end_id: int):
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for row in range(len(batch)):
-            found = np.bincount(_row_ids(batch, row))
+        for at in range(0, len(batch), 512):
+            found = np.bincount(np.concatenate([_row_ids(batch, row) for row in range(at, min(at + 512, len(batch)))]))
             if len(found) > len(total):
                 total = np.concatenate([total, np.zeros(len(found) - len(total), np.int64)])
             total[: len(found)] += found
