@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import decontaminate, importance, mixing, queries, token_files
+from postlake.llm import decontaminate, importance, mixing, queries, similar_sets, token_files
 from postlake.llm.tables import stored
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -18,8 +18,6 @@ def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that of the smallest id, of each group of near duplicates."""
-    from postlake.llm import similar_sets
-
     return similar_sets.keep_representatives(docs.select(COLUMNS))
 
 

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import decontaminate, host_rules, html_text, importance, mixing, token_files, url_rules
+from postlake.llm import decontaminate, host_rules, html_text, importance, mixing, repeats, similar_sets, token_files, url_rules
 from postlake.llm.tables import documents
 
 #: The filter list: host, path and verdict.
@@ -76,8 +76,6 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents."""
-    from postlake.llm import similar_sets
-
     return similar_sets.near_duplicates(documents(spark, data_dir))
 
 
@@ -89,7 +87,16 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What remains of each document without the strings that occur elsewhere too."""
-    from postlake.llm import repeats
-
-    return repeats.without_repeats(documents(spark, data_dir))
+    """What remains of each document without the 400-byte strings that occur elsewhere too."""
+    docs = documents(spark, data_dir)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    cut = repeats.cut_repeats(docs, 400).select("row", removed.alias("removed"), F.size("spans").cast("long").alias("n"), F.sha2("kept", 256).alias("digest"))
+    text = F.coalesce("text", F.lit(""))
+    whole = docs.select("doc_id", repeats.row_key().alias("row"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole"))
+    return whole.join(cut, "row", "left").select(
+        "doc_id",
+        "n_bytes",
+        F.coalesce("removed", F.lit(0)).alias("n_removed"),
+        F.coalesce("n", F.lit(0)).alias("n_spans"),
+        F.coalesce("digest", "whole").alias("kept_sha256"),
+    )

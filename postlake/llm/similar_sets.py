@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from postlake.llm.components import components
+from postlake.llm.filters import id_filter, passes
 from postlake.llm.runs import sorted_runs
 from postlake.llm.tables import stored
 from postlake.llm.words import WordHasher, mix, shingles
@@ -30,7 +31,6 @@ GROUPS = 64
 SHINGLE = 5
 #: Sets are similar if 100 * shared >= PERCENT * united, which is (100 + PERCENT) * shared >= PERCENT * (sum of sizes).
 PERCENT = 75
-FILTER_BITS = 1 << 26
 
 
 def _sets(batch: pa.RecordBatch, cut: WordHasher) -> Iterator[np.ndarray]:
@@ -155,23 +155,14 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
-def _filter_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.zeros(FILTER_BITS, bool)
-    for batch in batches:
-        bits[batch["node"].to_numpy().view(np.uint64) % np.uint64(FILTER_BITS)] = True
-    words = np.packbits(bits).view(np.int64)
-    some = np.flatnonzero(words)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(words[some])], ["at", "bits"])
-
-
-def _wanted_sets(words: np.ndarray):
+def _wanted_sets(wanted: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cut, seen, bits = WordHasher(), set(), np.unpackbits(words.view(np.uint8)).view(bool)
+        cut, seen = WordHasher(), set()
         for batch in _slices(batches):
             found = {}
             for s in _sets(batch, cut):
                 name = _name(s)
-                if len(s) and name not in seen and bits[name % FILTER_BITS]:
+                if len(s) and name not in seen and passes(wanted, np.array([name]))[0]:
                     seen.add(name)
                     found[name] = s.view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["node", "shingles"])
@@ -186,10 +177,7 @@ def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     in the tasks that read the texts; the join after it is exact, however full the filter is.
     """
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    rows = nodes.mapInArrow(_filter_words, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
-    words = np.zeros(FILTER_BITS // 64, np.int64)
-    words[rows["at"].to_numpy()] = rows["bits"].to_numpy()
-    sets = docs.select("text").mapInArrow(_wanted_sets(words), "node long, shingles array<long>").dropDuplicates(["node"])
+    sets = docs.select("text").mapInArrow(_wanted_sets(id_filter(nodes)), "node long, shingles array<long>").dropDuplicates(["node"])
     sets = stored(sets.join(nodes.distinct(), "node", "left_semi"), "shingle-sets")
     left, right = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
     shared = F.size(F.array_intersect("a_set", "b_set")).cast("long")
