@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import decontaminate, host_rules, html_text, importance, mixing, repeats, similar_sets, token_files, url_rules
+from postlake.llm import decontaminate, host_rules, html_text, importance, mixing, passages, repeats, similar_sets, token_files, url_rules
 from postlake.llm.tables import documents
 
 #: The filter list: host, path and verdict.
@@ -81,8 +81,6 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that occur, perhaps slightly changed, in more than one document."""
-    from postlake.llm import passages
-
     return passages.fuzzy_passages(documents(spark, data_dir))
 
 

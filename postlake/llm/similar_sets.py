@@ -27,7 +27,7 @@ from postlake.llm.runs import sorted_runs
 from postlake.llm.tables import stored
 from postlake.llm.words import WordHasher, mix, shingles
 
-GROUPS = 64
+GROUPS = 128
 SHINGLE = 5
 #: Sets are similar if 100 * shared >= PERCENT * united, which is (100 + PERCENT) * shared >= PERCENT * (sum of sizes).
 PERCENT = 75
@@ -40,7 +40,8 @@ def _sets(batch: pa.RecordBatch, cut: WordHasher) -> Iterator[np.ndarray]:
 
 def _name(shingle_set: np.ndarray) -> int:
     """A set's own hash; equal sets are one node of the graph."""
-    return int((mix(shingle_set ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64) + mix(shingle_set).sum(dtype=np.uint64) * np.uint64(31)).astype(np.int64))
+    name = int(mix(shingle_set ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)) + 31 * int(mix(shingle_set).sum(dtype=np.uint64))
+    return (name + (1 << 63)) % (1 << 64) - (1 << 63)
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
@@ -50,33 +51,30 @@ def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.R
 
 
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document its set's size and name, and the set's count vector."""
-    cut = WordHasher()
-    for batch in _slices(batches):
-        sizes, names, points = [], [], []
-        for s in _sets(batch, cut):
-            sizes.append(len(s))
-            names.append(_name(s) if len(s) else None)
-            points.append(np.bincount((s >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(names, pa.int64()), pa.array(points, pa.binary())], ["doc_id", "n", "node", "point"])
-
+    """Per document its set's size and name, and the set's count vector.
 
-def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles that three or more of about a million's documents share, and how many do."""
+    Rows without these name shingles that three or more of some thousand documents share, and how many do.
+    """
+    names = ["doc_id", "n", "node", "point", "shingle", "times"]
+    kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64()]
 
-    def counted() -> pa.RecordBatch:
+    def common() -> pa.RecordBatch:
         found, n = np.unique(np.concatenate(seen), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2])], ["shingle", "n"])
+        rows = int((n > 2).sum())
+        return pa.RecordBatch.from_arrays([*(pa.nulls(rows, k) for k in kinds[:4]), pa.array(found[n > 2].view(np.int64)), pa.array(n[n > 2])], names)
 
     cut, seen, size = WordHasher(), [np.zeros(0, np.uint64)], 0
     for batch in _slices(batches):
-        for s in _sets(batch, cut):
-            seen.append(s)
-            size += len(s)
+        sets = list(_sets(batch, cut))
+        points = [np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes() for s in sets]
+        columns = [[len(s) for s in sets], [_name(s) if len(s) else None for s in sets], points]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, k) for c, k in zip(columns, kinds[1:])), *(pa.nulls(len(sets), k) for k in kinds[4:])], names)
+        seen += sets
+        size += sum(map(len, sets))
         if size > 1_000_000:
-            yield counted()
+            yield common()
             seen, size = [np.zeros(0, np.uint64)], 0
-    yield counted()
+    yield common()
 
 
 def _prefixes(common: np.ndarray, weight: np.ndarray):
@@ -114,8 +112,8 @@ class CountTree:
             at = np.arange(0, len(least), width)
             self.levels.append((np.maximum.reduceat(top, at), np.minimum.reduceat(least, at)))
 
-    def search(self, points: np.ndarray, sizes: np.ndarray, at_once: int = 20_000) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Pairs (query, set) whose summed coordinate minima allow a link."""
+    def search(self, points: np.ndarray, sizes: np.ndarray, at_once: int = 20_000) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Pairs (query, set) whose summed coordinate minima allow a link, and these sums' shares of both sizes."""
         boxes = len(self.levels[-1][1])
         todo = [(len(self.levels) - 1, np.repeat(np.arange(len(sizes)), boxes), np.tile(np.arange(boxes), len(sizes)))]
         while todo:
@@ -124,35 +122,55 @@ class CountTree:
                 todo += [(level, query[i : i + at_once], box[i : i + at_once]) for i in range(0, len(query), at_once)]
                 continue
             top, least = self.levels[level]
-            fits = _may_link(np.minimum(points[query], top[box]).sum(1, dtype=np.int64), sizes[query] + least[box])
+            shared, both = np.minimum(points[query], top[box]).sum(1, dtype=np.int64), sizes[query] + least[box]
+            fits = _may_link(shared, both)
             query, box = query[fits], box[fits]
             if not level:
-                yield query, self.order[box]
+                yield query, self.order[box], (shared / both)[fits]
             elif len(query):
                 below = box[:, None] * self.width + np.arange(self.width)
                 real = below < len(self.levels[level - 1][1])
                 todo.append((level - 1, np.repeat(query, self.width)[real.ravel()], below[real]))
 
 
-def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Possible links between the clusters of each run; all sets but the largest cluster's are looked up."""
-    for table, at in sorted_runs(batches, ["run", "cell"]):
-        node, cluster, sizes, part = (table[c].to_numpy() for c in ("node", "cluster", "n", "part"))
-        data = table["point"].combine_chunks()
-        points = np.frombuffer(b"".join(data.to_pylist()), "<u4").reshape(-1, GROUPS)
-        found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
-        for a, b in zip(at, at[1:]):
-            own = cluster[a:b]
-            names, which, count = np.unique(own, return_inverse=True, return_counts=True)
-            if len(names) < 2:
-                continue
-            ask = a + np.flatnonzero(which != count.argmax())
-            for q, s in CountTree(points[a:b], sizes[a:b]).search(points[ask], sizes[ask]):
-                q, s = ask[q], a + s
-                new = (cluster[q] != cluster[s]) & ((part[q] != part[s]) | (table["alone"][int(a)].as_py()))
-                found.append(np.sort(np.stack([node[q[new]], node[s[new]]], 1), 1))
-        pairs = np.unique(np.concatenate(found), axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+def _search(best_only: bool):
+    """Possible links between the clusters of each run; all sets but the largest cluster's are looked up.
+
+    ``best_only`` leaves, for each set on either side, the pair that may share most.
+    """
+
+    def best(pairs: np.ndarray, share: np.ndarray) -> np.ndarray:
+        keep = np.zeros(len(pairs), bool)
+        for own in (0, 1):
+            order = np.lexsort((pairs[:, 1 - own], -share, pairs[:, own]))
+            x = pairs[order, own]
+            keep[order[np.concatenate([[True], x[1:] != x[:-1]])]] = True
+        return pairs[keep]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, at in sorted_runs(batches, ["run", "cell"]):
+            node, cluster, sizes, part = (table[c].to_numpy() for c in ("node", "cluster", "n", "part"))
+            alone, point = table["alone"].to_numpy(), table["point"]
+            found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
+            for a, b in zip(at.tolist(), at[1:].tolist()):
+                _, which, count = np.unique(cluster[a:b], return_inverse=True, return_counts=True)
+                if len(count) < 2:
+                    continue
+                points = np.frombuffer(b"".join(point[a:b].to_pylist()), "<u4").reshape(-1, GROUPS)
+                ask = np.flatnonzero(which != count.argmax())
+                pairs, shares = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
+                for q, s, share in CountTree(points, sizes[a:b]).search(points[ask], sizes[a:b][ask]):
+                    q, s = a + ask[q], a + s
+                    new = (cluster[q] != cluster[s]) & ((part[q] != part[s]) | alone[a])
+                    pairs.append(np.stack([q[new], s[new]], 1))
+                    shares.append(share[new])
+                rows = np.concatenate(pairs)
+                if len(rows):
+                    found.append(np.sort(node[best(rows, np.concatenate(shares)) if best_only else rows], 1))
+            pairs = np.unique(np.concatenate(found), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+    return run
 
 
 def _wanted_sets(wanted: np.ndarray):
@@ -170,15 +188,19 @@ def _wanted_sets(wanted: np.ndarray):
     return run
 
 
-def _linked(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets really are similar.
+def _shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The sets of the nodes in ``pairs``, made anew from the texts.
 
-    Sets are made anew from the texts, for the nodes of ``pairs`` only. A filter of fixed size picks these
-    in the tasks that read the texts; the join after it is exact, however full the filter is.
+    A filter of fixed size picks them in the tasks that read the texts; the join after it is exact, however full
+    the filter is.
     """
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
     sets = docs.select("text").mapInArrow(_wanted_sets(id_filter(nodes)), "node long, shingles array<long>").dropDuplicates(["node"])
-    sets = stored(sets.join(nodes.distinct(), "node", "left_semi"), "shingle-sets")
+    return stored(sets.join(nodes.distinct(), "node", "left_semi"), "shingle-sets")
+
+
+def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of nodes whose sets really are similar."""
     left, right = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
     shared = F.size(F.array_intersect("a_set", "b_set")).cast("long")
     similar = (100 + PERCENT) * shared >= PERCENT * (F.size("a_set") + F.size("b_set"))
@@ -207,10 +229,10 @@ def near_duplicates(docs: DataFrame, split: int = 20_000) -> DataFrame:
     or null, is linked with nothing. Runs of more than ``split`` sets are searched in cells that pair up their parts.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    points = stored(docs.mapInArrow(_points, "doc_id long, n long, node long, point binary"), "points")
-    common = docs.select("text").mapInArrow(_common, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    read = stored(docs.mapInArrow(_points, "doc_id long, n long, node long, point binary, shingle long, times long"), "points")
+    points = read.filter("n is not null").select("doc_id", "n", "node", "point")
     # the order only decides how short runs are, not what is found; so a list of fixed length will do
-    common = common.orderBy(F.desc("n"), "shingle").limit(200_000).toArrow()
+    common = read.filter("shingle is not null").groupBy("shingle").agg(F.sum("times").alias("n")).orderBy(F.desc("n"), "shingle").limit(200_000).toArrow()
     names = common["shingle"].to_numpy().view(np.uint64)
     by_name = np.argsort(names)
     weight = np.log2(common["n"].to_numpy()[by_name].astype(float) + 1).astype(np.int64)
@@ -218,27 +240,33 @@ def near_duplicates(docs: DataFrame, split: int = 20_000) -> DataFrame:
     prefixes = docs.select("text").mapInArrow(_prefixes(names[by_name], weight), "shingle long, node long")
     together = Window.partitionBy("shingle")
     runs = prefixes.withColumns({"run": F.bit_xor(F.xxhash64("node")).over(together), "least": F.min("node").over(together), "most": F.max("node").over(together)})
-    runs = stored(runs.filter("least < most").withColumn("run", F.xxhash64("run", "least", "most")).select("run", "node").distinct(), "runs")
+    runs = runs.filter("least < most").groupBy(F.xxhash64("run", "least", "most").alias("run"), "node").agg(F.count("*").alias("shingles"))
+    runs = stored(runs, "runs")
 
-    # clusters: every set against the first of each of its runs
+    # clusters: every set against the head of its runs with which it shares most of its prefix
     sets = stored(points.filter("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point")), "sets")
-    heads = runs.groupBy("run").agg(F.min("node").alias("b"), F.count("*").alias("members"))
-    stars = runs.join(heads, "run").filter("node <> b").select(F.col("node").alias("a"), "b").distinct()
-    links = _linked(docs, _possible(stars, sets))
-    clusters = stored(components(links), "clusters")
-
-    # what may still link one cluster with another
-    member = runs.join(clusters, "node", "left").select("run", "node", F.coalesce("component", "node").alias("cluster"))
-    several = member.groupBy("run").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y"), F.count("*").alias("members")).filter("x < y")
-    parts = F.ceil(F.col("members") / split)
-    cells = member.join(several, "run").withColumns({"part": F.pmod(F.xxhash64("node"), parts), "parts": parts})
-    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-    cells = cells.withColumn("cell", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
-    cells = cells.withColumn("alone", F.col("part") == F.col("other"))  # a part searched by itself
-    wide = cells.select("run", "cell", "node", "cluster", "part", "alone").join(sets, "node")
-    wide = wide.repartition("run", "cell").sortWithinPartitions("run", "cell")
-    more = stored(wide.mapInArrow(_search, "a long, b long").distinct(), "pairs")
-    links = links.union(_linked(docs, more))
+    heads = runs.groupBy("run").agg(F.min("node").alias("b"))
+    stars = runs.join(heads, "run").filter("node <> b").groupBy("node", "b").agg(F.sum("shingles").alias("shingles"))
+    stars = stars.groupBy("node").agg(F.max(F.struct("shingles", "b")).alias("head")).select(F.col("node").alias("a"), "head.b")
+    pairs = _possible(stars, sets)
+    links = _linked(pairs, _shingle_sets(docs, pairs))
+
+    # what may still link one cluster with another: first the likeliest pair of each set, then all that are left
+    shingle_sets = None
+    for best_only in (True, True, False):
+        clusters = components(links)
+        member = runs.join(clusters, "node", "left").select("run", "node", F.coalesce("component", "node").alias("cluster"))
+        several = member.groupBy("run").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y"), F.count("*").alias("members")).filter("x < y")
+        parts = F.ceil(F.col("members") / split)
+        cells = member.join(several, "run").withColumns({"part": F.pmod(F.xxhash64("node"), parts), "parts": parts})
+        cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        cells = cells.withColumn("cell", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
+        cells = cells.withColumn("alone", F.col("part") == F.col("other"))  # a part searched by itself
+        wide = cells.select("run", "cell", "node", "cluster", "part", "alone").join(sets, "node")
+        wide = wide.repartition("run", "cell").sortWithinPartitions("run", "cell")
+        pairs = stored(wide.mapInArrow(_search(best_only), "a long, b long").distinct(), "pairs")
+        shingle_sets = shingle_sets or _shingle_sets(docs, pairs)  # later searches find no other sets
+        links = links.union(_linked(pairs, shingle_sets))
 
     groups = points.join(components(links), "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("key"))
     first = groups.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))

@@ -63,8 +63,8 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_tree_finds_all_that_the_bound_allows():
     r = np.random.default_rng(1)
-    points = r.poisson(r.choice([0.5, 2, 4], 700)[:, None], (700, 64)).astype("<u4")
+    points = r.poisson(r.choice([0.2, 1, 2], 700)[:, None], (700, 128)).astype("<u4")
     sizes = points.sum(1).astype(np.int64)
-    got = {p for q, s in CountTree(points, sizes).search(points[:90], sizes[:90], 1000) for p in zip(q.tolist(), s.tolist())}
+    got = {p for q, s, _ in CountTree(points, sizes).search(points[:90], sizes[:90], 1000) for p in zip(q.tolist(), s.tolist())}
     shared = np.minimum(points[:90, None], points[None]).sum(2, dtype=np.int64)
     assert got == set(map(tuple, np.argwhere(175 * shared >= 75 * (sizes[:90, None] + sizes))))
