@@ -44,6 +44,19 @@ def _name(shingle_set: np.ndarray) -> int:
     return (name + (1 << 63)) % (1 << 64) - (1 << 63)
 
 
+def _packed(shingle_set: np.ndarray) -> bytes:
+    """Shingles by group, in the fewest bytes that hold the largest count."""
+    counts = np.bincount((shingle_set >> np.uint64(57)).astype(np.int64), minlength=GROUPS)
+    return counts.astype("<u1" if counts.max() < 1 << 8 else "<u2" if counts.max() < 1 << 16 else "<u4").tobytes()
+
+
+def _unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    rows = column.to_pylist()
+    if all(len(r) == GROUPS for r in rows):
+        return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, GROUPS)
+    return np.stack([np.frombuffer(r, f"<u{len(r) // GROUPS}").astype(np.uint32) for r in rows])
+
+
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at in range(0, len(batch), rows):
@@ -66,8 +79,7 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     cut, seen, size = WordHasher(), [np.zeros(0, np.uint64)], 0
     for batch in _slices(batches):
         sets = list(_sets(batch, cut))
-        points = [np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes() for s in sets]
-        columns = [[len(s) for s in sets], [_name(s) if len(s) else None for s in sets], points]
+        columns = [[len(s) for s in sets], [_name(s) if len(s) else None for s in sets], [_packed(s) for s in sets]]
         yield pa.RecordBatch.from_arrays([batch["doc_id"], *(pa.array(c, k) for c, k in zip(columns, kinds[1:])), *(pa.nulls(len(sets), k) for k in kinds[4:])], names)
         seen += sets
         size += sum(map(len, sets))
@@ -156,7 +168,7 @@ def _search(best_only: bool):
                 _, which, count = np.unique(cluster[a:b], return_inverse=True, return_counts=True)
                 if len(count) < 2:
                     continue
-                points = np.frombuffer(b"".join(point[a:b].to_pylist()), "<u4").reshape(-1, GROUPS)
+                points = _unpacked(point[a:b])
                 ask = np.flatnonzero(which != count.argmax())
                 pairs, shares = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
                 for q, s, share in CountTree(points, sizes[a:b]).search(points[ask], sizes[a:b][ask]):
@@ -182,20 +194,22 @@ def _wanted_sets(wanted: np.ndarray):
                 name = _name(s)
                 if len(s) and name not in seen and passes(wanted, np.array([name]))[0]:
                     seen.add(name)
-                    found[name] = s.view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["node", "shingles"])
+                    found[name] = s.astype(np.uint32).view(np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int32()))], ["node", "shingles"])
 
     return run
 
 
 def _shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The sets of the nodes in ``pairs``, made anew from the texts.
+    """The sets of the nodes in ``pairs``, made anew from the texts, with 32 bits of each shingle's hash.
+
+    Two sets of a thousand shingles seem to share one too many once in several thousand pairs.
 
     A filter of fixed size picks them in the tasks that read the texts; the join after it is exact, however full
     the filter is.
     """
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    sets = docs.select("text").mapInArrow(_wanted_sets(id_filter(nodes)), "node long, shingles array<long>").dropDuplicates(["node"])
+    sets = docs.select("text").mapInArrow(_wanted_sets(id_filter(nodes)), "node long, shingles array<int>").dropDuplicates(["node"])
     return stored(sets.join(nodes.distinct(), "node", "left_semi"), "shingle-sets")
 
 
@@ -209,7 +223,9 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        x, y = (np.frombuffer(b"".join(batch[c].to_pylist()), "<u4").reshape(-1, GROUPS) for c in ("a_point", "b_point"))
+        if not len(batch):
+            continue
+        x, y = _unpacked(batch["a_point"]), _unpacked(batch["b_point"])
         fits = _may_link(np.minimum(x, y).sum(1, dtype=np.int64), batch["a_n"].to_numpy() + batch["b_n"].to_numpy())
         yield pa.RecordBatch.from_arrays([batch[c].filter(pa.array(fits)) for c in "ab"], ["a", "b"])
 
@@ -252,7 +268,7 @@ def near_duplicates(docs: DataFrame, split: int = 20_000) -> DataFrame:
     links = _linked(pairs, _shingle_sets(docs, pairs))
 
     # what may still link one cluster with another: first the likeliest pair of each set, then all that are left
-    shingle_sets = None
+    shingle_sets, tested = None, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     for best_only in (True, True, False):
         clusters = components(links)
         member = runs.join(clusters, "node", "left").select("run", "node", F.coalesce("component", "node").alias("cluster"))
@@ -264,7 +280,9 @@ def near_duplicates(docs: DataFrame, split: int = 20_000) -> DataFrame:
         cells = cells.withColumn("alone", F.col("part") == F.col("other"))  # a part searched by itself
         wide = cells.select("run", "cell", "node", "cluster", "part", "alone").join(sets, "node")
         wide = wide.repartition("run", "cell").sortWithinPartitions("run", "cell")
-        pairs = stored(wide.mapInArrow(_search(best_only), "a long, b long").distinct(), "pairs")
+        pairs = wide.mapInArrow(_search(best_only), "a long, b long").distinct().join(tested, ["a", "b"], "left_anti")
+        pairs = stored(pairs, "pairs")
+        tested = tested.union(pairs)
         shingle_sets = shingle_sets or _shingle_sets(docs, pairs)  # later searches find no other sets
         links = links.union(_linked(pairs, shingle_sets))
 
