@@ -45,16 +45,25 @@ def _name(shingle_set: np.ndarray) -> int:
 
 
 def _packed(shingle_set: np.ndarray) -> bytes:
-    """Shingles by group, in the fewest bytes that hold the largest count."""
-    counts = np.bincount((shingle_set >> np.uint64(57)).astype(np.int64), minlength=GROUPS)
-    return counts.astype("<u1" if counts.max() < 1 << 8 else "<u2" if counts.max() < 1 << 16 else "<u4").tobytes()
+    """Shingles by group, a byte each. Large sets have more groups, about one for two shingles; GROUPS at least."""
+    bits = max(GROUPS.bit_length(), len(shingle_set).bit_length()) - 1
+    return np.bincount((shingle_set >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint8).tobytes()
 
 
-def _unpacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    rows = column.to_pylist()
+def _folded(packed: bytes, groups: int = GROUPS) -> np.ndarray:
+    """The same counts for fewer groups; each is a sum over neighbours."""
+    return np.frombuffer(packed, np.uint8).reshape(groups, -1).sum(1, dtype=np.uint32)
+
+
+def _unpacked(rows: list[bytes]) -> np.ndarray:
     if all(len(r) == GROUPS for r in rows):
         return np.frombuffer(b"".join(rows), np.uint8).reshape(-1, GROUPS)
-    return np.stack([np.frombuffer(r, f"<u{len(r) // GROUPS}").astype(np.uint32) for r in rows])
+    return np.stack([_folded(r) for r in rows])
+
+
+def _shared_at_most(a: bytes, b: bytes) -> int:
+    groups = min(len(a), len(b))
+    return int(np.minimum(_folded(a, groups), _folded(b, groups)).sum())
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
@@ -162,20 +171,24 @@ def _search(best_only: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, at in sorted_runs(batches, ["run", "cell"]):
             node, cluster, sizes, part = (table[c].to_numpy() for c in ("node", "cluster", "n", "part"))
-            alone, point = table["alone"].to_numpy(), table["point"]
+            alone, packed = table["alone"].to_numpy(), table["point"].to_pylist()
             found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
             for a, b in zip(at.tolist(), at[1:].tolist()):
                 _, which, count = np.unique(cluster[a:b], return_inverse=True, return_counts=True)
                 if len(count) < 2:
                     continue
-                points = _unpacked(point[a:b])
+                points = _unpacked(packed[a:b])
                 ask = np.flatnonzero(which != count.argmax())
                 pairs, shares = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
                 for q, s, share in CountTree(points, sizes[a:b]).search(points[ask], sizes[a:b][ask]):
                     q, s = a + ask[q], a + s
                     new = (cluster[q] != cluster[s]) & ((part[q] != part[s]) | alone[a])
-                    pairs.append(np.stack([q[new], s[new]], 1))
-                    shares.append(share[new])
+                    q, s, share = q[new], s[new], share[new]
+                    for i in np.flatnonzero(np.minimum(sizes[q], sizes[s]) > 2 * GROUPS):  # large sets have finer counts
+                        share[i] = _shared_at_most(packed[q[i]], packed[s[i]]) / (sizes[q[i]] + sizes[s[i]])
+                    fits = _may_link(share + 1e-12, np.ones(len(share)))
+                    pairs.append(np.stack([q[fits], s[fits]], 1))
+                    shares.append(share[fits])
                 rows = np.concatenate(pairs)
                 if len(rows):
                     found.append(np.sort(node[best(rows, np.concatenate(shares)) if best_only else rows], 1))
@@ -225,8 +238,8 @@ def _bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not len(batch):
             continue
-        x, y = _unpacked(batch["a_point"]), _unpacked(batch["b_point"])
-        fits = _may_link(np.minimum(x, y).sum(1, dtype=np.int64), batch["a_n"].to_numpy() + batch["b_n"].to_numpy())
+        shared = np.array([_shared_at_most(a, b) for a, b in zip(batch["a_point"].to_pylist(), batch["b_point"].to_pylist())])
+        fits = _may_link(shared, batch["a_n"].to_numpy() + batch["b_n"].to_numpy())
         yield pa.RecordBatch.from_arrays([batch[c].filter(pa.array(fits)) for c in "ab"], ["a", "b"])
 
 
