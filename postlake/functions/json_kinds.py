@@ -22,11 +22,19 @@ from pyspark.sql import functions as F
 from postlake.schemas import INT_FIELDS, POST_FIELDS
 
 # A digit string that the contract reads as an integer.
-DIGITS = r"^-?[0-9]+$"
+DIGITS = r"^-?[0-9]+\z"
+
 
 def parse(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null for null, empty or invalid text."""
-    return F.try_parse_json(text)
+    """Parse JSON text into a VARIANT; null for null, empty or invalid text.
+
+    The parser ignores what follows a value. So the text is parsed as the first element of an array, which is valid
+    only if the text is one whole value.
+    """
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    get = lambda v, i, kind: F.try_variant_get(v, f"$[{i}]", kind)
+    one = lambda v: F.when((get(v, 1, "string") == "#end") & get(v, 2, "variant").isNull(), get(v, 0, "variant"))
+    return F.transform(F.array(marked), one)[0]
 
 
 def kind_of_type(s: Column) -> Column:

@@ -10,10 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Up to this many leading rows are numbered with a bounded top-k (each task
-# keeps at most this many rows); beyond it the whole table is numbered with a
-# range-partitioned, distributed row numbering.
-TOP_K_LIMIT = 1_000_000
+from postlake.session import run_dir
 
 
 def draw_positions(spark: SparkSession, draws: int, seed: int, n_positions: int) -> DataFrame:
@@ -23,32 +20,23 @@ def draw_positions(spark: SparkSession, draws: int, seed: int, n_positions: int)
     return spark.range(draws).select(F.col("id").alias("draw"), F.pmod(head, F.lit(n_positions)).alias("position"))
 
 
-def number_rows(df: DataFrame, order: list[str], num_partitions: int | None = None) -> DataFrame:
+def number_rows(df: DataFrame, order: list[str]) -> DataFrame:
     """Add ``position``: 0-based rank of each row in ``order`` (ties are identical rows).
 
-    Distributed: rows are range-partitioned and sorted on ``order``; each
-    partition's rows get local numbers, and each partition's start is the
-    row count of all earlier partitions, taken from a per-partition count
-    table (one row per partition, so its size is bounded by ``num_partitions``).
-    The partition count is explicit (default: ``spark.sql.shuffle.partitions``)
-    so that adaptive execution keeps it; the numbering depends on it.
+    Rows are range-partitioned, sorted and numbered within their partition, and written once in that shape: range
+    boundaries come from a sample, so counts and rows must be read from one and the same partitioning. Each
+    partition then starts after the rows of all earlier ones (a table of one row per partition).
     """
-    if num_partitions is None:
-        num_partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(num_partitions, *order).sortWithinPartitions(*order)
-    tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid"))
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    path = run_dir(spark, "numbered")
+    ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mid")).write.parquet(path)
+    tagged = spark.read.parquet(path)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
     local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    numbered = tagged.join(F.broadcast(starts), "_pid")
-    return numbered.withColumn("position", (F.col("_start") + local).cast("bigint")).drop("_pid", "_mid", "_start")
-
-
-def first_rows(df: DataFrame, order: list[str], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order`` with their ``position`` (a bounded top-k)."""
-    top = df.orderBy(*order).limit(n)
-    return top.withColumn("position", (F.row_number().over(Window.orderBy(*order)) - 1).cast("bigint"))
+    return tagged.join(starts, "_pid").withColumn("position", (F.col("_start") + local).cast("bigint")).drop("_pid", "_mid", "_start")
 
 
 def sample_positions(
@@ -71,8 +59,5 @@ def sample_positions(
     draws = n_rows if draws is None else draws
     n_positions = (n_rows if max_offset is None else max_offset + 1) or 1
     picks = draw_positions(spark, draws, seed, n_positions)
-    if n_positions <= TOP_K_LIMIT:
-        rows = first_rows(df, order, n_positions)
-        return picks.join(F.broadcast(rows), "position")
     rows = number_rows(df, order).filter(F.col("position") < n_positions)
     return picks.join(rows, "position")

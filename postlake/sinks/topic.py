@@ -1,8 +1,8 @@
 """Publishing messages to the post topic.
 
 With Spark's Kafka sink a DataFrame of ``key``/``value`` columns is written
-to a topic; offline the same columns, plus the topic name, are written as
-Parquet files that the file-backed topic source reads.
+to a topic; offline all of Kafka's columns are written as Parquet files that
+the file-backed topic source reads.
 """
 
 from __future__ import annotations
@@ -10,9 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.schemas import TOPIC_SCHEMA
+from postlake.sinks import fs
+
 
 def publish(messages: DataFrame, target: str, topic: str, kafka_bootstrap_servers: str | None = None) -> None:
-    """Send every row of ``messages`` (columns key, value) as one message."""
+    """Send every row of ``messages`` (columns key, value) as one message.
+
+    Offline, a folder has one writer at a time; offsets go on after those that it already holds.
+    """
     if kafka_bootstrap_servers:
         (
             messages.select("key", "value")
@@ -22,4 +28,13 @@ def publish(messages: DataFrame, target: str, topic: str, kafka_bootstrap_server
             .save()
         )
         return
-    messages.select("key", "value", F.lit(topic).alias("topic")).write.mode("append").parquet(target)
+    spark = messages.sparkSession
+    last = spark.read.schema(TOPIC_SCHEMA).parquet(target).agg(F.max("offset")).first()[0] if fs.exists(spark, target) else None
+    position = {
+        "topic": F.lit(topic),
+        "partition": F.lit(0),
+        "offset": F.monotonically_increasing_id() + F.lit(0 if last is None else last + 1),
+        "timestamp": F.current_timestamp(),
+        "timestampType": F.lit(0),
+    }
+    messages.select("key", "value").withColumns(position).write.mode("append").parquet(target)

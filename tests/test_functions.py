@@ -150,3 +150,12 @@ def test_permissive_decode_keeps_rows(spark):
     got = out.select("p.category", "p.index", "p.tag_list").collect()
     assert got[0]["category"] == "5" and got[0]["index"] is None and json.loads(got[0]["tag_list"]) == ["a"]
     assert got[1]["category"] is None and got[2]["category"] is None
+
+
+def test_only_one_whole_json_value_parses(spark):
+    from postlake.functions.json_kinds import DIGITS, parse
+
+    texts = ['{"a":1}', ' {"a":1}\n', '{"a":1} zzz', '{"a":1}{"a":2}', '{"a":1},{"a":2}', '{"a":1},"#end"', '{"a":', "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    assert {r["i"] for r in df.filter(parse(F.col("t")).isNotNull()).collect()} == {0, 1}
+    assert [r[0] for r in spark.createDataFrame([("7",), ("7\n",), ("-0",)], "t string").select(F.col("t").rlike(DIGITS)).collect()] == [True, False, True]

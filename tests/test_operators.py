@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from postlake.operators.latest import latest_by_key
-from postlake.operators.sampling import draw_positions, first_rows, number_rows, sample_positions
+from postlake.operators.sampling import draw_positions, number_rows, sample_positions
 from postlake.operators.sequence import prior_max, version_runs
 from postlake.operators.upsert import newer_wins, replace_by_key
 
@@ -118,15 +118,20 @@ def test_number_rows_matches_sorted_order(spark):
     rnd = random.Random(5)
     rows = [(rnd.randint(0, 40), rnd.choice(["a", "b", None])) for _ in range(300)]
     df = spark.createDataFrame(rows, "i long, u string").repartition(5)
-    numbered = number_rows(df, ["i", "u"], num_partitions=4).collect()
+    numbered = number_rows(df, ["i", "u"]).collect()
     assert sorted(r["position"] for r in numbered) == list(range(len(rows)))
     ordered = sorted(numbered, key=lambda r: r["position"])
     keys = [(r["i"], "" if r["u"] is None else "~" + r["u"]) for r in ordered]
     assert keys == sorted(keys)
-    top = first_rows(df, ["i", "u"], 50).collect()
-    assert sorted((r["position"], r["i"], r["u"]) for r in top) == [
-        (r["position"], r["i"], r["u"]) for r in ordered[:50]
-    ]
+
+
+def test_many_rows_are_numbered_without_gaps(spark):
+    rows = spark.range(3_000_000).select(F.xxhash64("id").alias("k"), F.col("id").alias("other"))
+    numbered = number_rows(rows, ["k"])
+    assert numbered.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first() == (3_000_000, 0, 2_999_999)
+    # each thousand positions holds smaller keys than the next
+    blocks = numbered.groupBy((F.col("position") / 1000).cast("long").alias("b")).agg(F.min("k"), F.max("k")).orderBy("b").collect()
+    assert all(x[2] < y[1] for x, y in zip(blocks, blocks[1:]))
 
 
 def test_draws_do_not_depend_on_partitioning(spark):
@@ -151,15 +156,3 @@ def test_replace_by_key_keeps_other_rows_untouched(spark):
     base = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string")
     upd = spark.createDataFrame([("b", "3"), ("c", "4")], "k string, v string")
     assert _state(replace_by_key(base, upd, "k").withColumn("v", F.col("v"))) == [("a", "1"), ("b", "3"), ("c", "4")]
-
-
-def test_distributed_numbering_path_gives_the_same_draws(spark, monkeypatch):
-    import postlake.operators.sampling as sampling
-
-    rows = [(i % 97, f"id{i % 13}", i) for i in range(500)]
-    df = spark.createDataFrame(rows, "index long, unique_id string, n int").repartition(3)
-    order = ["index", "unique_id", "n"]
-    top_k = sorted(tuple(r) for r in sample_positions(df, order, draws=700, max_offset=520).select("draw", "position", "n").collect())
-    monkeypatch.setattr(sampling, "TOP_K_LIMIT", 0)
-    spread = sorted(tuple(r) for r in sample_positions(df, order, draws=700, max_offset=520).select("draw", "position", "n").collect())
-    assert top_k == spread and len(top_k) > 0

@@ -58,3 +58,15 @@ def test_jdbc_range_predicates_cover_every_row_once(spark):
         union = union.unionAll(p)
     assert sorted(r["idx"] for r in union.collect() if r["idx"] is not None) == sorted(r[0] for r in rows if r[0] is not None)
     assert union.filter("idx IS NULL").count() == 1
+
+
+def test_published_messages_keep_positions_of_their_own(spark, scratch):
+    from postlake.schemas import TOPIC_SCHEMA
+    from postlake.sinks.topic import publish
+
+    for n in (40, 3):
+        messages = spark.range(n).selectExpr("cast(null as binary) as key", "cast(id as string) as value").repartition(4)
+        publish(messages.selectExpr("key", "cast(value as binary) as value"), f"{scratch}/topic", "posts")
+    read = spark.read.schema(TOPIC_SCHEMA).parquet(f"{scratch}/topic")
+    assert read.select("topic", "partition", "offset").distinct().count() == 43
+    assert read.filter("timestamp is null or timestampType is null").count() == 0
