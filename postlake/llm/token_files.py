@@ -68,7 +68,7 @@ class TextEncoder:
     piece is encoded once and remembered. Other tokenizers get every text as a whole.
     """
 
-    def __init__(self, path: str, remember: int = 1_000_000):
+    def __init__(self, path: str, remember: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
