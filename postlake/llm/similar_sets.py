@@ -160,13 +160,13 @@ def _search(best_only: bool):
     ``best_only`` leaves, for each set on either side, the pair that may share most.
     """
 
-    def best(pairs: np.ndarray, share: np.ndarray) -> np.ndarray:
+    def best(pairs: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keep = np.zeros(len(pairs), bool)
         for own in (0, 1):
             order = np.lexsort((pairs[:, 1 - own], -share, pairs[:, own]))
             x = pairs[order, own]
-            keep[order[np.concatenate([[True], x[1:] != x[:-1]])]] = True
-        return pairs[keep]
+            keep[order[np.diff(x, prepend=-1) != 0]] = True
+        return pairs[keep], share[keep]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, at in sorted_runs(batches, ["run", "cell"]):
@@ -187,11 +187,13 @@ def _search(best_only: bool):
                     for i in np.flatnonzero(np.minimum(sizes[q], sizes[s]) > 2 * GROUPS):  # large sets have finer counts
                         share[i] = _shared_at_most(packed[q[i]], packed[s[i]]) / (sizes[q[i]] + sizes[s[i]])
                     fits = _may_link(share + 1e-12, np.ones(len(share)))
-                    pairs.append(np.stack([q[fits], s[fits]], 1))
-                    shares.append(share[fits])
+                    new = np.stack([q[fits], s[fits]], 1), share[fits]
+                    new = best(*new) if best_only else new  # the best of all are among the best of each part
+                    pairs.append(new[0])
+                    shares.append(new[1])
                 rows = np.concatenate(pairs)
                 if len(rows):
-                    found.append(np.sort(node[best(rows, np.concatenate(shares)) if best_only else rows], 1))
+                    found.append(np.sort(node[best(rows, np.concatenate(shares))[0] if best_only else rows], 1))
             pairs = np.unique(np.concatenate(found), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
