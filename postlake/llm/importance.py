@@ -24,7 +24,7 @@ BUCKETS = 1 << 14
 
 class Model(NamedTuple):
     log_ratio: np.ndarray  # by bucket
-    labels: dict[int, bool]  # the labelled sample: whether a document is good
+    labels: dict[int, bool]  # labelled documents that weren't counted: whether they are good
 
 
 def ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -63,20 +63,22 @@ def _counting(labels: dict[int, bool]):
 def fit(docs: DataFrame, labels: DataFrame, good: Column, sample: int = 20_000, seed: int = 0) -> Model:
     """Counts n-grams over all of ``docs``, and over those that ``labels`` call good.
 
-    At most ``sample`` labelled documents are used, drawn by a hash of their ids. The counts are sums over a
-    fixed number of buckets, whatever the corpus.
+    At most ``sample`` labelled documents are used, drawn by a hash of their ids. Every other one is counted; the rest
+    set the cut later, since a model rates the documents it was counted on too well. The counts are sums over a fixed
+    number of buckets, whatever the corpus.
     """
     some = labels.filter("doc_id is not null").select("doc_id", F.coalesce(good, F.lit(False)).alias("good"))
     some = some.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id", "good").limit(sample).toArrow()
-    known = dict(zip(some["doc_id"].to_pylist(), some["good"].to_pylist()))
-    counts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_counting(known), "bucket long, raw long, good long")
+    some = list(zip(some["doc_id"].to_pylist(), some["good"].to_pylist()))
+    counted, known = dict(some[::2]), {d: good for d, good in some[1::2]}
+    counts = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_counting(counted), "bucket long, raw long, good long")
     rows = counts.groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("good").alias("good")).toArrow()
     raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     raw[rows["bucket"].to_numpy()], target[rows["bucket"].to_numpy()] = rows["raw"].to_numpy(), rows["good"].to_numpy()
     if not target.sum():
         return Model(np.zeros(BUCKETS), known)
-    rate = (raw + 1) / (raw.sum() + BUCKETS)  # also the prior of the smaller model
-    return Model(np.log((target + 100 * BUCKETS * rate / BUCKETS) / (target.sum() + 100)) - np.log(rate), known)
+    rate = (raw + 1) / (raw.sum() + BUCKETS)  # also the prior of the smaller model, with the weight of one n-gram a bucket
+    return Model(np.log((target + BUCKETS * rate) / (target.sum() + BUCKETS)) - np.log(rate), known)
 
 
 def _scoring(model: Model, keep: list[str]):
