@@ -154,50 +154,72 @@ class CountTree:
                 todo.append((level - 1, np.repeat(query, self.width)[real.ravel()], below[real]))
 
 
-def _search(best_only: bool):
-    """Possible links between the clusters of each run; all sets but the largest cluster's are looked up.
-
-    ``best_only`` leaves, for each set on either side, the pair that may share most.
-    """
-
-    def best(pairs: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keep = np.zeros(len(pairs), bool)
-        for own in (0, 1):
-            order = np.lexsort((pairs[:, 1 - own], -share, pairs[:, own]))
-            x = pairs[order, own]
-            keep[order[np.diff(x, prepend=-1) != 0]] = True
-        return pairs[keep], share[keep]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, at in sorted_runs(batches, ["run", "cell"]):
-            node, cluster, sizes, part = (table[c].to_numpy() for c in ("node", "cluster", "n", "part"))
-            alone, packed = table["alone"].to_numpy(), table["point"].to_pylist()
-            found: list[np.ndarray] = [np.zeros((0, 2), np.int64)]
-            for a, b in zip(at.tolist(), at[1:].tolist()):
-                _, which, count = np.unique(cluster[a:b], return_inverse=True, return_counts=True)
-                if len(count) < 2:
-                    continue
-                points = _unpacked(packed[a:b])
-                ask = np.flatnonzero(which != count.argmax())
-                pairs, shares = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
-                for q, s, share in CountTree(points, sizes[a:b]).search(points[ask], sizes[a:b][ask]):
-                    q, s = a + ask[q], a + s
-                    new = (cluster[q] != cluster[s]) & ((part[q] != part[s]) | alone[a])
-                    q, s, share = q[new], s[new], share[new]
-                    for i in np.flatnonzero(np.minimum(sizes[q], sizes[s]) > 2 * GROUPS):  # large sets have finer counts
-                        share[i] = _shared_at_most(packed[q[i]], packed[s[i]]) / (sizes[q[i]] + sizes[s[i]])
-                    fits = _may_link(share + 1e-12, np.ones(len(share)))
-                    new = np.stack([q[fits], s[fits]], 1), share[fits]
-                    new = best(*new) if best_only else new  # the best of all are among the best of each part
-                    pairs.append(new[0])
-                    shares.append(new[1])
-                rows = np.concatenate(pairs)
-                if len(rows):
-                    found.append(np.sort(node[best(rows, np.concatenate(shares))[0] if best_only else rows], 1))
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    return run
+def _between_clusters(table: pa.Table, a: int, b: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Pairs of rows ``a`` to ``b`` in different clusters that may link, and their shares; all sets but the largest cluster's are looked up."""
+    cluster, sizes, part = (table[c].slice(a, b - a).to_numpy() for c in ("cluster", "n", "part"))
+    _, which, count = np.unique(cluster, return_inverse=True, return_counts=True)
+    if len(count) < 2:
+        return
+    alone, packed = table["alone"][a].as_py(), table["point"].slice(a, b - a).to_pylist()
+    points, ask = _unpacked(packed), np.flatnonzero(which != count.argmax())
+    for q, s, share in CountTree(points, sizes).search(points[ask], sizes[ask]):
+        q = ask[q]
+        new = (cluster[q] != cluster[s]) & ((part[q] != part[s]) | alone)
+        q, s, share = q[new], s[new], share[new]
+        for i in np.flatnonzero(np.minimum(sizes[q], sizes[s]) > 2 * GROUPS):  # large sets have finer counts
+            share[i] = _shared_at_most(packed[q[i]], packed[s[i]]) / (sizes[q[i]] + sizes[s[i]])
+        fits = _may_link(share + 1e-12, np.ones(len(share)))
+        yield a + q[fits], a + s[fits], share[fits]
+
+
+def _best(pairs: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each set on either side, the pair that may share most."""
+    keep = np.zeros(len(pairs), bool)
+    for own in (0, 1):
+        order = np.lexsort((pairs[:, 1 - own], -share, pairs[:, own]))
+        x = pairs[order, own]
+        keep[order[np.diff(x, prepend=-1) != 0]] = True
+    return pairs[keep], share[keep]
+
+
+def _node_pairs(table: pa.Table, rows: list[np.ndarray]) -> pa.RecordBatch:
+    pairs = np.unique(np.sort(table["node"].to_numpy()[np.concatenate([np.zeros((0, 2), np.int64), *rows])], 1), axis=0)
+    return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+
+
+def _likeliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of each run's possible links between clusters, the likeliest of each set. A set without one has no possible link."""
+    for table, at in sorted_runs(batches, ["run", "cell"]):
+        found = []
+        for a, b in zip(at.tolist(), at[1:].tolist()):
+            pairs, shares = [np.zeros((0, 2), np.int64)], [np.zeros(0)]
+            for q, s, share in _between_clusters(table, a, b):
+                best = _best(np.stack([q, s], 1), share)  # the best of all are among the best of each part
+                pairs.append(best[0])
+                shares.append(best[1])
+            found.append(_best(np.concatenate(pairs), np.concatenate(shares))[0])
+        yield _node_pairs(table, found)
+
+
+def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the clusters of each run, compared shingle by shingle; clusters that a link has joined are one from then on."""
+    for table, at in sorted_runs(batches, ["run", "cell"]):
+        cluster, sizes = table["cluster"].to_numpy().copy(), table["n"].to_numpy()
+        lists = table["shingles"].combine_chunks()
+        values, begin = lists.values.to_numpy(), lists.offsets.to_numpy()
+        found = []
+        for a, b in zip(at.tolist(), at[1:].tolist()):
+            own = cluster[a:b]
+            for q, s, share in _between_clusters(table, a, b):
+                order = np.argsort(-share, kind="stable")
+                for x, y in zip(q[order].tolist(), s[order].tolist()):
+                    if cluster[x] == cluster[y]:
+                        continue
+                    shared = len(np.intersect1d(values[begin[x] : begin[x + 1]], values[begin[y] : begin[y + 1]], assume_unique=True))
+                    if _may_link(shared, sizes[x] + sizes[y]):
+                        found.append(np.array([[x, y]]))
+                        own[own == cluster[x]] = cluster[y]
+        yield _node_pairs(table, found)
 
 
 def _wanted_sets(wanted: np.ndarray):
@@ -209,7 +231,7 @@ def _wanted_sets(wanted: np.ndarray):
                 name = _name(s)
                 if len(s) and name not in seen and passes(wanted, np.array([name]))[0]:
                     seen.add(name)
-                    found[name] = s.astype(np.uint32).view(np.int32)
+                    found[name] = np.unique(s.astype(np.uint32)).view(np.int32)
             yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int32()))], ["node", "shingles"])
 
     return run
@@ -252,6 +274,19 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return stored(pairs.mapInArrow(_bound, "a long, b long"), "pairs")
 
 
+def _cells(runs: DataFrame, links: DataFrame, sets: DataFrame, split: float) -> DataFrame:
+    """The runs that hold several clusters, sorted, with the columns of ``sets``; long runs are cut into parts, and a cell has two parts."""
+    member = runs.join(components(links), "node", "left").select("run", "node", F.coalesce("component", "node").alias("cluster"))
+    several = member.groupBy("run").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y"), F.count("*").alias("members")).filter("x < y")
+    parts = F.ceil(F.col("members") / split)
+    cells = member.join(several, "run").withColumns({"part": F.pmod(F.xxhash64("node"), parts), "parts": parts})
+    cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    cells = cells.withColumn("cell", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
+    cells = cells.withColumn("alone", F.col("part") == F.col("other"))  # a part searched by itself
+    wide = cells.select("run", "cell", "node", "cluster", "part", "alone").join(sets, "node")
+    return wide.repartition("run", "cell").sortWithinPartitions("run", "cell")
+
+
 def near_duplicates(docs: DataFrame, split: int = 20_000) -> DataFrame:
     """doc_id, n_shingles and component_id of every row of ``docs`` (doc_id, text).
 
@@ -282,24 +317,18 @@ def near_duplicates(docs: DataFrame, split: int = 20_000) -> DataFrame:
     pairs = _possible(stars, sets)
     links = _linked(pairs, _shingle_sets(docs, pairs))
 
-    # what may still link one cluster with another: first the likeliest pair of each set, then all that are left
+    # what may still link one cluster with another: twice the likeliest pair of each set, then all that are left
     shingle_sets, tested = None, pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    for best_only in (True, True, False):
-        clusters = components(links)
-        member = runs.join(clusters, "node", "left").select("run", "node", F.coalesce("component", "node").alias("cluster"))
-        several = member.groupBy("run").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y"), F.count("*").alias("members")).filter("x < y")
-        parts = F.ceil(F.col("members") / split)
-        cells = member.join(several, "run").withColumns({"part": F.pmod(F.xxhash64("node"), parts), "parts": parts})
-        cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        cells = cells.withColumn("cell", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
-        cells = cells.withColumn("alone", F.col("part") == F.col("other"))  # a part searched by itself
-        wide = cells.select("run", "cell", "node", "cluster", "part", "alone").join(sets, "node")
-        wide = wide.repartition("run", "cell").sortWithinPartitions("run", "cell")
-        pairs = wide.mapInArrow(_search(best_only), "a long, b long").distinct().join(tested, ["a", "b"], "left_anti")
-        pairs = stored(pairs, "pairs")
-        tested = tested.union(pairs)
-        shingle_sets = shingle_sets or _shingle_sets(docs, pairs)  # later searches find no other sets
-        links = links.union(_linked(pairs, shingle_sets))
+    for _ in range(2):
+        likely = stored(_cells(runs, links, sets, split).mapInArrow(_likeliest, "a long, b long").distinct(), "pairs")
+        # clusters only grow, so a set that may link with no other cluster now never will
+        runs = stored(runs.join(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi"), "runs")
+        shingle_sets = shingle_sets or _shingle_sets(docs, likely)
+        links = links.union(_linked(likely.join(tested, ["a", "b"], "left_anti"), shingle_sets))
+        tested = tested.union(likely)
+    # runs are smaller here, since each set comes with its shingles
+    rest = _cells(runs, links, sets.join(shingle_sets, "node"), split / 4)
+    links = links.union(stored(rest.mapInArrow(_verified, "a long, b long"), "links"))
 
     groups = points.join(components(links), "node", "left").select("doc_id", "n", F.coalesce("component", "node").alias("key"))
     first = groups.filter("key is not null").groupBy("key").agg(F.min("doc_id").alias("first"))
