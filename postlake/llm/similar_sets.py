@@ -322,7 +322,8 @@ def near_duplicates(docs: DataFrame, split: int = 20_000) -> DataFrame:
     for _ in range(2):
         likely = stored(_cells(runs, links, sets, split).mapInArrow(_likeliest, "a long, b long").distinct(), "pairs")
         # clusters only grow, so a set that may link with no other cluster now never will
-        runs = stored(runs.join(likely.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "node", "left_semi"), "runs")
+        able = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        runs, sets = stored(runs.join(able, "node", "left_semi"), "runs"), stored(sets.join(able, "node", "left_semi"), "sets")
         shingle_sets = shingle_sets or _shingle_sets(docs, likely)
         links = links.union(_linked(likely.join(tested, ["a", "b"], "left_anti"), shingle_sets))
         tested = tested.union(likely)
