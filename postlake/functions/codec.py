@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from postlake.schemas import POST_FIELDS, POST_SCHEMA
+from postlake.functions.json_kinds import quote_numbers
+from postlake.schemas import INT_FIELDS, POST_FIELDS, POST_SCHEMA
 
 # to_json options for ASCII-only payloads: non-ASCII characters become \uXXXX
 # escapes, and null fields are written rather than left out.
@@ -22,10 +24,31 @@ def decode_post_permissive(value: Column) -> Column:
     """Decode a binary payload under the post schema, permissively.
 
     Members match by exact name; a string field takes any non-null value as
-    its JSON text; an int field takes a JSON integer within 32 bits, else null.
-    A null, empty, malformed or non-object payload gives all-null fields.
+    its JSON text, numbers as written; an int field takes a JSON integer within
+    32 bits, else null. A payload that is null, empty or anything but one JSON
+    object gives all-null fields.
     """
-    return F.from_json(value.cast("string"), POST_SCHEMA)
+    text = value.cast("string")
+    strings = [f for f in POST_FIELDS if f not in INT_FIELDS]
+
+    def fields(p: Column, written: Column) -> Column:
+        as_written = lambda f: F.when(~p[f].rlike(r"^[\[{]"), written[f])
+        return F.struct(*[(F.coalesce(as_written(f), p[f]) if f in strings else p[f]).alias(f) for f in POST_FIELDS])
+
+    both = F.struct(
+        _only_object(text, POST_SCHEMA).alias("plain"),
+        F.from_json(quote_numbers(text), ", ".join(f"{f} string" for f in strings)).alias("written"),
+    )
+    return F.transform(F.array(both), lambda b: fields(b["plain"], b["written"]))[0]
+
+
+def _only_object(text: Column, schema: T.StructType) -> Column:
+    """``text`` decoded if it is one whole object; the parser itself ignores what follows a value.
+
+    So the text is decoded as the first element of an array whose second element is an end mark.
+    """
+    marked = F.from_json(F.concat(F.lit("["), text, F.lit(',{"unique_id":"#end"}]')), T.ArrayType(schema))
+    return F.transform(F.array(marked), lambda a: F.when((F.size(a) == 2) & (F.get(a, F.lit(1))["unique_id"] == "#end"), F.get(a, F.lit(0))))[0]
 
 
 def flatten_post(decoded: Column) -> list[Column]:

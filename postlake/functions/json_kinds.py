@@ -8,21 +8,44 @@ whether the contract accepts it and how it is typed:
 * ``index`` and ``downloaded`` take a JSON integer, or a string of an
   optional '-' and ASCII digits, when the value fits in signed 32 bits.
 
-The work is staged in three projections (members; their type names, text and
-int value; then kinds), each referencing the previous one's columns several
-times, so Spark computes every member once and keeps the generated code small
-enough for whole-stage code generation.
+The work is staged in projections (members; their type names, text and int
+value; numbers as written; then kinds), each referencing the previous one's
+columns several times, so Spark computes every member once and keeps the
+generated code small enough for whole-stage code generation.
+
+Parsing normalises numbers (``1.50`` becomes 1.5). Where a member's number may
+have been changed, and only there, its text is read again from the payload.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.schemas import INT_FIELDS, POST_FIELDS
 
 # A digit string that the contract reads as an integer.
 DIGITS = r"^-?[0-9]+\z"
+# Everything up to the next number outside strings, then that number.
+_NEXT_NUMBER = r'\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+# A number that parsing may write differently: a fraction, an exponent, a negative zero, or over 18 digits.
+_REWRITTEN = r"[\s:,\[]-?(?:[0-9]++[.eE]|[0-9]{19})|[\s:,\[]-0"
+
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the session parse objects that repeat a member (valid JSON); the last one counts.
+
+    Spark reads the setting when it resolves a parsing expression, so call this before building one.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
+def quote_numbers(text: Column) -> Column:
+    """JSON text with each number turned into a string of its characters; null unless parsing may rewrite a number."""
+    return F.when(text.rlike(_REWRITTEN), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
 
 
 def parse(text: Column) -> Column:
@@ -37,60 +60,48 @@ def parse(text: Column) -> Column:
     return F.transform(F.array(marked), one)[0]
 
 
-def kind_of_type(s: Column) -> Column:
-    """JSON kind from a VARIANT type name (``schema_of_variant``).
-
-    'string', 'integer' (a number without fraction or exponent), 'number',
+def kind(v: Column, written: Column) -> Column:
+    """JSON kind of a VARIANT value: 'string', 'integer' (a number without fraction or exponent), 'number' (any other),
     'boolean', 'null', 'array' or 'object'; null when the value is absent.
-    The parser stores integers as BIGINT and integers beyond 64 bits as
-    DECIMAL(p,0) with p >= 19; shorter DECIMAL(p,0) values come from literals
-    such as 3.0, which are fractions.
+
+    ``written`` is a number's text where parsing may have rewritten it (:func:`quote_numbers`), else null.
     """
+    s = F.schema_of_variant(v)
     return (
         F.when(s.isNull(), F.lit(None).cast("string"))
         .when(s == "VOID", "null")
         .when(s == "STRING", "string")
         .when(s == "BOOLEAN", "boolean")
-        .when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-        .when(s.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$"), "integer")
-        .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), "number")
+        .when(_is_number(s), F.when(F.coalesce(written.rlike(DIGITS), s.isin(*_INTEGER_TYPES)), "integer").otherwise("number"))
         .when(s.startswith("ARRAY"), "array")
         .when(s.startswith("OBJECT"), "object")
     )
 
 
-def kind(v: Column) -> Column:
-    """JSON kind of a VARIANT value (see :func:`kind_of_type`)."""
-    return kind_of_type(F.schema_of_variant(v))
-
-
 def member(v: Column, name: str) -> Column:
     """Top-level member ``name`` (exact, case-sensitive match) as a VARIANT."""
     return F.try_variant_get(v, f"$.{name}", "variant")
 
 
-# VARIANT type names of JSON numbers; the parser stores integers as BIGINT
-# and integers beyond 64 bits as DECIMAL(p,0) with p >= 19, while shorter
-# DECIMAL(p,0) values come from literals such as 3.0, which are fractions.
-_NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_WIDE_INTEGER = r"^DECIMAL\((19|[23][0-9]),0\)$"
 # A valid JSON text is an object exactly when its first non-blank character is '{'.
 _OBJECT_TEXT = r"^[ \t\n\r]*\{"
 
 
-def with_members(df: DataFrame, text: str, v: str = "_v", fields: list[str] = POST_FIELDS) -> DataFrame:
-    """Add helper columns for the contract checks of JSON ``text`` parsed as ``v``.
+def with_members(df: DataFrame, text: str, fields: list[str] = POST_FIELDS) -> DataFrame:
+    """Parse the JSON column ``text`` and add helper columns for the contract checks.
 
-    ``_obj``: the payload is a JSON object; for each field f: ``_t_f`` (VARIANT
-    type name of the member, null when absent), ``_s_f`` (its text) and, for
-    int fields, ``_i_f`` (its 32-bit value) and ``_d_f`` (a digit string).
-    Remove them with :func:`drop_helpers` once the typed columns are selected.
+    ``_v``: the parsed payload, null if malformed; ``_obj``: the payload is a JSON object; for each field f: ``_t_f`` (VARIANT
+    type name of the member, null when absent), ``_s_f`` (its text, numbers as
+    written) and, for int fields, ``_i_f`` (its 32-bit value) and ``_d_f`` (a
+    digit string). Remove them with :func:`drop_helpers` once the typed columns
+    are selected.
     """
-    staged = df.select(
+    allow_repeated_members(df.sparkSession)
+    staged = df.withColumn("_v", parse(F.col(text))).select(
         "*",
-        (F.col(v).isNotNull() & F.col(text).rlike(_OBJECT_TEXT)).alias("_obj"),
-        *[member(F.col(v), f).alias(f"_m_{f}") for f in fields],
+        (F.col("_v").isNotNull() & F.col(text).rlike(_OBJECT_TEXT)).alias("_obj"),
+        *[member(F.col("_v"), f).alias(f"_m_{f}") for f in fields],
     )
     staged = staged.select(
         *[c for c in staged.columns if not c.startswith("_m_")],
@@ -98,6 +109,16 @@ def with_members(df: DataFrame, text: str, v: str = "_v", fields: list[str] = PO
         *[F.try_variant_get(F.col(f"_m_{f}"), "$", "string").alias(f"_s_{f}") for f in fields],
         *[F.try_variant_get(F.col(f"_m_{f}"), "$", "int").alias(f"_i_{f}") for f in fields if f in INT_FIELDS],
     )
+    rewritten = [_is_number(F.col(f"_t_{f}")) & (~F.col(f"_t_{f}").isin(*_INTEGER_TYPES) | (F.col(f"_s_{f}") == "0")) for f in fields]
+    written = F.from_json(quote_numbers(F.col(text)), ", ".join(f"{f} string" for f in fields))
+    staged = staged.withColumn("_written", F.when(reduce(or_, rewritten), written))
+    staged = staged.select(
+        *[c for c in staged.columns if c != "_written" and not c.startswith("_s_")],
+        *[
+            F.when(_is_number(F.col(f"_t_{f}")), F.coalesce(F.col(f"_written.{f}"), F.col(f"_s_{f}"))).otherwise(F.col(f"_s_{f}")).alias(f"_s_{f}")
+            for f in fields
+        ],
+    )
     return staged.select(
         "*",
         *[
@@ -114,11 +135,12 @@ def drop_helpers(df: DataFrame) -> DataFrame:
 
 
 def _is_number(t: Column) -> Column:
-    return t.isin(*_NUMBER_TYPES) | t.startswith("DECIMAL")
+    return t.isin(*_INTEGER_TYPES, "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
 
 
-def _is_integer(t: Column) -> Column:
-    return t.isin(*_INTEGER_TYPES) | t.rlike(_WIDE_INTEGER)
+def _is_integer(t: Column, s: Column) -> Column:
+    """A JSON number without fraction or exponent, by its text as written."""
+    return _is_number(t) & s.rlike(DIGITS)
 
 
 def typed(name: str) -> Column:
@@ -126,7 +148,7 @@ def typed(name: str) -> Column:
     t, s = F.col(f"_t_{name}"), F.col(f"_s_{name}")
     if name in INT_FIELDS:
         return (
-            F.when(_is_integer(t), F.col(f"_i_{name}"))
+            F.when(_is_integer(t, s), F.col(f"_i_{name}"))
             .when(F.col(f"_d_{name}"), s.try_cast("int"))
             .alias(name)
         )
@@ -146,13 +168,13 @@ def problem(name: str) -> Column:
     digits = (t == "STRING") & s.rlike(DIGITS)
     return (
         F.when(missing, "missing")
-        .when(_is_integer(t), F.when(F.col(f"_i_{name}").isNull(), "range"))
+        .when(_is_integer(t, s), F.when(F.col(f"_i_{name}").isNull(), "range"))
         .when(digits, F.when(s.try_cast("int").isNull(), "range"))
         .otherwise("type")
     )
 
 
-def verdict(v: str = "_v") -> tuple[Column, Column]:
+def verdict() -> tuple[Column, Column]:
     """(reason, field) of the contract verdict (needs :func:`with_members`).
 
     reason is 'malformed' (null, empty or invalid JSON), 'not_object', or the
@@ -163,7 +185,7 @@ def verdict(v: str = "_v") -> tuple[Column, Column]:
     for name in reversed(POST_FIELDS):
         first_field = F.when(F.col(f"_p_{name}").isNotNull(), F.lit(name)).otherwise(first_field)
     reason = (
-        F.when(F.col(v).isNull(), "malformed")
+        F.when(F.col("_v").isNull(), "malformed")
         .when(~F.col("_obj"), "not_object")
         .otherwise(F.coalesce(*[F.col(f"_p_{name}") for name in POST_FIELDS]))
     )

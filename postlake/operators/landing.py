@@ -16,7 +16,7 @@ def decode_landed(landing: DataFrame) -> DataFrame:
     (no top-level string member named exactly unique_id), or null when usable;
     and the eleven post fields typed by the contract rules.
     """
-    parsed = jk.with_members(landing.withColumn("_v", jk.parse(F.col("body"))), "body")
+    parsed = jk.with_members(landing, "body")
     reason = (
         F.when(F.col("_v").isNull(), "malformed")
         .when(~F.col("_obj"), "not_object")

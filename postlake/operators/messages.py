@@ -14,7 +14,7 @@ POSITION = ["topic", "partition", "offset"]
 def with_fields(df: DataFrame) -> DataFrame:
     """Parse the payload as UTF-8 JSON (``_v``) and add the per-field helper columns."""
     text = df.withColumn("_text", F.col("value").cast("string"))
-    return jk.with_members(text.withColumn("_v", jk.parse(F.col("_text"))), "_text").drop("_text")
+    return jk.with_members(text, "_text").drop("_text")
 
 
 def checked(df: DataFrame) -> DataFrame:

@@ -21,16 +21,20 @@ def landing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     are not objects give a null member list and no rows, so no filter (which
     Catalyst would push into the scan with the parse inlined) is needed.
     """
+    jk.allow_repeated_members(spark)
     landing = read_table(spark, data_dir, LANDING_OBJECTS)
     v = jk.parse(F.col("body"))
     as_map = F.try_variant_get(v, "$", "map<string,variant>")
-    obj = landing.select(F.when(F.col("body").rlike(r"^[ \t\n\r]*\{"), as_map).alias("_members"))
+    obj = landing.select(
+        F.when(F.col("body").rlike(r"^[ \t\n\r]*\{"), as_map).alias("_members"),
+        F.from_json(jk.quote_numbers(F.col("body")), "map<string,string>").alias("_written"),
+    )
     entries = F.concat(
-        F.transform(F.map_entries("_members"), lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v"))),
-        F.array(F.struct(F.lit(None).cast("string").alias("k"), F.lit(None).cast("variant").alias("v"))),
+        F.transform(F.map_entries("_members"), lambda e: F.struct(e["key"].alias("k"), e["value"].alias("v"), F.try_element_at("_written", e["key"]).alias("w"))),
+        F.array(F.struct(F.lit(None).cast("string").alias("k"), F.lit(None).cast("variant").alias("v"), F.lit(None).cast("string").alias("w"))),
     )
     rows = obj.select(F.explode(entries).alias("_e")).select(
-        F.col("_e.k").alias("member"), F.when(F.col("_e.k").isNotNull(), jk.kind(F.col("_e.v"))).alias("kind")
+        F.col("_e.k").alias("member"), F.when(F.col("_e.k").isNotNull(), jk.kind(F.col("_e.v"), F.col("_e.w"))).alias("kind")
     )
     counts = rows.groupBy("member", "kind").agg(F.count(F.lit(1)).alias("n_objects"))
     total = F.max(F.when(F.col("member").isNull(), F.col("n_objects"))).over(Window.partitionBy())

@@ -40,7 +40,7 @@ TRACKED_SCHEMA = T.StructType(
 def typed_keyed_messages(batch: DataFrame) -> DataFrame:
     """Messages with a JSON-string unique_id, typed as landed bodies are; others get a reason."""
     text = batch.select("topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("_text"))
-    w = jk.with_members(text.withColumn("_v", jk.parse(F.col("_text"))), "_text")
+    w = jk.with_members(text, "_text")
     key = jk.string_key()
     reason = F.when(F.col("_v").isNull(), "malformed").when(~F.col("_obj"), "not_object").when(key.isNull(), "no_key")
     others = [f for f in POST_FIELDS if f != "unique_id"]

@@ -68,7 +68,7 @@ def keyed_messages(batch: DataFrame) -> DataFrame:
     """Topic rows with ``_text`` (payload as UTF-8), ``unique_id`` (a JSON string member, else
     null) and ``reason`` ('malformed', 'not_object', 'no_key' or null)."""
     b = batch.select("topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("_text"))
-    b = jk.with_members(b.withColumn("_v", jk.parse(F.col("_text"))), "_text", fields=["unique_id"])
+    b = jk.with_members(b, "_text", fields=["unique_id"])
     key = jk.string_key()
     reason = F.when(F.col("_v").isNull(), "malformed").when(~F.col("_obj"), "not_object").when(key.isNull(), "no_key")
     return b.select("topic", "partition", "offset", "timestamp", "_text", key.alias("unique_id"), reason.alias("reason"))

@@ -109,6 +109,14 @@ VERDICT_CASES = [
     ("[" + json.dumps(_post()) + "]", "not_object", None),
     ("12", "not_object", None),
     (json.dumps(_post(), indent=2), None, None),
+    (json.dumps(_post()) + " zzz", "malformed", None),
+    (json.dumps(_post()) * 2, "malformed", None),
+    (json.dumps(_post())[:-1] + ', "extra": 1, "extra": 2}', None, None),
+    (json.dumps(_post(index="7\n")), "type", "index"),
+    (json.dumps(_post(index=10**39)), "range", "index"),
+    (json.dumps(_post(index=0)).replace('"index": 0', '"index": 12345678901234567890.0'), "type", "index"),
+    (json.dumps(_post(index=0)).replace('"index": 0', '"index": -0'), None, None),
+    (json.dumps(_post(index=0)).replace('"index": 0', '"index": 1e2'), "type", "index"),
 ]
 
 
@@ -125,7 +133,7 @@ def test_contract_verdict(spark):
 def test_typed_fields_coerce_digit_strings_and_numbers(spark):
     text = json.dumps(_post(index="0042", follower_count=900, downloaded="-1"))
     df = spark.createDataFrame([(text,)], "t string")
-    w = jk.with_members(df.withColumn("_v", jk.parse(F.col("t"))), "t")
+    w = jk.with_members(df, "t")
     row = w.select(*jk.typed_fields()).first()
     assert row["index"] == 42 and row["downloaded"] == -1 and row["follower_count"] == "900"
 
@@ -159,3 +167,27 @@ def test_only_one_whole_json_value_parses(spark):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
     assert {r["i"] for r in df.filter(parse(F.col("t")).isNotNull()).collect()} == {0, 1}
     assert [r[0] for r in spark.createDataFrame([("7",), ("7\n",), ("-0",)], "t string").select(F.col("t").rlike(DIGITS)).collect()] == [True, False, True]
+
+
+WRITTEN_NUMBERS = ["1.50", "1e3", "100.0", "-0", "7", "1" + "0" * 45, "12345678901234567890.0", "0.10E+2"]
+
+
+def test_numbers_in_text_fields_keep_their_characters(spark):
+    # Made-up payloads; the title holds quotes, digits and a long run that the search for numbers must step over.
+    post = json.dumps(_post(follower_count=0, title='a "1.5", -0 \\ ' + "x1.5 " * 20000))
+    texts = [post.replace('"follower_count": 0', f'"follower_count": {n}') for n in WRITTEN_NUMBERS]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    strict = jk.with_members(df, "t").select("i", *jk.typed_fields())
+    loose = df.select("i", decode_post_permissive(F.col("t").cast("binary")).alias("p")).select("i", "p.*")
+    for out in (strict, loose):
+        rows = out.orderBy("i").collect()
+        assert [r["follower_count"] for r in rows] == WRITTEN_NUMBERS
+        assert {r["title"] for r in rows} == {json.loads(post)["title"]}
+
+
+def test_permissive_decode_takes_one_whole_object(spark):
+    texts = ['{"category":"c"}', ' {"category":"c"}\n', '{"category":"c"} zzz', '{"category":"c"}{"category":"c"}',
+             '{"category":"c"},{"category":"c"}', '{"category":"c","x":1,"x":2}', '["c"]', "5", '"c"', "", "null"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    rows = df.select("i", decode_post_permissive(F.col("t").cast("binary")).alias("p")).select("i", "p.category").collect()
+    assert {r["i"] for r in rows if r["category"] == "c"} == {0, 1, 5} and len(rows) == len(texts)
