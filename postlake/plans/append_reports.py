@@ -15,7 +15,7 @@ from postlake.functions.media import media_code
 from postlake.functions.tags import distinct_tags
 from postlake.operators.latest import latest_by_key
 from postlake.schemas import POST_FIELDS
-from postlake.sources.tables import KEYED_POSTS, STREAM_STORE, read_table
+from postlake.sources.tables import KEYED_POSTS, STREAM_PROGRESS, STREAM_STORE, UPLOAD_MESSAGES, read_table
 
 CONTENT = POST_FIELDS + ["count_of_tags"]
 
@@ -152,3 +152,63 @@ def sink_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("last_stream_ts"),
         F.when(in_keyed & in_stream, "both").when(in_keyed, "keyed_only").otherwise("stream_only").alias("status"),
     )
+
+
+def related_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of tags that rows carry together, with the share of each tag's posts that carry both."""
+    s = _store(spark, data_dir).filter(F.col("unique_id").isNotNull() & F.col("tag_list").isNotNull())
+    rows = s.select("unique_id", "tag_list").distinct().select("unique_id", F.array_sort(distinct_tags("tag_list")).alias("tags"))
+    per_tag = rows.select("unique_id", F.explode("tags").alias("tag")).groupBy("tag").agg(F.countDistinct("unique_id").alias("n"))
+    firsts = rows.select("unique_id", "tags", F.posexplode("tags").alias("i", "tag_a"))
+    later = F.slice("tags", F.col("i") + 2, F.size("tags"))
+    pairs = firsts.select("unique_id", "tag_a", F.explode(later).alias("tag_b"))
+    counts = pairs.groupBy("tag_a", "tag_b").agg(F.countDistinct("unique_id").alias("n_posts"))
+    a = per_tag.select(F.col("tag").alias("tag_a"), F.col("n").alias("_a"))
+    b = per_tag.select(F.col("tag").alias("tag_b"), F.col("n").alias("_b"))
+    return counts.join(a, "tag_a").join(b, "tag_b").select(
+        "tag_a", "tag_b", "n_posts", (F.col("n_posts") / F.col("_a")).alias("share_a"), (F.col("n_posts") / F.col("_b")).alias("share_b")
+    )
+
+
+def stream_batch_latency(spark: SparkSession, data_dir: str, block: int = 1000) -> DataFrame:
+    """How far each micro-batch of the append table ran behind the newest message it read.
+
+    A batch's range of offsets is cut into whole blocks and the single offsets at its ends. Both meet the messages
+    (newest time per offset and per block) in one equi-join, so no message is compared with ranges that miss it.
+    """
+    at = ["topic", "partition"]
+    batches = _store(spark, data_dir).select("timestamp").filter(F.col("timestamp").isNotNull()).distinct()
+    messages = read_table(spark, data_dir, UPLOAD_MESSAGES).select(*at, "offset", F.col("timestamp").alias("ts"))
+    single = messages.groupBy(*at, F.lit(False).alias("whole"), F.col("offset").alias("part")).agg(F.max("ts").alias("ts"))
+    blocks = messages.groupBy(*at, F.lit(True).alias("whole"), F.floor(F.col("offset") / block).alias("part")).agg(F.max("ts").alias("ts"))
+
+    held = messages.groupBy(*at).agg(F.min("offset").alias("_min"), (F.max("offset") + 1).alias("_end"))
+    ranges = read_table(spark, data_dir, STREAM_PROGRESS).distinct().join(held, at).select(
+        "timestamp", *at, F.greatest("start_offset", "_min").alias("lo"), F.least("end_offset", "_end").alias("hi")
+    ).filter("lo < hi")
+    ranges = ranges.withColumn("b0", F.ceil(F.col("lo") / block)).withColumn("b1", F.floor(F.col("hi") / block))
+    numbers = lambda lo, hi: F.when(lo < hi, F.sequence(lo, hi - 1)).otherwise(F.array().cast("array<bigint>"))
+    lo, hi, b0, b1 = (F.col(c) for c in ("lo", "hi", "b0", "b1"))
+    ends = F.when(b0 < b1, F.concat(numbers(lo, b0 * block), numbers(b1 * block, hi))).otherwise(numbers(lo, hi))
+    parts = ranges.select("timestamp", *at, F.lit(False).alias("whole"), F.explode(ends).alias("part")).unionByName(
+        ranges.select("timestamp", *at, F.lit(True).alias("whole"), F.explode(numbers(b0, b1)).alias("part"))
+    )
+    newest = parts.join(single.unionByName(blocks), [*at, "whole", "part"]).groupBy("timestamp").agg(F.max("ts").alias("newest_message_ts"))
+    lag = F.unix_micros("timestamp") - F.unix_micros("newest_message_ts")
+    return batches.join(newest, "timestamp", "left").select("timestamp", "newest_message_ts", lag.alias("lag_us"))
+
+
+def category_follower_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per category of the keyed table, and the median and largest of their follower counts.
+
+    Counts are text such as 850, 196k or 3M; other text, and numbers beyond 64 bits, are unknown.
+    """
+    text = F.col("follower_count")
+    factor = F.when(text.endswith("k"), 1_000).when(text.endswith("M"), 1_000_000).otherwise(1)
+    digits = F.when(text.rlike(r"^[0-9]+[kM]?\z"), F.regexp_replace(F.rtrim(text, F.lit("kM")), "^0+(?=[0-9])", ""))
+    number = F.when(F.length(digits) < 20, (digits.try_cast("decimal(20,0)") * factor).try_cast("bigint"))
+    posts = read_table(spark, data_dir, KEYED_POSTS).select("category", number.alias("n"))
+    return posts.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n_posts"), F.count("n").alias("n_known"),
+        F.median("n").alias("median_followers"), F.max("n").alias("max_followers"),
+    )

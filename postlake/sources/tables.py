@@ -9,6 +9,7 @@ UPLOAD_MESSAGES = "upload_messages"
 LANDING_OBJECTS = "landing_objects"
 KEYED_POSTS = "keyed_posts"
 STREAM_STORE = "stream_store"
+STREAM_PROGRESS = "stream_progress"
 
 
 def table_path(folder: str, name: str) -> str:

@@ -21,13 +21,14 @@ from pyspark.sql import types as T
 from postlake.functions import json_kinds as jk
 from postlake.functions.codec import decode_post_permissive, flatten_post
 from postlake.functions.tags import tag_count
-from postlake.operators.messages import POSITION, with_fields
+from postlake.operators.messages import with_fields
 from postlake.schemas import APPEND_COLUMNS, APPEND_SCHEMA, POST_FIELDS
 from postlake.session import run_dir
 from postlake.sinks.batch_log import BatchLog
 from postlake.sources.tables import STREAM_STORE, read_table
 from postlake.sources.topic import file_topic_for_table, read_topic_stream
 from postlake.streaming.common import clock_column, run_foreach_batch
+from postlake.streaming.positions import SeenPositions
 
 QUARANTINE_SCHEMA = T.StructType(
     [
@@ -86,8 +87,7 @@ def validated_stream_append(
 ) -> DataFrame:
     """The append table after streaming only contract-passing messages into it.
 
-    Copies of a topic position are dropped by the stream's own checkpointed
-    de-duplication state, so they append once even across micro-batches and
+    Copies of a topic position append once, even across micro-batches and
     restarts.  Rejected messages go to a quarantine table with the reason and
     raw payload.
     """
@@ -95,7 +95,7 @@ def validated_stream_append(
     table = BatchLog(spark, f"{out}/appended", APPEND_SCHEMA)
     quarantine = BatchLog(spark, f"{out}/quarantine", QUARANTINE_SCHEMA)
     stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
-    append_validated(stream, table, quarantine, f"{out}/checkpoint", clock)
+    append_validated(stream, table, quarantine, SeenPositions(spark, f"{out}/seen"), f"{out}/checkpoint", clock)
     existing = read_table(spark, data_dir, STREAM_STORE).select(APPEND_COLUMNS)
     return existing.unionByName(table.read())
 
@@ -104,19 +104,19 @@ def append_validated(
     stream: DataFrame,
     table: BatchLog,
     quarantine: BatchLog,
+    seen: SeenPositions,
     checkpoint: str,
     clock: dt.datetime | None = None,
     trigger: dict | None = None,
 ):
     """Append contract-passing messages to ``table`` once per topic position; quarantine the rest."""
-    deduped = stream.dropDuplicates(POSITION)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        v = validated_batch(batch).persist()
+        v = validated_batch(seen.first_copies(batch, batch_id)).persist()
         try:
             table.write(accepted_rows(v, clock), batch_id)
             quarantine.write(v.filter(F.col("reason").isNotNull()), batch_id)
         finally:
             v.unpersist()
 
-    return run_foreach_batch(deduped, process, checkpoint, trigger)
+    return run_foreach_batch(stream, process, checkpoint, trigger)

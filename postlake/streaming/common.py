@@ -41,18 +41,3 @@ def run_foreach_batch(
     if wait:
         q.awaitTermination()
     return q
-
-
-def run_to_files(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, wait: bool = True):
-    """Append a stream to a Parquet table with Spark's exactly-once file sink."""
-    q = (
-        stream.writeStream.format("parquet")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
-    )
-    if wait:
-        q.awaitTermination()
-    return q

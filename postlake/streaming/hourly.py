@@ -1,12 +1,9 @@
 """Streaming report: accepted uploads per category and UTC hour of create time.
 
 Late messages count in the hour of their own timestamp, so no watermark can
-close a window.  Each micro-batch instead appends its distinct accepted
-messages to a facts table (partitioned by day) and recomputes only the (hour,
-category) groups it touched, reading only the days it touched; the report
-keeps, per group, the row of the latest batch that touched it.  Copies of a topic position are removed by the
-stream's checkpointed de-duplication state, and every write is per batch id,
-so replays and restarts count nothing twice.
+close a window.  Each micro-batch appends how many accepted messages it took
+per hour, category and post, and reads nothing of earlier ones but positions;
+the report adds these counts up when it is read.
 """
 
 from __future__ import annotations
@@ -15,92 +12,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlake.functions import json_kinds as jk
-from postlake.operators.latest import latest_by_key
-from postlake.operators.messages import POSITION, with_fields
+from postlake.operators.messages import accepted_posts
 from postlake.session import run_dir
 from postlake.sinks.batch_log import BatchLog
 from postlake.sources.topic import file_topic_for_table, read_topic_stream
 from postlake.streaming.common import run_foreach_batch
+from postlake.streaming.positions import SeenPositions
 
-FACT_SCHEMA = T.StructType(
+UPLOADS_SCHEMA = T.StructType(
     [
         T.StructField("window_start", T.TimestampType(), True),
         T.StructField("category", T.StringType(), True),
-        T.StructField("partition", T.IntegerType(), True),
-        T.StructField("offset", T.LongType(), True),
         T.StructField("unique_id", T.StringType(), True),
-        T.StructField("day", T.DateType(), True),
-    ]
-)
-
-REPORT_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType(), True),
-        T.StructField("category", T.StringType(), True),
         T.StructField("n_messages", T.LongType(), True),
-        T.StructField("n_posts", T.LongType(), True),
     ]
 )
-
 GROUP = ["window_start", "category"]
 
 
-def _utc_day(ts: F.Column) -> F.Column:
-    """UTC calendar day of an instant, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
+def count_uploads(
+    stream: DataFrame, uploads: BatchLog, seen: SeenPositions, checkpoint: str, window: str = "1 hour", trigger: dict | None = None
+):
+    """Append each micro-batch's accepted messages per window, category and post to ``uploads``."""
 
-def accepted_facts(batch: DataFrame, window: str = "1 hour") -> DataFrame:
-    """One fact per accepted message: its hour window, category, position and post."""
-    reason, _ = jk.verdict()
-    w = with_fields(batch)
-    return w.select(
-        F.window("timestamp", window).start.alias("window_start"),
-        jk.typed("category"),
-        "partition",
-        "offset",
-        jk.typed("unique_id"),
-        _utc_day(F.col("timestamp")).alias("day"),
-        reason.isNull().alias("_accepted"),
-    )
+    def process(batch: DataFrame, batch_id: int) -> None:
+        posts = accepted_posts(seen.first_copies(batch, batch_id))
+        hours = posts.withColumn("window_start", F.window("timestamp", window).start)
+        uploads.write(hours.groupBy(*GROUP, "unique_id").agg(F.count(F.lit(1)).alias("n_messages")), batch_id)
 
+    return run_foreach_batch(stream, process, checkpoint, trigger)
 
-def facts_for_groups(facts: BatchLog, touched: DataFrame, through_batch: int) -> DataFrame:
-    """Facts of the touched (day, hour, category) groups written up to ``through_batch``.
 
-    The touched days (a short list: the days a micro-batch's messages fall
-    on) become a filter on the day partition column, so only those days'
-    folders are read.
-    """
-    days = [r["day"] for r in touched.select("day").distinct().collect()]
-    recent = facts.read(with_batch=True).filter(
-        (F.col("batch") <= F.lit(through_batch)) & F.col("day").isin(days)
-    )
-    return recent.drop("batch").join(touched, ["day", *GROUP], "left_semi")
+def uploads_report(uploads: BatchLog) -> DataFrame:
+    """Messages and distinct posts per window and category; a post's batches are added up first."""
+    per_post = uploads.read().groupBy(*GROUP, "unique_id").agg(F.sum("n_messages").alias("n_messages"))
+    return per_post.groupBy(*GROUP).agg(F.sum("n_messages").alias("n_messages"), F.count(F.lit(1)).alias("n_posts"))
 
 
 def hourly_category_uploads(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Final hourly report after streaming the whole topic."""
     out = run_dir(spark, "hourly_category_uploads")
-    facts = BatchLog(spark, f"{out}/facts", FACT_SCHEMA, partition_by=("day",))
-    report = BatchLog(spark, f"{out}/report", REPORT_SCHEMA)
+    uploads = BatchLog(spark, f"{out}/uploads", UPLOADS_SCHEMA)
     stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
-    stream = stream.dropDuplicates(POSITION)
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        new = accepted_facts(batch).persist()
-        try:
-            facts.write(new.filter(F.col("_accepted")).drop("_accepted"), batch_id)
-            touched = new.filter(F.col("_accepted")).select("day", *GROUP).distinct()
-            regroup = facts_for_groups(facts, touched, batch_id).groupBy(*GROUP).agg(
-                F.count(F.lit(1)).alias("n_messages"), F.countDistinct("unique_id").alias("n_posts")
-            )
-            report.write(regroup, batch_id)
-        finally:
-            new.unpersist()
-
-    run_foreach_batch(stream, process, f"{out}/checkpoint")
-    rows = report.read(with_batch=True)
-    current = latest_by_key(rows, GROUP, ["batch"], ["n_messages", "n_posts"])
-    return current.select(*GROUP, "n_messages", "n_posts")
+    count_uploads(stream, uploads, SeenPositions(spark, f"{out}/seen"), f"{out}/checkpoint")
+    return uploads_report(uploads)

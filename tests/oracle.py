@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["source_posts", "upload_messages", "landing_objects", "keyed_posts", "stream_store"]
+TABLES = ["source_posts", "upload_messages", "landing_objects", "keyed_posts", "stream_store", "stream_progress"]
 
 
 def run_duckdb(sql: str, folder: str) -> pd.DataFrame:

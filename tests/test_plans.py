@@ -38,21 +38,3 @@ def test_scans_read_only_needed_columns(spark, odd_dir, capsys):
 def test_latest_per_key_aggregates_before_the_shuffle(spark, odd_dir, capsys):
     plan = _plan(topic_reports.latest_post_per_key(spark, odd_dir), capsys)
     assert "partial_max" in plan and "partial_count" in plan
-
-
-def test_facts_of_touched_groups_read_only_touched_days(spark, scratch, capsys):
-    import datetime as dt
-
-    from postlake.sinks.batch_log import BatchLog
-    from postlake.streaming.hourly import FACT_SCHEMA, GROUP, facts_for_groups
-
-    facts = BatchLog(spark, f"{scratch}/facts", FACT_SCHEMA, partition_by=("day",))
-    t0 = dt.datetime(2026, 5, 1)
-    rows = [(t0 + dt.timedelta(days=d), "c", 0, d, "u", (t0 + dt.timedelta(days=d)).date()) for d in range(5)]
-    facts.write(spark.createDataFrame(rows, FACT_SCHEMA), 0)
-    facts.write(spark.createDataFrame(rows[:2], FACT_SCHEMA), 1)
-    touched = spark.createDataFrame([rows[2]], FACT_SCHEMA).select("day", *GROUP)
-    got = facts_for_groups(facts, touched, 0)
-    assert [r["offset"] for r in got.collect()] == [2]
-    scan = [line for line in _plan(got, capsys).splitlines() if "PartitionFilters" in line][0]
-    assert "day" in scan and "batch" in scan

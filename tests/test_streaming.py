@@ -12,8 +12,9 @@ from postlake.sinks import fs
 from postlake.sinks.batch_log import BatchLog
 from postlake.sources.tables import read_table
 from postlake.sources.topic import file_topic_for_table, read_topic_stream
-from postlake.streaming import append, archive, hourly, keyed, landing
+from postlake.streaming import append, archive, hourly, keyed, landing, trending
 from postlake.streaming.landing import LandingZone, land_topic
+from postlake.streaming.positions import SeenPositions
 from tests import oracle
 
 CLOCK = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -44,7 +45,7 @@ def _rows(df):
 
 @pytest.mark.parametrize(
     "fn",
-    [landing.topic_landing, keyed.stream_keyed_upsert, hourly.hourly_category_uploads, archive.topic_archive],
+    [landing.topic_landing, keyed.stream_keyed_upsert, hourly.hourly_category_uploads, archive.topic_archive, trending.trending_tags],
     ids=lambda f: f.__name__,
 )
 def test_same_result_for_any_micro_batches(spark, odd_dir, split_dir, fn):
@@ -93,7 +94,43 @@ def test_restart_from_checkpoint_replays_nothing(spark, split_dir, scratch):
     counts = []
     for _ in range(2):
         stream = read_topic_stream(spark, file_topic_for_table(spark, split_dir, max_files_per_trigger=2))
-        append.append_validated(stream, table, quarantine, f"{scratch}/append-cp", CLOCK)
+        append.append_validated(stream, table, quarantine, SeenPositions(spark, f"{scratch}/seen"), f"{scratch}/append-cp", CLOCK)
         counts.append((table.read().count(), quarantine.read().count()))
     assert counts[0] == counts[1]
     assert counts[0][1] > 0
+
+
+def test_stopped_jobs_go_on_and_count_copies_once(spark, odd_dir, scratch):
+    """Messages that arrive again after a stop add nothing; new ones give what a single run gives."""
+    messages = read_table(spark, odd_dir, "upload_messages")
+    early = messages.filter("offset % 3 > 0")
+    archived = BatchLog(spark, f"{scratch}/archived", archive.ARCHIVE_SCHEMA)
+    uploads = BatchLog(spark, f"{scratch}/uploads", hourly.UPLOADS_SCHEMA)
+    tag_days = BatchLog(spark, f"{scratch}/tag_days", trending.TAG_DAYS_SCHEMA)
+    for arrived in (early, messages):
+        arrived.coalesce(1).write.mode("append").parquet(f"{scratch}/upload_messages.parquet")
+        stream = lambda: read_topic_stream(spark, file_topic_for_table(spark, scratch, max_files_per_trigger=1))
+        archive.archive_topic(stream(), archived, SeenPositions(spark, f"{scratch}/seen-1"), f"{scratch}/cp-1")
+        hourly.count_uploads(stream(), uploads, SeenPositions(spark, f"{scratch}/seen-2"), f"{scratch}/cp-2")
+        trending.collect_tag_days(stream(), tag_days, f"{scratch}/cp-3")
+    assert archived.read(with_batch=True).select("batch").distinct().count() == 2
+    assert _rows(archived.read()) == _rows(archive.topic_archive(spark, odd_dir))
+    assert _rows(hourly.uploads_report(uploads)) == _rows(hourly.hourly_category_uploads(spark, odd_dir))
+    assert _rows(trending.rank_gains(tag_days.read())) == _rows(trending.trending_tags(spark, odd_dir))
+
+
+def test_trending_tags_match_brute_force(spark, odd_dir):
+    import re
+    from collections import defaultdict
+
+    from postlake.operators.messages import accepted_posts
+
+    posts = defaultdict(set)
+    for r in accepted_posts(read_table(spark, odd_dir, "upload_messages")).select(F.unix_micros("timestamp").alias("us"), "tag_list", "unique_id").collect():
+        for tag in re.split(r",[ \t\n\v\f\r]*", r["tag_list"]):
+            posts[r["us"] // 86_400_000_000, tag].add(r["unique_id"])
+    want = []
+    for day in {d for d, _ in posts}:
+        gains = sorted((len(posts.get((day - 1, t), ())) - len(p), t.encode(), len(p)) for (d, t), p in posts.items() if d == day)
+        want += [(dt.date(1970, 1, 1) + dt.timedelta(day), i + 1, t.decode(), n, -g) for i, (g, t, n) in enumerate(gains[:20])]
+    assert _rows(trending.trending_tags(spark, odd_dir)) == sorted(want, key=repr)
