@@ -8,7 +8,7 @@ into a time-stamped relational table.  Reporting queries run over the topic,
 the landing zone and both sinks.
 
 Everything is expressed with DataFrames, built-in Spark SQL functions and
-Structured Streaming; no rows pass through the Spark driver.
+Structured Streaming; only single summary rows pass through the Spark driver.
 """
 
 __version__ = "0.1.0"
