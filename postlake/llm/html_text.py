@@ -1,8 +1,8 @@
 """Main text of web pages: the article, without the templates of its site.
 
 A site's menus, notices and footers are the same elements on page after page. Every element subtree is hashed,
-the hashes are counted per host over all pages, and subtrees that many different pages of a host share are
-deleted. What a page itself marks up as its article narrows the search first, and elements that name themselves
+the hashes are counted per host over all pages, and subtrees that many different articles of a host share are
+deleted; copies of one article count once. What a page itself marks up as its article narrows the search first, and elements that name themselves
 as navigation, adverts, comments and the like go even where they differ from page to page.
 """
 
@@ -29,7 +29,8 @@ NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th tr tbody thead table ul ol dl figcaption caption".split()) | INLINE
+#: Parts of lists and tables: many articles have an equal one, such as a number, without its being a template.
+PARTS = frozenset("li dt dd td th tr tbody thead tfoot caption".split())
 #: An opening tag of these ends open elements of the second kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 OUTSIDE = frozenset("head nav aside footer form select button dialog menu".split())
@@ -113,12 +114,12 @@ def regions(elements: list[Element]) -> tuple[list[bool], bool]:
 
 
 def subtree_hashes(page: str, elements: list[Element], keep: list[bool], marked: bool) -> dict[int, int]:
-    """Hashes of the subtrees that may be templates; in a marked article, its own text blocks are not."""
+    """Hashes of the subtrees that may be templates; in a marked article, lists and tables are judged as a whole."""
     own = ("html", "body", "main", "article")
     return {
         i: xxhash.xxh3_64_intdigest(" ".join(page[e.begin : e.end].split())) - (1 << 63)
         for i, e in enumerate(elements)
-        if i and keep[i] and e.tag not in own and e.tag not in (TEXT_BLOCKS if marked else INLINE)
+        if i and keep[i] and e.tag not in own and e.tag not in INLINE and not (marked and e.tag in PARTS)
     }
 
 
@@ -154,19 +155,18 @@ def _host(url: str | None) -> str:
     return re.split(r"[/?#]", url.split("://", 1)[1], maxsplit=1)[0].lower() if url and "://" in url else ""
 
 
-def _count_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and hash, the pages that have the subtree, and the least and greatest hash of such a page."""
+def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per host, the hashes of subtrees, each with that of the main text it stands in."""
     for batch in batches:
-        seen: dict[tuple[str, int], list[int]] = {}
+        seen: set[tuple[str, int, int]] = set()
         for url, page in zip(batch["url"].to_pylist(), batch["html"].to_pylist()):
             if page:
-                elements, _ = parse(page)
-                whole, host = xxhash.xxh3_64_intdigest(page) - (1 << 63), _host(url)
-                for h in set(subtree_hashes(page, elements, *regions(elements)).values()):
-                    n = seen.setdefault((host, h), [0, whole, whole])
-                    n[0], n[1], n[2] = n[0] + 1, min(n[1], whole), max(n[2], whole)
-        rows = [[*zip(*seen)], [*zip(*seen.values())]] if seen else [[(), ()], [(), (), ()]]
-        yield pa.RecordBatch.from_arrays([pa.array(rows[0][0], pa.string()), *(pa.array(x, pa.int64()) for x in (rows[0][1], *rows[1]))], ["host", "hash", "n", "least", "most"])
+                elements, texts = parse(page)
+                keep, marked = regions(elements)
+                article, host = xxhash.xxh3_64_intdigest(_blocks(page, elements, texts, keep)) - (1 << 63), _host(url)
+                seen.update((host, h, article) for h in subtree_hashes(page, elements, keep, marked).values())
+        columns = zip(*seen) if seen else [()] * 3
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))], ["host", "hash", "article"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,16 +178,16 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def extract_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.01) -> DataFrame:
     """page_id, url and ``text``, the main text of ``html`` (empty for null and for pages without text).
 
-    A subtree is a template if at least ``min_pages`` pages of the host and ``min_share`` of them have it, and those
-    pages aren't all the same. A host so has at most ``1 / min_share`` times as many templates as a page has elements.
+    A subtree is a template if pages of at least ``min_pages`` different texts, and of ``min_share`` times as many as the
+    host has pages, have it. A host so has at most ``1 / min_share`` times as many templates as a page has elements.
     URLs without host share one.
     """
     pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    counts = pages.select("url", "html").mapInArrow(_count_subtrees, "host string, hash long, n long, least long, most long")
+    subtrees = pages.select("url", "html").mapInArrow(_subtrees, "host string, hash long, article long").distinct()
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
     sizes = pages.groupBy(host.alias("_h")).agg(F.count("*").alias("pages"))
-    often = counts.groupBy("host", "hash").agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max("most").alias("most"))
-    often = often.filter((F.col("n") >= min_pages) & (F.col("least") < F.col("most"))).join(sizes, F.col("host") == F.col("_h"))
+    often = subtrees.groupBy("host", "hash").agg(F.count("*").alias("n"))
+    often = often.filter(F.col("n") >= min_pages).join(sizes, F.col("host") == F.col("_h"))
     templates = often.filter(F.col("n") >= min_share * F.col("pages")).groupBy("host").agg(F.collect_list("hash").alias("templates"))
     found = pages.join(templates, host == F.col("host"), "left").select("page_id", "url", "html", "templates")
     return found.mapInArrow(_extract, "page_id long, url string, text string")

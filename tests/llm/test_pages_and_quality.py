@@ -27,6 +27,14 @@ def test_recurring_subtrees_go(spark):
     assert extract_text(spark.createDataFrame([], PAGES)).collect() == []
 
 
+def test_notices_in_marked_articles_go_and_copies_stay(spark):
+    notice = "<p>Read more on our site</p><ul><li>Shop<li>Jobs</ul>"
+    page = lambda i, k: f"<body><nav>{k}</nav><article><h1>Story {i}</h1>{notice}<p>Told on day {i}</p></article></body>"
+    rows = [(i, f"http://a.com/{i}", page(i, i)) for i in range(6)] + [(i, f"http://a.com/{i}", page(9, i)) for i in range(10, 20)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Story {n}\nTold on day {n}" for i, n in [(i, i) for i in range(6)] + [(i, 9) for i in range(10, 20)]}
+
+
 def test_quality_on_held_out_documents(spark):
     r = random.Random(2)
     words = [f"w{i}" for i in range(400)]
