@@ -18,6 +18,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlake.llm.tables import stored
+
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|object|textarea|title)\b.*?(?:</\1\s*>|\Z)"
@@ -151,22 +153,19 @@ def _blocks(page: str, elements: list[Element], texts: list[tuple[int, int, int]
     return "\n".join(x for x in (" ".join(b.split()) for b in out) if x)
 
 
-def _host(url: str | None) -> str:
-    return re.split(r"[/?#]", url.split("://", 1)[1], maxsplit=1)[0].lower() if url and "://" in url else ""
-
-
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host, the hashes of subtrees, each with that of the main text it stands in."""
+    """The hashes of each page's subtrees, with that of the main text they stand in."""
     for batch in batches:
-        seen: set[tuple[str, int, int]] = set()
-        for url, page in zip(batch["url"].to_pylist(), batch["html"].to_pylist()):
+        seen: set[tuple[str, int, int, int]] = set()
+        for host, key, page in zip(*(batch[c].to_pylist() for c in ("host", "page", "html"))):
             if page:
                 elements, texts = parse(page)
                 keep, marked = regions(elements)
-                article, host = xxhash.xxh3_64_intdigest(_blocks(page, elements, texts, keep)) - (1 << 63), _host(url)
-                seen.update((host, h, article) for h in subtree_hashes(page, elements, keep, marked).values())
-        columns = zip(*seen) if seen else [()] * 3
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()))], ["host", "hash", "article"])
+                article = xxhash.xxh3_64_intdigest(_blocks(page, elements, texts, keep)) - (1 << 63)
+                seen.update((host, key, h, article) for h in subtree_hashes(page, elements, keep, marked).values())
+        columns = zip(*seen) if seen else [()] * 4
+        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["host", "page", "hash", "article"])
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,19 +174,16 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
-def extract_text(pages: DataFrame, min_pages: int = 5, min_share: float = 0.01) -> DataFrame:
+def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
     """page_id, url and ``text``, the main text of ``html`` (empty for null and for pages without text).
 
-    A subtree is a template if pages of at least ``min_pages`` different texts, and of ``min_share`` times as many as the
-    host has pages, have it. A host so has at most ``1 / min_share`` times as many templates as a page has elements.
-    URLs without host share one.
+    A subtree is a template if pages of at least ``min_pages`` different texts of the host have it, however many pages
+    the host has. Each page is given only the templates that it holds. URLs without host share one.
     """
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html")
-    subtrees = pages.select("url", "html").mapInArrow(_subtrees, "host string, hash long, article long").distinct()
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
-    sizes = pages.groupBy(host.alias("_h")).agg(F.count("*").alias("pages"))
-    often = subtrees.groupBy("host", "hash").agg(F.count("*").alias("n"))
-    often = often.filter(F.col("n") >= min_pages).join(sizes, F.col("host") == F.col("_h"))
-    templates = often.filter(F.col("n") >= min_share * F.col("pages")).groupBy("host").agg(F.collect_list("hash").alias("templates"))
-    found = pages.join(templates, host == F.col("host"), "left").select("page_id", "url", "html", "templates")
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host")).withColumn("page", F.xxhash64("host", "html"))
+    subtrees = stored(pages.select("host", "page", "html").mapInArrow(_subtrees, "host string, page long, hash long, article long"), "subtrees")
+    often = subtrees.select("host", "hash", "article").distinct().groupBy("host", "hash").count().filter(F.col("count") >= min_pages)
+    templates = subtrees.join(often, ["host", "hash"]).groupBy("page").agg(F.collect_set("hash").alias("templates"))  # a page's own
+    found = pages.join(templates, "page", "left").select("page_id", "url", "html", "templates")
     return found.mapInArrow(_extract, "page_id long, url string, text string")

@@ -35,6 +35,13 @@ def test_notices_in_marked_articles_go_and_copies_stay(spark):
     assert got == {i: f"Story {n}\nTold on day {n}" for i, n in [(i, i) for i in range(6)] + [(i, 9) for i in range(10, 20)]}
 
 
+def test_templates_of_a_section_go_from_a_large_host(spark):
+    page = lambda i: f"<body><div>Story {i}</div>{'<div>Sports section</div>' if i < 6 else ''}</body>"
+    rows = [(i, f"http://a.com/{i}", page(i)) for i in range(1000)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: f"Story {i}" for i in range(1000)}
+
+
 def test_quality_on_held_out_documents(spark):
     r = random.Random(2)
     words = [f"w{i}" for i in range(400)]
