@@ -44,16 +44,15 @@ def measures(text: Column) -> Column:
     text = F.coalesce(text, F.lit(""))
     words = F.array_remove(F.split(text, BLANKS), "")
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.regexp_replace(x, BLANKS, "")) > 0)
-    return let(
-        words,
-        lambda w: F.struct(
-            F.size(w).cast("long").alias("n_words"),
-            F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-            (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-            repeated_window_words(w).alias("n_repeat_words"),
-        ),
+    counts = lambda w, x: F.struct(
+        F.size(w).cast("long").alias("n_words"),
+        F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
+        (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+        F.size(x).cast("long").alias("n_lines"),
+        (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        repeated_window_words(w).alias("n_repeat_words"),
     )
+    return let(words, lambda w: let(lines, lambda x: counts(w, x)))
 
 
 def host_verdicts(measured: DataFrame, host: str, max_rate: float) -> DataFrame:
@@ -62,7 +61,7 @@ def host_verdicts(measured: DataFrame, host: str, max_rate: float) -> DataFrame:
     The prior is the beta distribution whose mean and spread are those of the hosts' rates (by moments, the
     spread that chance alone gives taken off). Hosts that all fail alike get a strong prior, others a weak one.
     """
-    failed = F.col("base_failed") | (F.col("n_symbols") > 0.1 * F.col("word_chars")) | (F.col("n_dup_lines") > 0.3 * F.col("n_words"))
+    failed = F.col("base_failed") | (F.col("n_symbols") > 0.1 * F.col("word_chars")) | (10 * F.col("n_dup_lines") > 3 * F.col("n_lines"))
     hosts = measured.groupBy(host).agg(F.count("*").alias("n"), F.sum(failed.cast("long")).alias("failures"))
     rate = F.col("failures") / F.col("n")
     prior = hosts.agg(
@@ -85,5 +84,5 @@ def host_rules(docs: DataFrame, host: str = "source", max_rate: float = 0.5) ->
     m = docs.select("doc_id", host, measures(F.col("text")).alias("m")).select("doc_id", host, "m.*")
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     measured = stored(m.withColumn("base_failed", base), "host-rules")
-    out = measured.join(host_verdicts(measured, host, max_rate), F.col(host).eqNullSafe(F.col("_host")), "left").drop("_host")
+    out = measured.join(host_verdicts(measured, host, max_rate), F.col(host).eqNullSafe(F.col("_host")), "left").drop("_host", "n_lines")
     return out.withColumn("kept", ~F.col("base_failed") & ~F.col("host_failed"))

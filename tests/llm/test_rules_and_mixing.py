@@ -45,6 +45,14 @@ def test_bad_hosts_take_their_documents_with_them(spark):
     assert 5001 in kept  # one failure of two says little about a host
 
 
+def test_repeated_lines_count_against_a_host(spark):
+    line = lambda name: " ".join(f"{name}w{k}" for k in range(6))
+    text = lambda i, again: "\n".join(line(f"d{i}l{k}") + ("\n" + line("same") if again else "") for k in range(50))
+    rows = [(i, text(i, i < 20), "en", "echo" if i < 20 else "plain", 1) for i in range(40)]
+    got = host_rules(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert not any(r["base_failed"] for r in got) and {r["doc_id"] for r in got if r["kept"]} == set(range(20, 40))
+
+
 def targets(sizes, weights=(3, 1, 2), share=1.5):
     order = sorted((s for s in sizes if s is not None), key=lambda s: s.encode()) + [None] * (None in sizes)
     weight = {s: weights[i % 3] for i, s in enumerate(order)}
