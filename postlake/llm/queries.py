@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlake.llm import decontaminate, host_rules, html_text, importance, mixing, passages, repeats, similar_sets, token_files, url_rules
+from postlake.llm import alignment, decontaminate, host_rules, html_text, importance, mixing, passages, repeats, similar_sets, simhash, token_files, url_rules, whitening
 from postlake.llm.tables import documents
 
 #: The filter list: host, path and verdict.
@@ -22,8 +22,8 @@ GOOD = "quality = 1 and toxic = 0"
 END_ID = 2
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def importance_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +98,21 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("n", F.lit(0)).alias("n_spans"),
         F.coalesce("digest", "whole").alias("kept_sha256"),
     )
+
+
+def fingerprint_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint, and the group of documents with nearly the same one."""
+    found = simhash.similar_fingerprints(documents(spark, data_dir))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def tokenizer_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer lie over each other in every document."""
+    found = alignment.align_tokenizers(documents(spark, data_dir), tokenizer_path("byte_bpe_50k.json"), tokenizer_path("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 16 strongest components of all different ones."""
+    found = whitening.whiten(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+    return found.withColumn("deviation", F.expr("try_cast(deviation as bigint)"))
