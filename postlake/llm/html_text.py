@@ -1,15 +1,22 @@
 """Main text of web pages: the article, without the templates of its site.
 
-A site's menus, notices and footers are the same elements on page after page. Every element subtree is hashed,
-the hashes are counted per host over all pages, and subtrees that many different articles of a host share are
-deleted; copies of one article count once. What a page itself marks up as its article narrows the search first, and elements that name themselves
-as navigation, adverts, comments and the like go even where they differ from page to page.
+A page is read once. What it marks up as its article is kept, or else all of it, without elements that name themselves
+as navigation, adverts, comments and the like. Of what is left, every element subtree is hashed, and the hashes are
+counted over the pages of each host; copies of one article count once.
+
+- An element around several blocks that recurs on many pages of a host is a template of the site, and goes.
+- A block in running text may recur because authors write the same sentence, or because articles are slightly changed
+  copies. It counts as a notice of the site only if nearly all articles of the host have it, at one and the same place.
+  So does everything inside a marked article. Headings stay.
+
+Only the hashes are shuffled, and the texts of pages that have templates if those are many.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -20,170 +27,232 @@ from pyspark.sql import functions as F
 
 from postlake.llm.tables import stored
 
-TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|textarea|title)\b.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*)>"
-    r"|<[!?][^>]*>",
-    re.S | re.I,
-)
+OPENING = re.compile(r"<(?:(!--)|([!?])|(/?)([a-zA-Z][^\s/>]*))")
+QUOTED = re.compile(r"(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>")
 NAMES = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
+#: Elements whose content isn't text of the page.
+RAW = {t: re.compile(rf"</{t}\s*>", re.I) for t in "script style noscript template svg iframe object textarea title".split()}
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Parts of lists and tables: many articles have an equal one, such as a number, without its being a template.
-PARTS = frozenset("li dt dd td th tr tbody thead tfoot caption".split())
+#: Parts of lists and tables, and headings: many articles have an equal one without its being a template.
+PARTS = frozenset("li dt dd td th tr tbody thead tfoot caption h1 h2 h3 h4 h5 h6 html body main article".split())
+RUNNING_TEXT = frozenset("p blockquote pre figure figcaption address".split())
 #: An opening tag of these ends open elements of the second kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 OUTSIDE = frozenset("head nav aside footer form select button dialog menu".split())
-#: Words in an element's class, id or role that tell it isn't part of the article.
-OUTSIDE_NAMES = frozenset(
+#: Words of which an element's class, id or role consists if it isn't part of the article.
+READERS = frozenset("comment comments commentlist respond disqus discussion replies reply related recommended".split())
+OUTSIDE_NAMES = READERS | frozenset(
     """ad ads advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion banner cookie cookies consent gdpr
     notice notices notification popup modal overlay newsletter subscribe subscription signup login sidebar widget widgets menu nav navbar
-    navigation breadcrumb breadcrumbs pagination pager footer masthead topbar toolbar comment comments commentlist respond disqus
-    discussion replies reply related recommended share sharing social skip complementary contentinfo search""".split()
+    navigation breadcrumb breadcrumbs pagination pager footer masthead topbar toolbar share sharing social skip complementary contentinfo
+    search""".split()
 )
+#: Words that may stand beside them, as in site-footer.
+NEUTRAL = frozenset("a area bar block bottom box container form global inner left links list main outer page post posts primary right secondary section site the top wrap wrapper".split())
+
+POWER = 0x9E3779B97F4A7C15
+INVERSE = pow(POWER, -1, 1 << 64)
+MASK = (1 << 64) - 1
+MOST = 0.8  # of a host's articles have a notice
 
 
-class Element(NamedTuple):
-    tag: str
-    names: frozenset[str]
-    parent: int
-    begin: int
-    end: int
+class Page(NamedTuple):
+    """A page's elements in order, and its text as (element, text); None ends a block."""
 
+    tags: list[str]
+    names: list[frozenset[str]]
+    parents: list[int]
+    texts: list[tuple[int, str | None]]
 
-def parse(page: str) -> tuple[list[Element], list[tuple[int, int, int]]]:
-    """Elements in page order, and the text between tags as (element, begin, end); tags may be left unclosed."""
-    elements: list[list] = [["", frozenset(), -1, 0, len(page)]]
-    texts, stack, at = [], [0], 0
 
-    def close(to: int, end: int) -> None:
+def parse(page: str) -> Page:
+    """Reads a page from front to back; tags may be left unclosed."""
+    tags, names, parents, texts = [""], [frozenset()], [-1], []
+    stack, opened, at, quotes = [0], Counter(), 0, True
+
+    def close(to: int) -> None:
         while len(stack) > to:
-            elements[stack.pop()][4] = end
+            opened[tags[stack.pop()]] -= 1
 
-    for m in TAG.finditer(page):
+    while m := OPENING.search(page, at):
+        end = page.find("-->", m.end()) + 3 if m[1] else page.find(">", m.end()) + 1
+        if not end and not m[1]:
+            break  # no tag ends any more
         if m.start() > at:
-            texts.append((stack[-1], at, m.start()))
-        at = m.end()
-        if not m[3]:
+            texts.append((stack[-1], page[at : m.start()]))
+        if not m[4]:
+            at = max(end, m.end()) if end > 2 or not m[1] else len(page)
             continue
-        tag = m[3].lower()
-        if m[2]:
-            for i in range(len(stack) - 1, 0, -1):
-                if elements[stack[i]][0] == tag:
-                    close(i, at)
-                    break
+        tag = m[4].lower()
+        if quotes and not m[3]:
+            whole = QUOTED.match(page, m.end())
+            quotes, end = bool(whole), whole.end() if whole else end  # one open quote spoils those after it
+        at = end
+        if m[3]:
+            if opened[tag]:
+                i = len(stack) - 1
+                while tags[stack[i]] != tag:
+                    i -= 1
+                close(i)
             if tag not in INLINE:
-                texts.append((stack[-1], at, at))  # a block ends here
+                texts.append((stack[-1], None))
+            continue
+        if tag in RAW:
+            over = RAW[tag].search(page, at)
+            at = over.end() if over else len(page)
             continue
         ended = CLOSES.get(tag, () if tag in INLINE else ("p",))
-        for i in range(len(stack) - 1, 0, -1):
-            name = elements[stack[i]][0]
-            if name in ended:
-                close(i, m.start())
-                break
-            if name not in INLINE and name != "p":
-                break
-        names = frozenset(x for v in NAMES.findall(m[4] or "") for x in re.split(r"[\s_-]+", "".join(v).lower()))
-        elements.append([tag, names, stack[-1], m.start(), at])
+        if any(opened[t] for t in ended):
+            for i in range(len(stack) - 1, 0, -1):
+                name = tags[stack[i]]
+                if name in ended:
+                    close(i)
+                    break
+                if name not in INLINE and name != "p":
+                    break
+        tags.append(tag)
+        parents.append(stack[-1])
+        names.append(frozenset(x for v in NAMES.findall(page, m.end(), end) for x in "".join(v).lower().split()) if end > m.end() + 1 else frozenset())
         if tag not in VOID:
-            stack.append(len(elements) - 1)
-        texts.append((len(elements) - 1, at, at))
+            stack.append(len(tags) - 1)
+            opened[tag] += 1
+        if tag == "br":
+            texts.append((len(tags) - 1, " "))
+        elif tag not in INLINE:
+            texts.append((len(tags) - 1, None))
     if at < len(page):
-        texts.append((stack[-1], at, len(page)))
-    close(0, len(page))
-    return [Element(*e) for e in elements], texts
+        texts.append((stack[-1], page[at:]))
+    return Page(tags, names, parents, texts)
+
+
+def _told(names: frozenset[str], words: frozenset[str]) -> bool:
+    """Whether a whole name consists of such words, with neutral ones or none beside them."""
+    for name in names:
+        parts = [p for p in re.split(r"[_-]+", name) if p]
+        if any(p in words for p in parts) and all(p in OUTSIDE_NAMES or p in NEUTRAL for p in parts):
+            return True
+    return False
 
 
-def regions(elements: list[Element]) -> tuple[list[bool], bool]:
+def regions(page: Page) -> tuple[list[bool], bool]:
     """Which elements may hold the article's text, and whether the page marks an article."""
-    named = lambda e: e.tag in OUTSIDE or bool(e.names & OUTSIDE_NAMES and e.tag not in ("html", "body", "main"))
-    outside = [False] * len(elements)
-    for i, e in enumerate(elements[1:], 1):
-        outside[i] = outside[e.parent] or named(e)
-    for wanted in (lambda e: e.tag == "article", lambda e: e.tag == "main" or "main" in e.names):
-        roots = {i for i, e in enumerate(elements) if wanted(e) and not outside[i]}
-        if roots:
-            inside = [False] * len(elements)
-            for i, e in enumerate(elements[1:], 1):
-                inside[i] = i in roots or (inside[e.parent] and not named(e))
-            return inside, True
-    keep = [True] * len(elements)
-    for i, e in enumerate(elements[1:], 1):
-        keep[i] = keep[e.parent] and not named(e) and e.tag != "header"
-    return keep, False
-
-
-def subtree_hashes(page: str, elements: list[Element], keep: list[bool], marked: bool) -> dict[int, int]:
-    """Hashes of the subtrees that may be templates; in a marked article, lists and tables are judged as a whole."""
-    own = ("html", "body", "main", "article")
-    return {
-        i: xxhash.xxh3_64_intdigest(" ".join(page[e.begin : e.end].split())) - (1 << 63)
-        for i, e in enumerate(elements)
-        if i and keep[i] and e.tag not in own and e.tag not in INLINE and not (marked and e.tag in PARTS)
-    }
-
-
-def main_text(page: str, templates: frozenset[int] = frozenset()) -> str:
-    """The article's blocks, one a line. Templates stay if nothing else is left."""
-    elements, texts = parse(page)
-    keep, marked = regions(elements)
-    if templates:
-        hashes = subtree_hashes(page, elements, keep, marked)
-        rest = list(keep)
-        for i, e in enumerate(elements[1:], 1):
-            rest[i] = keep[i] and (rest[e.parent] or not keep[e.parent]) and hashes.get(i) not in templates
-        return _blocks(page, elements, texts, rest) or _blocks(page, elements, texts, keep)
-    return _blocks(page, elements, texts, keep)
-
-
-def _blocks(page: str, elements: list[Element], texts: list[tuple[int, int, int]], keep: list[bool]) -> str:
-    out, block = [], []
-    for i, begin, end in texts:
-        if begin == end:
-            if elements[i].tag not in INLINE:
-                out.append("".join(block))
-                block = []
-            elif elements[i].tag == "br":
-                block.append(" ")
+    tags, names, parents, texts = page
+    readers = [tags[i] in OUTSIDE or bool(n) and _told(n, READERS) for i, n in enumerate(names)]
+    named = [r or (bool(n) and tags[i] not in ("html", "body", "main") and _told(n, OUTSIDE_NAMES)) for i, (r, n) in enumerate(zip(readers, names))]
+    size = [0] * len(tags)
+    for i, text in texts:
+        size[i] += len(text or "")
+    for i in range(len(tags) - 1, 0, -1):
+        size[parents[i]] += 0 if readers[i] else size[i]
+
+    def inside(roots: set[int]) -> list[bool]:
+        """Of the roots, what doesn't tell that it is something else; what has most of the text is only a wrapper."""
+        whole = max(size[i] for i in roots)
+        out = [i in roots for i in range(len(tags))]
+        for i in range(1, len(tags)):
+            out[i] = out[i] or (out[parents[i]] and not (named[i] and (readers[i] or 2 * size[i] <= whole)))
+        return out
+
+    for is_root in (lambda i: tags[i] == "article", lambda i: tags[i] == "main" or "main" in names[i]):
+        for bars in (named, readers):  # the article may stand in an element with a telling name
+            barred, roots = [False] * len(tags), set()
+            for i in range(1, len(tags)):
+                barred[i] = barred[parents[i]] or bars[i]
+                if not barred[i] and is_root(i):
+                    roots.add(i)
+            if any(size[i] for i in roots):
+                return inside(roots), True
+    for i in (i for i, tag in enumerate(tags) if tag == "header"):  # one in an article may have its title
+        named[i] = readers[i] = True
+    return inside({0}), False
+
+
+class Unit(NamedTuple):
+    """A subtree that may be a template: its hash and the lines that it covers."""
+
+    hash: int
+    first: int
+    last: int
+    strict: bool
+
+
+def read_page(page: str) -> tuple[list[str], list[Unit]]:
+    """The lines of a page's article, and the subtrees that may be templates."""
+    parsed = parse(page)
+    keep, marked = regions(parsed)
+    lines, owners, block, owner = [], [], [], 0
+    for i, text in [*parsed.texts, (0, None)]:
+        if text is None:
+            line = " ".join(html.unescape("".join(block)).split()) if block else ""
+            if line:
+                lines.append(line)
+                owners.append(owner)
+            block = []
         elif keep[i]:
-            block.append(html.unescape(page[begin:end]))
-    out.append("".join(block))
-    return "\n".join(x for x in (" ".join(b.split()) for b in out) if x)
+            if not block or not block[0].strip():
+                owner = i
+            block.append(text)
+    first, last = [len(lines)] * len(keep), [0] * len(keep)
+    for n, i in enumerate(owners):
+        first[i], last[i] = min(first[i], n), n + 1
+    for i in range(len(keep) - 1, 0, -1):
+        p = parsed.parents[i]
+        first[p], last[p] = min(first[p], first[i]), max(last[p], last[i])
+    sums, powers, inverses = [0], [1], [1]
+    for line in lines:
+        sums.append((sums[-1] + (xxhash.xxh3_64_intdigest(line) | 1) * powers[-1]) & MASK)
+        powers.append(powers[-1] * POWER & MASK)
+        inverses.append(inverses[-1] * INVERSE & MASK)
+    units = {}
+    for i, tag in enumerate(parsed.tags):
+        if first[i] < last[i] and i and tag not in INLINE and tag not in PARTS:
+            h = (sums[last[i]] - sums[first[i]]) * inverses[first[i]] & MASK
+            units.setdefault((first[i], last[i]), Unit(h - (1 << 63), first[i], last[i], marked or tag in RUNNING_TEXT))
+    return lines, list(units.values())
 
 
-def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The hashes of each page's subtrees, with that of the main text they stand in."""
-    for batch in batches:
-        seen: set[tuple[str, int, int, int]] = set()
-        for host, key, page in zip(*(batch[c].to_pylist() for c in ("host", "page", "html"))):
-            if page:
-                elements, texts = parse(page)
-                keep, marked = regions(elements)
-                article = xxhash.xxh3_64_intdigest(_blocks(page, elements, texts, keep)) - (1 << 63)
-                seen.update((host, key, h, article) for h in subtree_hashes(page, elements, keep, marked).values())
-        columns = zip(*seen) if seen else [()] * 4
-        kinds = (pa.string(), pa.int64(), pa.int64(), pa.int64())
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds)], ["host", "page", "hash", "article"])
-
-
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+_READ = "page_id long, url string, host string, text string, article long, units array<struct<hash:long,first:int,last:int,strict:boolean>>"
+
+
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct([("hash", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("strict", pa.bool_())]))
     for batch in batches:
-        texts = [main_text(p, frozenset(t or ())) if p else "" for p, t in zip(batch["html"].to_pylist(), batch["templates"].to_pylist())]
-        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
+        found = [read_page(p or "") for p in batch["html"].to_pylist()]
+        texts = ["\n".join(lines) for lines, _ in found]
+        articles = [xxhash.xxh3_64_intdigest(t) - (1 << 63) for t in texts]
+        units = [[u._asdict() for u in us] for _, us in found]
+        columns = [pa.array(texts, pa.string()), pa.array(articles, pa.int64()), pa.array(units, kind)]
+        yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], batch["host"], *columns], ["page_id", "url", "host", "text", "article", "units"])
 
 
 def extract_text(pages: DataFrame, min_pages: int = 5) -> DataFrame:
-    """page_id, url and ``text``, the main text of ``html`` (empty for null and for pages without text).
+    """page_id, url and ``text``, the main text of ``html``: its blocks, one a line.
 
-    A subtree is a template if pages of at least ``min_pages`` different texts of the host have it, however many pages
-    the host has. Each page is given only the templates that it holds. URLs without host share one.
+    The text is empty for null and for pages without text. A template has to stand in at least ``min_pages`` different
+    articles of its host; if a page has nothing else, its templates stay. URLs without host share one.
     """
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"(?s)^.*?://([^/?#]*)", 1))
-    pages = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host")).withColumn("page", F.xxhash64("host", "html"))
-    subtrees = stored(pages.select("host", "page", "html").mapInArrow(_subtrees, "host string, page long, hash long, article long"), "subtrees")
-    often = subtrees.select("host", "hash", "article").distinct().groupBy("host", "hash").count().filter(F.col("count") >= min_pages)
-    templates = subtrees.join(often, ["host", "hash"]).groupBy("page").agg(F.collect_set("hash").alias("templates"))  # a page's own
-    found = pages.join(templates, "page", "left").select("page_id", "url", "html", "templates")
-    return found.mapInArrow(_extract, "page_id long, url string, text string")
+    read = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), "html").mapInArrow(_read, _READ)
+    read = stored(read.withColumn("row", F.monotonically_increasing_id()), "articles")
+    units = read.select("row", "host", "article", F.size(F.split("text", "\n")).alias("n_lines"), F.explode("units").alias("u")).select("*", "u.*")
+    place = {"first": F.col("first"), "back": F.col("n_lines") - F.col("first")}
+    ends = lambda kind: [f(c).alias(f"{k}_{n}") for n, c in kind.items() for k, f in (("min", F.min), ("max", F.max))]
+    articles = units.groupBy("host", "hash", "strict", "article").agg(*ends(place))
+    merged = [f(f"{k}_{n}").alias(f"{k}_{n}") for n in place for k, f in (("min", F.min), ("max", F.max))]
+    often = articles.groupBy("host", "hash", "strict").agg(F.count(F.lit(1)).alias("n"), *merged).filter(F.col("n") >= min_pages)
+    hosts = read.filter("text <> ''").select("host", "article").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("n_articles"))
+    in_place = (F.col("min_first") == F.col("max_first")) | (F.col("min_back") == F.col("max_back"))
+    templates = often.join(hosts, "host").filter(~F.col("strict") | (in_place & (F.col("n") >= MOST * F.col("n_articles"))))
+    held = units.join(stored(templates.select("host", "hash", "strict"), "templates"), ["host", "hash", "strict"])
+    held = stored(held.groupBy("row").agg(F.collect_set(F.struct("first", "last")).alias("cut")), "page-templates")  # a page's own
+    lines = F.filter(F.split("text", "\n"), lambda _, i: ~F.exists("cut", lambda c: (i >= c["first"]) & (i < c["last"])))
+    rest = F.array_join(lines, "\n")
+    text = F.when(F.col("cut").isNull() | (rest == ""), F.col("text")).otherwise(rest)
+    return read.select("row", "page_id", "url", "text").join(held, "row", "left").select("page_id", "url", text.alias("text"))
+
+
+def main_text(page: str) -> str:
+    """The article's blocks of a page by itself, one a line."""
+    return "\n".join(read_page(page)[0])

@@ -1,6 +1,7 @@
 """Main text of made-up pages, and quality on made-up prose and junk."""
 
 import random
+import time
 
 from postlake.llm.html_text import extract_text, main_text
 from postlake.llm.importance import judge_quality, keep_quality, least_of_largest
@@ -19,6 +20,40 @@ def test_main_text_of_odd_markup():
     assert main_text("") == "" and main_text("<") == "<"
 
 
+def test_main_text_whatever_its_wrappers_are_called():
+    text = "<h1>Title</h1><p>Long story of the day, told in full.</p>"
+    for before, after in (
+        ('<div class="page has-sidebar"><article>', "</article></div>"),
+        ('<article class="post menu-item">', "</article>"),
+        ('<div class="sidebar"><article>', "</article></div>"),
+        ('<div class="layout sidebar-right"><div id="main">', "</div></div>"),
+        ('<article><div class="social">', "</div></article>"),
+        ('<div class="widget">', "</div>"),
+    ):
+        page = f'<body class="menu"><div class="site-footer">x</div>{before}{text}{after}<ol class="comment-list"><article>Nice story! {"So true. " * 50}</article></ol></body>'
+        assert main_text(page) == "Title\nLong story of the day, told in full.", before
+
+
+def test_broken_pages_take_linear_time():
+    n = 1_000_000
+    pages = ["<a " * (n // 3), "<a<" * (n // 3), "<a \"'>" * (n // 6), "<div>" * (n // 10) + "</x>" * (n // 8), "<b><p></p>" * (n // 10), "<div>x" * (n // 6), "<!--" * (n // 4), "<!" * (n // 2)]
+    for page in pages:
+        start = time.process_time()
+        main_text(page)
+        assert time.process_time() - start < 5, page[:20]
+
+
+def test_recurring_sentences_and_headings_stay(spark):
+    def page(i):
+        said = "<p>This work is licensed under made-up terms.</p>" if i % 2 else ""
+        copy = "".join(f"<p>Part {k}{f' of {i}' if k == i % 7 else ''}</p>" for k in range(7)) if i % 3 else f"<p>Only {i}</p>"
+        return f"<article><h1>Story {i}</h1>{copy}<h2>Conclusion</h2><p>{i} it is</p>{said}</article>"
+
+    rows = [(i, f"http://a.com/{i}", page(i)) for i in range(60)]
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, PAGES)).collect()}
+    assert got == {i: main_text(page(i)) for i in range(60)} and "Conclusion" in got[0]
+
+
 def test_recurring_subtrees_go(spark):
     page = lambda i: f"<body><div><ul><li>Home<li>About us</ul></div><div><p>Story {i} of the day</p></div><div><p>All rights kept</p></div></body>"
     rows = [(i, f"http://a.com/{i}", page(i)) for i in range(9)] + [(20, "http://b.com/", page(20)), (21, None, None), (22, "x", "")]
