@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postlake.functions.json_kinds import quote_numbers
+from postlake.functions.json_kinds import end_mark, quote_numbers
 from postlake.schemas import INT_FIELDS, POST_FIELDS, POST_SCHEMA
 
 # to_json options for ASCII-only payloads: non-ASCII characters become \uXXXX
@@ -47,8 +47,8 @@ def _only_object(text: Column, schema: T.StructType) -> Column:
 
     So the text is decoded as the first element of an array whose second element is an end mark.
     """
-    marked = F.from_json(F.concat(F.lit("["), text, F.lit(',{"unique_id":"#end"}]')), T.ArrayType(schema))
-    return F.transform(F.array(marked), lambda a: F.when((F.size(a) == 2) & (F.get(a, F.lit(1))["unique_id"] == "#end"), F.get(a, F.lit(0))))[0]
+    marked = F.from_json(F.concat(F.lit('['), text, F.lit(',{"unique_id":"'), end_mark(text), F.lit('"}]')), T.ArrayType(schema))
+    return F.transform(F.array(marked), lambda a: F.when(F.get(a, F.lit(1))["unique_id"] == end_mark(text), F.get(a, F.lit(0))))[0]
 
 
 def flatten_post(decoded: Column) -> list[Column]:

@@ -48,15 +48,20 @@ def quote_numbers(text: Column) -> Column:
     return F.when(text.rlike(_REWRITTEN), F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
 
 
+def end_mark(text: Column) -> Column:
+    """A mark that ``text`` doesn't hold, since it is made from all of it."""
+    return F.md5(text)
+
+
 def parse(text: Column) -> Column:
     """Parse JSON text into a VARIANT; null for null, empty or invalid text.
 
-    The parser ignores what follows a value. So the text is parsed as the first element of an array, which is valid
-    only if the text is one whole value.
+    The parser ignores what follows a value. So the text is parsed as the first element of an array that goes on with
+    an end mark. Only if the text is one whole value, the mark comes second.
     """
-    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"#end"]')))
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), end_mark(text), F.lit('"]')))
     get = lambda v, i, kind: F.try_variant_get(v, f"$[{i}]", kind)
-    one = lambda v: F.when((get(v, 1, "string") == "#end") & get(v, 2, "variant").isNull(), get(v, 0, "variant"))
+    one = lambda v: F.when(get(v, 1, "string") == end_mark(text), get(v, 0, "variant"))
     return F.transform(F.array(marked), one)[0]
 
 

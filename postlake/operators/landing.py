@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlake.functions import json_kinds as jk
 from postlake.schemas import POST_FIELDS
 
 
-def decode_landed(landing: DataFrame) -> DataFrame:
+def decode_landed(landing: DataFrame, written_now: Column | None = None) -> DataFrame:
     """Parse each body (line breaks allowed) and classify it.
 
+    ``written_now`` tells the bodies that this run wrote: they are newer than all others, whatever the clocks say.
+
     Adds ``reason``: 'malformed' (empty or not JSON), 'not_object', 'no_key'
     (no top-level string member named exactly unique_id), or null when usable;
     and the eleven post fields typed by the contract rules.
@@ -26,6 +28,7 @@ def decode_landed(landing: DataFrame) -> DataFrame:
         F.col("object_key"),
         F.col("last_modified"),
         F.col("size_bytes"),
+        (F.lit(False) if written_now is None else written_now).alias("_now"),
         reason.alias("reason"),
         jk.string_key().alias("_key"),
         *jk.typed_fields(),
@@ -43,15 +46,15 @@ def quarantined(decoded: DataFrame) -> DataFrame:
 
 
 def latest_landed_posts(decoded: DataFrame) -> DataFrame:
-    """One typed post per unique_id: latest last_modified, then the larger object_key.
+    """One typed post per unique_id: written by this run, then latest last_modified, then the larger object_key.
 
     Unusable objects fall into the null-key group, which is dropped after the
     aggregation by an aggregated flag; a filter before it would be pushed into
     the scan with the whole decoding inlined.
     """
     others = [f for f in POST_FIELDS if f != "unique_id"]
-    keyed = decoded.select(F.col("_key").alias("unique_id"), "last_modified", "object_key", *others)
-    packed = F.struct(F.col("last_modified"), F.col("object_key"), *[F.col(c) for c in others])
+    keyed = decoded.select(F.col("_key").alias("unique_id"), "_now", "last_modified", "object_key", *others)
+    packed = F.struct(F.col("_now"), F.col("last_modified"), F.col("object_key"), *[F.col(c) for c in others])
     grouped = keyed.groupBy("unique_id").agg(
         F.max(packed).alias("_w"), F.max(F.col("unique_id").isNotNull()).alias("_usable")
     )

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from postlake.session import run_dir
 
+PARTS = 32
+
 
 def draw_positions(spark: SparkSession, draws: int, seed: int, n_positions: int) -> DataFrame:
     """``draws`` rows (draw, position) with position in [0, n_positions)."""
@@ -39,6 +41,27 @@ def number_rows(df: DataFrame, order: list[str]) -> DataFrame:
     return tagged.join(starts, "_pid").withColumn("position", (F.col("_start") + local).cast("bigint")).drop("_pid", "_mid", "_start")
 
 
+def first_rows(df: DataFrame, column: str, n: int) -> DataFrame:
+    """Rows that hold the first ``n`` in order of the number ``column``, nulls first, and not many more.
+
+    Counts the rows up to each of some values in one pass, keeps those up to the first value that has enough, and looks
+    within them again as long as that leaves less than half of them.
+    """
+    kept, size = df, None
+    while True:
+        steps = [i / PARTS for i in range(PARTS)]
+        values = kept.agg(F.percentile_approx(column, steps, 100 * PARTS)).first()[0]
+        if not values:
+            return kept
+        values = sorted(set(values))
+        below = [F.count_if(F.col(column).isNull() | (F.col(column) <= v)) for v in values]
+        size, *counts = kept.agg(F.count(F.lit(1)), *below).first()
+        enough = next(((v, c) for v, c in zip(values, counts) if c >= n), (None, size))
+        if 2 * enough[1] > size:
+            return kept
+        kept = df.filter(F.col(column).isNull() | (F.col(column) <= enough[0]))
+
+
 def sample_positions(
     df: DataFrame,
     order: list[str],
@@ -50,7 +73,8 @@ def sample_positions(
 
     Positions range over 0..max_offset (default: the row count - 1); a
     position with no row yields nothing, and a row drawn twice appears twice.
-    ``draws`` defaults to the row count.
+    ``draws`` defaults to the row count.  ``order`` begins with a number; only
+    rows up to the last position that can be drawn are sorted.
     """
     spark = df.sparkSession
     n_rows = None
@@ -59,5 +83,5 @@ def sample_positions(
     draws = n_rows if draws is None else draws
     n_positions = (n_rows if max_offset is None else max_offset + 1) or 1
     picks = draw_positions(spark, draws, seed, n_positions)
-    rows = number_rows(df, order).filter(F.col("position") < n_positions)
-    return picks.join(rows, "position")
+    rows = df if max_offset is None else first_rows(df, order[0], n_positions)
+    return picks.join(number_rows(rows, order).filter(F.col("position") < n_positions), "position")

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postlake.session import run_dir, written
+
 
 def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str, block_size: int = 1 << 20) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows of the group with a lower ``order``.
@@ -31,13 +33,38 @@ def prior_max(df: DataFrame, group: list[str], order: str, value: str, out: str,
     return d.withColumn(out, F.greatest("_within", "_carry")).drop("_blk", "_within", "_carry")
 
 
+def sorted_blocks(df: DataFrame, order: list[str]) -> DataFrame:
+    """``df``, written once in ``order``, with ``_blk``: neighbouring rows share one, and later rows have larger ones.
+
+    Blocks have about as many rows each, whatever the values, so a key with many rows is spread over several.
+    """
+    path = run_dir(df.sparkSession, "sorted")
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return written(ranged.withColumn("_blk", F.spark_partition_id()), path)
+
+
+def number_versions(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Add ``version``, which counts the rows of each key from 1 in ``order``, and ``n_versions``, their number."""
+    blocks = sorted_blocks(df, [key, *order])
+    sizes = blocks.groupBy(key, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    of_key = Window.partitionBy(key)  # a row per block
+    sizes = sizes.select(
+        F.col(key).alias("_key"),
+        F.col("_blk").alias("_at"),
+        F.coalesce(F.sum("_n").over(of_key.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_n").over(of_key).alias("n_versions"),
+    )
+    within = blocks.withColumn("_row", F.row_number().over(Window.partitionBy(key, "_blk").orderBy(*order)))
+    numbered = within.join(sizes, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_blk") == F.col("_at")))
+    return numbered.withColumn("version", F.col("_before") + F.col("_row")).select(*df.columns, "version", "n_versions")
+
+
 def version_runs(
     df: DataFrame,
     key: str,
     order: list[str],
     content: list[str],
     time_col: str,
-    bucket_seconds: int = 3600,
 ) -> DataFrame:
     """Collapse each key's ordered rows into runs of equal ``content`` (versions).
 
@@ -49,28 +76,23 @@ def version_runs(
     ``valid_from`` (time of the version's first row), ``valid_to`` (the next
     version's valid_from, null for the last), ``n_rows`` and the content.
 
-    Each key is cut into time buckets of ``bucket_seconds``; the content
-    before a bucket's first row and the version count before it come from a
-    per-bucket summary, so no task ever holds more than one bucket of one key.
+    Rows are dealt into sorted blocks of about equal size; the content before
+    a block's first row and the version count before it come from a summary
+    per key and block, so no task ever holds all rows of a key with many.
     """
     cstruct = F.struct(*[F.col(c) for c in content])
-    d = df.select(
-        key,
-        *order,
-        cstruct.alias("_c"),
-        F.floor(F.unix_micros(F.col(time_col)) / F.lit(bucket_seconds * 1_000_000)).alias("_b"),
-    )
+    d = sorted_blocks(df.select(key, *order, cstruct.alias("_c")), [key, *order]).withColumnRenamed("_blk", "_b")
     ostruct = F.struct(*[F.col(c) for c in order], F.col("_c"))
 
-    # Within a bucket: flag rows whose content differs from the row before.
+    # Within a block: flag rows whose content differs from the row before.
     w = Window.partitionBy(key, "_b").orderBy(*order)
     running = w.rowsBetween(Window.unboundedPreceding, 0)
     prev = F.lag("_c").over(w)
     d = d.withColumn("_chg", (prev.isNotNull() & ~prev.eqNullSafe(F.col("_c"))).cast("int"))
     d = d.withColumn("_cum", F.sum("_chg").over(running))
 
-    # Per bucket (same partitioning, no new shuffle): first and last content
-    # and the changes inside it; across a key's buckets, whether the bucket's
+    # Per key and block (same partitioning, no new shuffle): first and last content
+    # and the changes inside it; across a key's blocks, whether the block's
     # first row starts a version and how many versions started before it.
     buckets = d.groupBy(key, "_b").agg(
         F.min(ostruct).alias("_first"), F.max(ostruct).alias("_last"), F.sum("_chg").alias("_inner")
@@ -96,10 +118,7 @@ def version_runs(
         F.count(F.lit(1)).alias("n_rows"),
         F.min("_c").alias("_c"),
     )
-    nxt = versions.select(
-        F.col(key).alias("_nk"), (F.col("version") - 1).alias("_nv"), F.col("valid_from").alias("valid_to")
-    )
-    out = versions.join(
-        nxt, (versions[key] == nxt["_nk"]) & (versions["version"] == nxt["_nv"]), "left"
-    )
+    # A version ends where the next one begins, which the row of that one tells it.
+    ends = versions.select(key, (F.col("version") - 1).alias("version"), F.col("valid_from").alias("valid_to"))
+    out = versions.join(ends, [key, "version"], "left")
     return out.select(key, "version", "valid_from", "valid_to", "n_rows", *[F.col(f"_c.{c}").alias(c) for c in content])

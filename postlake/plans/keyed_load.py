@@ -9,36 +9,35 @@ dataset; ``upsert_changes`` reports what a load changes; ``post_tags`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postlake.operators.clean import clean_posts, conform_keyed
 from postlake.operators.landing import decode_landed, latest_landed_posts, quarantined
-from postlake.operators.upsert import replace_by_key
 from postlake.schemas import CLEANED_SCHEMA, KEYED_COLUMNS, KEYED_SCHEMA
-from postlake.session import run_dir
+from postlake.session import run_dir, written
 from postlake.sinks import fs
-from postlake.sinks.versioned import VersionedTable
+from postlake.sinks.keyed_table import BucketedTable, CassandraTable
 from postlake.sources.json_files import read_json
 from postlake.sources.tables import KEYED_POSTS, LANDING_OBJECTS, read_table
 
 
-def clean_landing(landing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(cleaned posts with tag_list as an array, quarantined objects)."""
-    decoded = decode_landed(landing)
-    return clean_posts(latest_landed_posts(decoded)), quarantined(decoded)
+def clean_landing(landing: DataFrame, decoded_at: str | None = None, written_now: Column | None = None) -> tuple[DataFrame, DataFrame]:
+    """(cleaned posts with tag_list as an array, quarantined objects).
 
+    With ``decoded_at``, a new folder, every body is parsed once for both.
+    """
+    decoded = decode_landed(landing, written_now)
+    if decoded_at:
+        decoded = written(decoded, decoded_at)
+    return clean_posts(latest_landed_posts(decoded)), quarantined(decoded)
 
-def load_keyed(keyed: VersionedTable, cleaned: DataFrame, initial: DataFrame | None = None) -> int:
-    """Upsert cleaned posts into the keyed table and commit a new version.
 
-    The base is the table's current version, or ``initial`` for a table that
-    has none yet.  Returns the committed version.
-    """
-    base = keyed.read()
-    if base is None:
-        base = initial if initial is not None else keyed.spark.createDataFrame([], KEYED_SCHEMA)
-    return keyed.commit(replace_by_key(base.select(KEYED_COLUMNS), conform_keyed(cleaned), "unique_id"))
+def keyed_table(spark: SparkSession, data_dir: str, root: str) -> BucketedTable:
+    """The keyed table of ``data_dir`` as it stands before a load; loads go to ``root``."""
+    return BucketedTable(spark, f"keyed_posts_{uuid.uuid4().hex[:12]}", root, KEYED_SCHEMA, "unique_id", initial=read_table(spark, data_dir, KEYED_POSTS))
 
 
 def batch_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,18 +59,17 @@ def post_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def batch_load_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed table after loading the cleaned landing zone into keyed_posts.
+def batch_load_keyed(spark: SparkSession, data_dir: str, table: BucketedTable | CassandraTable | None = None) -> DataFrame:
+    """The keyed table after loading the cleaned landing zone into it (default: keyed_posts).
 
-    Quarantined objects are written beside the table; the load commits a new
-    table version, so a failed run leaves the table as it was.
+    Quarantined objects are written beside the table. A failed load leaves the table as it was.
     """
     out = run_dir(spark, "batch_load_keyed")
-    cleaned, rejected = clean_landing(read_table(spark, data_dir, LANDING_OBJECTS))
+    table = table or keyed_table(spark, data_dir, f"{out}/keyed")
+    cleaned, rejected = clean_landing(read_table(spark, data_dir, LANDING_OBJECTS), f"{out}/decoded")
     rejected.write.parquet(f"{out}/quarantine")
-    keyed = VersionedTable(spark, f"{out}/keyed", KEYED_SCHEMA)
-    load_keyed(keyed, cleaned, initial=read_table(spark, data_dir, KEYED_POSTS))
-    return keyed.read()
+    table.upsert(conform_keyed(cleaned))
+    return table.read()
 
 
 def staged_batch_load(spark: SparkSession, data_dir: str, staging_root: str | None = None) -> DataFrame:
@@ -79,21 +77,19 @@ def staged_batch_load(spark: SparkSession, data_dir: str, staging_root: str | No
 
     Step one writes cleaned rows as JSON lines to a new staging path (failing
     if it exists); step two reads them back with the cleaned schema (so
-    all-null columns survive and ints stay ints), upserts them and commits a
-    new version; the staging data this run wrote is then removed.  A failed
-    load leaves the table as it was and does not block the next run, which
-    takes its own staging path.
+    all-null columns survive and ints stay ints) and upserts them; the staging
+    data this run wrote is then removed.  A failed load leaves the table as it
+    was and does not block the next run, which takes its own staging path.
     """
     out = run_dir(spark, "staged_batch_load")
     staging = f"{(staging_root or out).rstrip('/')}/staging-{out.rsplit('-', 1)[-1]}"
-    cleaned, rejected = clean_landing(read_table(spark, data_dir, LANDING_OBJECTS))
+    cleaned, rejected = clean_landing(read_table(spark, data_dir, LANDING_OBJECTS), f"{out}/decoded")
     rejected.write.parquet(f"{out}/quarantine")
     cleaned.write.mode("errorifexists").json(staging)
-    staged = read_json(spark, staging, CLEANED_SCHEMA)
-    keyed = VersionedTable(spark, f"{out}/keyed", KEYED_SCHEMA)
-    load_keyed(keyed, staged, initial=read_table(spark, data_dir, KEYED_POSTS))
+    table = keyed_table(spark, data_dir, f"{out}/keyed")
+    table.upsert(conform_keyed(read_json(spark, staging, CLEANED_SCHEMA)))
     fs.remove_own(spark, staging)
-    return keyed.read()
+    return table.read()
 
 
 def same_tag_text(a: F.Column, b: F.Column) -> F.Column:

@@ -1,4 +1,4 @@
-"""Profile of the landing zone's schema drift."""
+"""Profile of the landing zone's schema drift, and the history of its objects."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlake.functions import json_kinds as jk
-from postlake.sources.tables import LANDING_OBJECTS, read_table
+from postlake.operators.messages import POSITION
+from postlake.operators.sequence import number_versions
+from postlake.sources.tables import LANDING_OBJECTS, UPLOAD_MESSAGES, read_table
+from postlake.streaming.landing import keyed_messages
 
 
 def landing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +46,19 @@ def landing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .filter(F.col("member").isNotNull())
         .select("member", "kind", "n_objects", (F.col("n_objects") / F.col("_total")).alias("share"))
     )
+
+
+def landing_versions(topic: DataFrame, objects: DataFrame) -> DataFrame:
+    """Every version of each landed object: those in ``objects``, then one for each landing message of its id."""
+    messages = keyed_messages(topic).select(*POSITION, "timestamp", "unique_id").dropDuplicates(POSITION)
+    nothing = {c: F.lit(None).cast(messages.schema[c].dataType) for c in (*POSITION, "timestamp")}
+    before = objects.select(F.regexp_replace("object_key", r"\.json$", "").alias("unique_id"), F.col("last_modified").alias("_time"), F.col("object_key").alias("_name"))
+    before = before.withColumns({**nothing, "_sent": F.lit(False)})
+    sent = messages.filter("unique_id is not null").withColumns({"_time": F.col("timestamp"), "_name": F.lit(None).cast("string"), "_sent": F.lit(True)})
+    return number_versions(before.unionByName(sent), "unique_id", ["_sent", "_time", "_name", "partition", "offset", "topic"])
+
+
+def landing_zone_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions each landed object went through, and the message that each came from (null for older objects)."""
+    found = landing_versions(read_table(spark, data_dir, UPLOAD_MESSAGES), read_table(spark, data_dir, LANDING_OBJECTS))
+    return found.select("unique_id", "version", "n_versions", "topic", "partition", "offset", "timestamp")

@@ -1,8 +1,8 @@
 """Jobs that read the relational source table: sampled publishing, backfill and snapshot.
 
-The source is a relational database in production, read in parallel ranges of
-``index`` over JDBC (:func:`postlake.sources.jdbc.read_jdbc_ranges`); here the
-same table is given as Parquet, which Spark already reads in parallel splits.
+Each takes the source as a DataFrame, such as a relational table read in parallel
+ranges (:func:`postlake.sources.jdbc.read_relational`). Without one, the table is
+read from the data folder.
 """
 
 from __future__ import annotations
@@ -14,13 +14,12 @@ from postlake.functions.codec import encode_post
 from postlake.operators.clean import clean_posts, conform_keyed
 from postlake.operators.latest import latest_by_key
 from postlake.operators.sampling import sample_positions
-from postlake.operators.upsert import replace_by_key
+from postlake.plans.keyed_load import keyed_table
 from postlake.plans.source_reports import validate_source
-from postlake.schemas import KEYED_COLUMNS, KEYED_SCHEMA, POST_FIELDS
-from postlake.session import run_dir
+from postlake.schemas import POST_FIELDS
+from postlake.session import run_dir, written
 from postlake.sinks.topic import publish
-from postlake.sinks.versioned import VersionedTable
-from postlake.sources.tables import KEYED_POSTS, SOURCE_POSTS, read_table
+from postlake.sources.tables import SOURCE_POSTS, read_table
 
 # Rows are numbered in ascending index, then unique_id; the remaining fields
 # break ties between different rows that share both, so numbering is total.
@@ -41,6 +40,7 @@ def sampled_publish(
     max_offset: int | None = 11_000,
     topic: str = "post_uploads",
     target: str | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Draw source rows by seeded position, validate them and publish the accepted ones.
 
@@ -50,7 +50,8 @@ def sampled_publish(
     Returns the accepted draws (draw, position and the eleven fields).
     """
     out = run_dir(spark, "sampled_publish")
-    checked = sample_and_validate(read_table(spark, data_dir, SOURCE_POSTS), draws, seed, max_offset)
+    source = read_table(spark, data_dir, SOURCE_POSTS) if source is None else source
+    checked = sample_and_validate(source, draws, seed, max_offset)
     checked.select("draw", "position", *POST_FIELDS, "reason", "field").write.parquet(f"{out}/draws")
     drawn = spark.read.parquet(f"{out}/draws")
     drawn.filter(F.col("reason").isNotNull()).select("draw", "position", "reason", "field").write.parquet(f"{out}/rejects")
@@ -61,22 +62,20 @@ def sampled_publish(
     return accepted
 
 
-def source_backfill_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_backfill_keyed(spark: SparkSession, data_dir: str, source: DataFrame | None = None) -> DataFrame:
     """Initial load: valid source rows, one per unique_id (largest index), cleaned and upserted.
 
     Invalid rows (a null field, or index outside 32 bits) go to a reject
     table with the reason.  Returns the keyed table after the load.
     """
     out = run_dir(spark, "source_backfill_keyed")
-    checked = validate_source(read_table(spark, data_dir, SOURCE_POSTS))
+    checked = written(validate_source(read_table(spark, data_dir, SOURCE_POSTS) if source is None else source), f"{out}/checked")
     checked.filter(F.col("reason").isNotNull()).write.parquet(f"{out}/rejects")
     valid = checked.filter(F.col("reason").isNull()).withColumn("index", F.col("index").cast("int"))
     latest = latest_by_key(valid, "unique_id", ["index"], [f for f in POST_FIELDS if f not in ("unique_id", "index")])
-    cleaned = conform_keyed(clean_posts(latest))
-    keyed = VersionedTable(spark, f"{out}/keyed", KEYED_SCHEMA)
-    base = read_table(spark, data_dir, KEYED_POSTS).select(KEYED_COLUMNS)
-    keyed.commit(replace_by_key(base, cleaned, "unique_id"))
-    return keyed.read()
+    table = keyed_table(spark, data_dir, f"{out}/keyed")
+    table.upsert(conform_keyed(clean_posts(latest)))
+    return table.read()
 
 
 def extract_snapshot(source: DataFrame, target: str, column: str = "index", num_ranges: int | None = None) -> None:
@@ -84,16 +83,15 @@ def extract_snapshot(source: DataFrame, target: str, column: str = "index", num_
 
     Range partitioning keeps every row exactly once (no row is lost or doubled
     at a boundary) and lets later readers skip files by their min/max stats.
-    ``num_ranges`` defaults to ``spark.sql.shuffle.partitions``.
+    Without ``num_ranges``, Spark sets their number by the size of the data.
     """
-    if num_ranges is None:
-        num_ranges = int(source.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    source.repartitionByRange(num_ranges, column).sortWithinPartitions(column).write.mode("errorifexists").parquet(target)
+    ranged = source.repartitionByRange(column) if num_ranges is None else source.repartitionByRange(num_ranges, column)
+    ranged.sortWithinPartitions(column).write.mode("errorifexists").parquet(target)
 
 
-def source_extract(spark: SparkSession, data_dir: str, num_ranges: int | None = None) -> DataFrame:
+def source_extract(spark: SparkSession, data_dir: str, num_ranges: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Snapshot of the whole source table in the lake, every row once per occurrence."""
     out = run_dir(spark, "source_extract")
-    src = read_table(spark, data_dir, SOURCE_POSTS)
+    src = read_table(spark, data_dir, SOURCE_POSTS) if source is None else source
     extract_snapshot(src, f"{out}/snapshot", "index", num_ranges)
     return spark.read.schema(src.schema).parquet(f"{out}/snapshot")

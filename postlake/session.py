@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC for calendar days and hours, AQE for
 # runtime re-planning (partition coalescing, skew-join splitting, broadcast
@@ -54,6 +54,12 @@ def shared_root(spark: SparkSession) -> str:
     raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by all executors")
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df``, written once to ``path`` and read back, for jobs that read it more than once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of a job (never reused, never cleared)."""
     return f"{shared_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

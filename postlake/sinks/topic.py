@@ -14,10 +14,11 @@ from postlake.schemas import TOPIC_SCHEMA
 from postlake.sinks import fs
 
 
-def publish(messages: DataFrame, target: str, topic: str, kafka_bootstrap_servers: str | None = None) -> None:
+def publish(messages: DataFrame, target: str, topic: str, kafka_bootstrap_servers: str | None = None, after: DataFrame | None = None) -> None:
     """Send every row of ``messages`` (columns key, value) as one message.
 
-    Offline, a folder has one writer at a time; offsets go on after those that it already holds.
+    Offline, a folder has one writer at a time; offsets go on after those that it already holds, or those of ``after``,
+    the messages sent before.
     """
     if kafka_bootstrap_servers:
         (
@@ -29,7 +30,9 @@ def publish(messages: DataFrame, target: str, topic: str, kafka_bootstrap_server
         )
         return
     spark = messages.sparkSession
-    last = spark.read.schema(TOPIC_SCHEMA).parquet(target).agg(F.max("offset")).first()[0] if fs.exists(spark, target) else None
+    if after is None and fs.exists(spark, target):
+        after = spark.read.schema(TOPIC_SCHEMA).parquet(target)
+    last = None if after is None else after.agg(F.max("offset")).first()[0]
     position = {
         "topic": F.lit(topic),
         "partition": F.lit(0),

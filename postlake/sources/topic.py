@@ -53,20 +53,6 @@ def read_topic_stream(spark: SparkSession, source: KafkaTopic | FileTopic) -> Da
     return reader.parquet(source.folder)
 
 
-def read_topic_batch(spark: SparkSession, source: KafkaTopic | FileTopic) -> DataFrame:
-    """The whole topic as a batch DataFrame."""
-    if isinstance(source, KafkaTopic):
-        return (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", source.bootstrap_servers)
-            .option("subscribe", source.topic)
-            .option("startingOffsets", "earliest")
-            .option("endingOffsets", "latest")
-            .load()
-        )
-    return spark.read.schema(TOPIC_SCHEMA).option("pathGlobFilter", source.glob).parquet(source.folder)
-
-
 def file_topic_for_table(
     spark: SparkSession, folder: str, table: str = "upload_messages", max_files_per_trigger: int | None = None
 ) -> FileTopic:

@@ -5,9 +5,9 @@ a row of nulls) and appends it with its tag count and processing time;
 ``validated_stream_append`` appends only messages that pass the post
 contract, once per topic position, and quarantines the rest with a reason.
 
-Offline the table is Parquet written per micro-batch (idempotent by batch id);
-in production the same batches go to the relational table over JDBC
-(:func:`postlake.sinks.jdbc.jdbc_batch_writer`).
+The table is a relational one (:class:`postlake.sinks.jdbc.RelationalAppend`) or a
+folder of Parquet per micro-batch (:class:`postlake.sinks.batch_log.BatchLog`).
+Neither takes the rows of a retried micro-batch twice.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from postlake.operators.messages import with_fields
 from postlake.schemas import APPEND_COLUMNS, APPEND_SCHEMA, POST_FIELDS
 from postlake.session import run_dir
 from postlake.sinks.batch_log import BatchLog
+from postlake.sinks.jdbc import RelationalAppend
 from postlake.sources.tables import STREAM_STORE, read_table
 from postlake.sources.topic import file_topic_for_table, read_topic_stream
 from postlake.streaming.common import clock_column, run_foreach_batch
@@ -48,8 +49,8 @@ def enrich_permissive(batch: DataFrame, clock: dt.datetime | None = None) -> Dat
     return flat.select(*POST_FIELDS, tag_count("tag_list").alias("count_of_tags"), clock_column(clock).alias("timestamp"))
 
 
-def append_permissive(stream: DataFrame, table: BatchLog, checkpoint: str, clock: dt.datetime | None = None, trigger: dict | None = None):
-    """Append every topic row, decoded permissively, to ``table`` (one folder per micro-batch)."""
+def append_permissive(stream: DataFrame, table: BatchLog | RelationalAppend, checkpoint: str, clock: dt.datetime | None = None, trigger: dict | None = None):
+    """Append every topic row, decoded permissively, to ``table``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         table.write(enrich_permissive(batch, clock), batch_id)
@@ -57,10 +58,19 @@ def append_permissive(stream: DataFrame, table: BatchLog, checkpoint: str, clock
     return run_foreach_batch(stream, process, checkpoint, trigger)
 
 
-def stream_append(spark: SparkSession, data_dir: str, clock: dt.datetime | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The append table after streaming every topic row into it (copies included)."""
+def stream_append(
+    spark: SparkSession,
+    data_dir: str,
+    clock: dt.datetime | None = None,
+    max_files_per_trigger: int | None = None,
+    table: BatchLog | RelationalAppend | None = None,
+) -> DataFrame:
+    """The append table after streaming every topic row into it (copies included).
+
+    New rows go to ``table``, by default to a new folder.
+    """
     out = run_dir(spark, "stream_append")
-    table = BatchLog(spark, f"{out}/appended", APPEND_SCHEMA)
+    table = table or BatchLog(spark, f"{out}/appended", APPEND_SCHEMA)
     stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
     append_permissive(stream, table, f"{out}/checkpoint", clock)
     existing = read_table(spark, data_dir, STREAM_STORE).select(APPEND_COLUMNS)
@@ -102,7 +112,7 @@ def validated_stream_append(
 
 def append_validated(
     stream: DataFrame,
-    table: BatchLog,
+    table: BatchLog | RelationalAppend,
     quarantine: BatchLog,
     seen: SeenPositions,
     checkpoint: str,

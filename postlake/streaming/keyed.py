@@ -1,10 +1,9 @@
 """Keeping the keyed table current from the stream.
 
-Each micro-batch logs its newest cleaned message per post; the keyed table is
-the newest record per post by (timestamp, partition, offset), merged on read
-(see :class:`postlake.sinks.keyed_log.KeyedLogTable`); rows loaded before (no
-message position) are replaced by any message.  So a late, older message never overwrites a
-newer one, and the result is the same for any micro-batch boundaries.
+Each micro-batch writes its newest cleaned message per post. The keyed table is
+the newest record per post by (timestamp, partition, offset); rows loaded before
+(no message position) are replaced by any message.  So a late, older message never
+overwrites a newer one, and the result is the same for any micro-batch boundaries.
 """
 
 from __future__ import annotations
@@ -19,11 +18,10 @@ from postlake.operators.latest import latest_by_key
 from postlake.schemas import KEYED_COLUMNS, KEYED_SCHEMA, POST_FIELDS
 from postlake.session import run_dir
 from postlake.sinks.batch_log import BatchLog
-from postlake.sinks.keyed_log import KeyedLogTable
 from postlake.sources.tables import KEYED_POSTS, read_table
 from postlake.sources.topic import file_topic_for_table, read_topic_stream
 from postlake.streaming.common import run_foreach_batch
-from postlake.streaming.landing import REJECT_SCHEMA
+from postlake.streaming.landing import REJECT_SCHEMA, rejected
 
 ORDER = ["_ts", "_partition", "_offset"]
 
@@ -65,31 +63,34 @@ def newest_cleaned(typed: DataFrame) -> DataFrame:
     )
 
 
-def stream_keyed_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The keyed table after streaming every keyed message into it, newest message winning."""
-    out = run_dir(spark, "stream_keyed_upsert")
-    rejects = BatchLog(spark, f"{out}/rejects", REJECT_SCHEMA)
-    initial = read_table(spark, data_dir, KEYED_POSTS).select(
-        *KEYED_COLUMNS,
-        F.lit(None).cast("timestamp").alias("_ts"),
-        F.lit(None).cast("int").alias("_partition"),
-        F.lit(None).cast("bigint").alias("_offset"),
-    )
-    table = KeyedLogTable(spark, f"{out}/keyed", TRACKED_SCHEMA, "unique_id", ORDER, initial=initial)
-    stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
+def upsert_topic(stream: DataFrame, changes: BatchLog, rejects: BatchLog, checkpoint: str, trigger: dict | None = None):
+    """Write each micro-batch's newest cleaned message per post to ``changes``, and unusable messages to ``rejects``.
+
+    Started again with the same arguments, the job goes on where it stopped.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         typed = typed_keyed_messages(batch).persist()
         try:
-            rejects.write(
-                typed.filter(F.col("unique_id").isNull()).select(
-                    "topic", "partition", "offset", "timestamp", "reason", F.col("_text").alias("payload")
-                ),
-                batch_id,
-            )
-            table.append_batch(newest_cleaned(typed), batch_id)
+            rejects.write(rejected(typed), batch_id)
+            changes.write(newest_cleaned(typed), batch_id)
         finally:
             typed.unpersist()
 
-    run_foreach_batch(stream, process, f"{out}/checkpoint")
-    return table.read().select(KEYED_COLUMNS)
+    return run_foreach_batch(stream, process, checkpoint, trigger)
+
+
+def current_rows(keyed: DataFrame, changes: DataFrame) -> DataFrame:
+    """The keyed table: the newest change of each post, else its row in ``keyed``."""
+    before = keyed.select(*KEYED_COLUMNS, *[F.lit(None).cast(TRACKED_SCHEMA[c].dataType).alias(c) for c in ORDER])
+    values = [c for c in KEYED_COLUMNS if c != "unique_id"]
+    return latest_by_key(before.unionByName(changes), "unique_id", ORDER, values).select(KEYED_COLUMNS)
+
+
+def stream_keyed_upsert(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The keyed table after streaming every keyed message into it, newest message winning."""
+    out = run_dir(spark, "stream_keyed_upsert")
+    changes = BatchLog(spark, f"{out}/changes", TRACKED_SCHEMA)
+    stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
+    upsert_topic(stream, changes, BatchLog(spark, f"{out}/rejects", REJECT_SCHEMA), f"{out}/checkpoint")
+    return current_rows(read_table(spark, data_dir, KEYED_POSTS), changes.read())

@@ -18,7 +18,6 @@ from postlake.functions import json_kinds as jk
 from postlake.operators.latest import latest_by_key
 from postlake.session import run_dir
 from postlake.sinks.batch_log import BatchLog
-from postlake.sinks.keyed_log import KeyedLogTable
 from postlake.sources.tables import LANDING_OBJECTS, read_table
 from postlake.sources.topic import file_topic_for_table, read_topic_stream
 from postlake.streaming.common import run_foreach_batch
@@ -96,43 +95,45 @@ def latest_landed(keyed: DataFrame) -> DataFrame:
     )
 
 
-class LandingZone:
-    """The keyed landing zone (one record per id, newest message wins) and its reject log.
+def newest_objects(objects: DataFrame, landed: DataFrame) -> DataFrame:
+    """The landing zone: per id its newest landed message, else the object that was there before.
 
-    Each micro-batch logs only its newest message per id; the zone is merged
-    on read (see :class:`postlake.sinks.keyed_log.KeyedLogTable`).
+    A batch job over what the stream wrote. To shorten it, write its result and give that as ``objects`` next time,
+    with only the later micro-batches as ``landed``.
     """
+    values = [c for c in LANDED_SCHEMA.fieldNames() if c not in ("unique_id", *ORDER)]
+    return latest_by_key(objects.unionByName(landed), "unique_id", ORDER, values).select(LANDED_SCHEMA.fieldNames())
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 32):
-        self.table = KeyedLogTable(spark, f"{root}/zone", LANDED_SCHEMA, "unique_id", ORDER, compact_every=compact_every)
-        self.rejects = BatchLog(spark, f"{root}/rejects", REJECT_SCHEMA)
 
-    def initialize(self, objects: DataFrame) -> None:
-        """Start from existing landed objects, which lose to any message for their id."""
-        self.table.initial = objects_as_landed(objects)
+class LandingZone:
+    """The keyed landing zone: existing objects, and a folder of landed messages and one of rejects per micro-batch."""
+
+    def __init__(self, spark: SparkSession, root: str, objects: DataFrame):
+        self.objects = objects_as_landed(objects)
+        self.landed = BatchLog(spark, f"{root}/landed", LANDED_SCHEMA)
+        self.rejects = BatchLog(spark, f"{root}/rejects", REJECT_SCHEMA)
 
     def land_batch(self, batch: DataFrame, batch_id: int) -> None:
         keyed = keyed_messages(batch).persist()
         try:
             self.rejects.write(rejected(keyed), batch_id)
-            self.table.append_batch(latest_landed(keyed), batch_id)
+            self.landed.write(latest_landed(keyed), batch_id)
         finally:
             keyed.unpersist()
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return newest_objects(self.objects, self.landed.read())
 
 
-def land_topic(spark: SparkSession, stream: DataFrame, zone: LandingZone, checkpoint: str, trigger: dict | None = None) -> None:
-    """Stream the topic into the landing zone until the available messages are processed."""
-    run_foreach_batch(stream, zone.land_batch, checkpoint, trigger)
+def land_topic(stream: DataFrame, zone: LandingZone, checkpoint: str, trigger: dict | None = None):
+    """Stream the topic into the landing zone. Started again with the same arguments, it goes on where it stopped."""
+    return run_foreach_batch(stream, zone.land_batch, checkpoint, trigger)
 
 
 def topic_landing(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landing zone after streaming the whole topic into it, one row per id."""
     out = run_dir(spark, "topic_landing")
-    zone = LandingZone(spark, out)
-    zone.initialize(read_table(spark, data_dir, LANDING_OBJECTS))
+    zone = LandingZone(spark, out, read_table(spark, data_dir, LANDING_OBJECTS))
     stream = read_topic_stream(spark, file_topic_for_table(spark, data_dir, max_files_per_trigger=max_files_per_trigger))
-    land_topic(spark, stream, zone, f"{out}/checkpoint")
+    land_topic(stream, zone, f"{out}/checkpoint")
     return zone.read().select("unique_id", "body", "partition", "offset", "timestamp")

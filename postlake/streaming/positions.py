@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,20 +24,21 @@ BLOCK = 10_000_000
 
 
 class SeenPositions:
-    """A log of the positions each micro-batch took, in folders by block of offsets."""
+    """A log of the positions each micro-batch took, in folders by partition and block of offsets."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.log = BatchLog(spark, root, POSITION_SCHEMA, partition_by=("block",))
+        self.log = BatchLog(spark, root, POSITION_SCHEMA, partition_by=("partition", "block"))
 
     def first_copies(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """One row per position that no earlier micro-batch took; the positions are logged.
 
-        Only the blocks between the batch's lowest and highest offset are read. A retried batch is compared with
-        the batches before it alone, so it takes the same positions again.
+        Of each partition, only the blocks between the batch's lowest and highest offset are read. A retried batch is
+        compared with the batches before it alone, so it takes the same positions again.
         """
         block = F.floor(F.col("offset") / BLOCK)
-        low, high = batch.agg(F.min(block), F.max(block)).first()
-        earlier = self.log.read_before(batch_id).filter(F.col("block").between(F.lit(low), F.lit(high)))
+        bounds = batch.groupBy("partition").agg(F.min(block).alias("low"), F.max(block).alias("high")).collect()  # a row per partition
+        touched = [(F.col("partition") == b["partition"]) & F.col("block").between(b["low"], b["high"]) for b in bounds if b["low"] is not None]
+        earlier = self.log.read_before(batch_id).filter(reduce(or_, touched, F.lit(False)))
         new = batch.dropDuplicates(POSITION).join(earlier.select(POSITION), POSITION, "left_anti")
         self.log.write(new.select(*POSITION, block.alias("block")), batch_id)
         return new

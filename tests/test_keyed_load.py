@@ -1,14 +1,10 @@
 """The keyed load: staged and direct runs agree, a rerun changes nothing, quarantine reasons."""
 
-import os
 from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from postlake.plans import keyed_load
-from postlake.schemas import KEYED_SCHEMA
-from postlake.sinks.versioned import VersionedTable
-from postlake.sources.tables import read_table
 
 
 def _rows(df):
@@ -22,23 +18,9 @@ def test_staged_equals_direct(spark, data_root):
 
 def test_rerun_changes_nothing(spark, data_root, scratch):
     d = str(Path(data_root) / "odd")
-    cleaned, _ = keyed_load.clean_landing(read_table(spark, d, "landing_objects"))
-    table = VersionedTable(spark, f"{scratch}/keyed", KEYED_SCHEMA)
-    first = keyed_load.load_keyed(table, cleaned, initial=read_table(spark, d, "keyed_posts"))
-    second = keyed_load.load_keyed(table, cleaned)
-    assert second == first + 1
-    assert _rows(table.read(first)) == _rows(table.read(second))
-
-
-def test_failed_write_does_not_become_current(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/keyed", KEYED_SCHEMA)
-    ok = spark.createDataFrame([("a",) + (None,) * 11], KEYED_SCHEMA)
-    table.commit(ok)
-    # An interrupted write leaves a version folder without its commit marker.
-    spark.createDataFrame([("b",) + (None,) * 11], KEYED_SCHEMA).write.parquet(f"{scratch}/keyed/v000002")
-    os.remove(f"{scratch}/keyed/v000002/_SUCCESS")
-    assert table.current_version() == 1
-    assert table.commit(ok) == 3 and table.current_version() == 3
+    table = keyed_load.keyed_table(spark, d, f"{scratch}/keyed")
+    first = _rows(keyed_load.batch_load_keyed(spark, d, table))
+    assert first == _rows(keyed_load.batch_load_keyed(spark, d, table))
 
 
 def test_quarantine_reasons(spark):
@@ -50,10 +32,11 @@ def test_quarantine_reasons(spark):
         ("d.json", '["x"]'),
         ("e.json", '{"unique_id": 5}'),
         ("f.json", '{\n "unique_id": "f"\n}'),
+        ("g.json", '{"unique_id": "g"},"#end"] zzz'),
     ]
     df = spark.createDataFrame([(k, b, None, len(b)) for k, b in rows], "object_key string, body string, last_modified timestamp, size_bytes long")
     cleaned, rejected = keyed_load.clean_landing(df)
     assert sorted(r["unique_id"] for r in cleaned.collect()) == ["a", "f"]
     got = {r["object_key"]: r["reason"] for r in rejected.collect()}
-    assert got == {"b.json": "malformed", "c.json": "malformed", "d.json": "not_object", "e.json": "no_key"}
+    assert got == {"b.json": "malformed", "c.json": "malformed", "d.json": "not_object", "e.json": "no_key", "g.json": "malformed"}
     assert cleaned.filter(F.col("unique_id") == "a").first()["count_of_tags"] == 1

@@ -6,9 +6,9 @@ import random
 from pyspark.sql import functions as F
 
 from postlake.operators.latest import latest_by_key
-from postlake.operators.sampling import draw_positions, number_rows, sample_positions
+from postlake.operators.sampling import draw_positions, first_rows, number_rows, sample_positions
 from postlake.operators.sequence import prior_max, version_runs
-from postlake.operators.upsert import newer_wins, replace_by_key
+from postlake.sinks.keyed_table import BucketedTable
 
 T0 = dt.datetime(2026, 5, 1)
 
@@ -17,13 +17,13 @@ def _state(df):
     return sorted((r["k"], r["v"]) for r in df.collect())
 
 
-def test_repeated_keys_through_batches(spark):
+def test_repeated_keys_through_batches(spark, scratch):
     batches = [
         [("A", 1, 0), ("B", 1, 1), ("A", 2, 2)],
         [("B", 2, 3), ("C", 1, 4)],
         [("C", None, 5)],
     ]
-    state = spark.createDataFrame([], "k string, v int")
+    table = BucketedTable(spark, "repeated_keys", f"{scratch}/keyed", spark.createDataFrame([], "k string, v int").schema, "k")
     expected = [
         [("A", 2), ("B", 1)],
         [("A", 2), ("B", 2), ("C", 1)],
@@ -32,22 +32,22 @@ def test_repeated_keys_through_batches(spark):
     for rows, want in zip(batches, expected):
         batch = spark.createDataFrame(rows, "k string, v int, seq int")
         latest = latest_by_key(batch, "k", ["seq"], ["v"]).select("k", "v")
-        state = replace_by_key(state, latest, "k")
-        assert _state(state) == sorted(want, key=lambda r: r[0])
-        again = replace_by_key(state, latest, "k")
-        assert _state(again) == _state(state)
+        table.upsert(latest)
+        assert _state(table.read()) == sorted(want, key=lambda r: r[0])
+        table.upsert(latest)
+        assert _state(table.read()) == sorted(want, key=lambda r: r[0])
 
 
-def test_newer_wins_ignores_older_and_replaces_untracked(spark):
+def test_latest_ignores_older_and_replaces_untracked(spark):
     base = spark.createDataFrame(
         [("A", "a5", 5), ("B", "b-old", None), ("D", "d9", 9)], "k string, v string, o int"
     )
     upd = spark.createDataFrame([("A", "a3", 3), ("B", "b1", 1), ("C", "c1", 1), ("D", "d10", 10)], "k string, v string, o int")
-    got = sorted(tuple(r) for r in newer_wins(base, upd, "k", ["o"]).collect())
+    got = sorted(tuple(r) for r in latest_by_key(base.unionByName(upd), "k", ["o"], ["v"]).select("k", "v", "o").collect())
     assert got == [("A", "a5", 5), ("B", "b1", 1), ("C", "c1", 1), ("D", "d10", 10)]
 
 
-def test_newer_wins_is_order_independent(spark):
+def test_latest_does_not_depend_on_the_order_of_batches(spark):
     rnd = random.Random(7)
     rows = [(rnd.choice("ABCDE"), f"v{i}", rnd.randint(0, 50), i) for i in range(60)]
     schema = "k string, v string, o int, i int"
@@ -57,7 +57,7 @@ def test_newer_wins_is_order_independent(spark):
         state = empty
         for chunk in chunks:
             b = latest_by_key(spark.createDataFrame(chunk, schema), "k", ["o", "i"], ["v"]).select("k", "v", "o", "i")
-            state = newer_wins(state, b, "k", ["o", "i"])
+            state = latest_by_key(state.unionByName(b), "k", ["o", "i"], ["v"]).select("k", "v", "o", "i")
         return sorted(tuple(r) for r in state.collect())
 
     forward = apply([rows[:20], rows[20:40], rows[40:]])
@@ -95,7 +95,7 @@ def test_version_runs_match_brute_force(spark):
     df = spark.createDataFrame(rows, "k string, ts timestamp, seq int, a string, b int")
     got = sorted(
         tuple(r)
-        for r in version_runs(df, "k", ["ts", "seq"], ["a", "b"], "ts", bucket_seconds=120)
+        for r in version_runs(df, "k", ["ts", "seq"], ["a", "b"], "ts")
         .select("k", "version", "valid_from", "valid_to", "n_rows", "a", "b")
         .collect()
     )
@@ -152,7 +152,12 @@ def test_latest_by_key_counts(spark):
     assert got == [("a", 3, "y", 3), ("b", 2, "z", 1)]
 
 
-def test_replace_by_key_keeps_other_rows_untouched(spark):
-    base = spark.createDataFrame([("a", "1"), ("b", "2")], "k string, v string")
-    upd = spark.createDataFrame([("b", "3"), ("c", "4")], "k string, v string")
-    assert _state(replace_by_key(base, upd, "k").withColumn("v", F.col("v"))) == [("a", "1"), ("b", "3"), ("c", "4")]
+def test_only_the_first_rows_are_kept_for_sampling(spark):
+    values = [None] * 5 + [2**i for i in range(60)] + [7] * 400 + list(range(10**6, 10**6 + 4000))
+    df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "index long, other int").repartition(5)
+    in_order = sorted(values, key=lambda v: -1 if v is None else v)
+    for n in (1, 5, 6, 300, 600, 4465, 9000):
+        kept = [r["index"] for r in first_rows(df, "index", n).collect()]
+        assert sorted(kept, key=lambda v: -1 if v is None else v)[:n] == in_order[:n]
+        assert len(kept) < 3 * max(n, 410) or n > 2000
+    assert first_rows(df.limit(0), "index", 3).count() == 0

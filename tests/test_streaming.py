@@ -7,12 +7,12 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from postlake.schemas import APPEND_SCHEMA
+from postlake.schemas import APPEND_COLUMNS, APPEND_SCHEMA
 from postlake.sinks import fs
 from postlake.sinks.batch_log import BatchLog
 from postlake.sources.tables import read_table
 from postlake.sources.topic import file_topic_for_table, read_topic_stream
-from postlake.streaming import append, archive, hourly, keyed, landing, trending
+from postlake.streaming import append, archive, hourly, keyed, landing, pipelines, trending
 from postlake.streaming.landing import LandingZone, land_topic
 from postlake.streaming.positions import SeenPositions
 from tests import oracle
@@ -80,13 +80,12 @@ def test_stream_append_shares_one_time_per_batch(spark, split_dir, scratch):
 
 
 def test_restart_from_checkpoint_replays_nothing(spark, split_dir, scratch):
-    zone = LandingZone(spark, f"{scratch}/landing")
-    zone.initialize(read_table(spark, split_dir, "landing_objects"))
+    zone = LandingZone(spark, f"{scratch}/landing", read_table(spark, split_dir, "landing_objects"))
     logged = []
     for _ in range(2):
         stream = read_topic_stream(spark, file_topic_for_table(spark, split_dir, max_files_per_trigger=2))
-        land_topic(spark, stream, zone, f"{scratch}/landing-cp")
-        logged.append(sorted(fs.list_names(spark, zone.table.log.root)))
+        land_topic(stream, zone, f"{scratch}/landing-cp")
+        logged.append(sorted(fs.list_names(spark, zone.landed.root)))
     assert logged[0] == logged[1] and len(logged[0]) >= 3
 
     table = BatchLog(spark, f"{scratch}/appended", APPEND_SCHEMA)
@@ -119,6 +118,38 @@ def test_stopped_jobs_go_on_and_count_copies_once(spark, odd_dir, scratch):
     assert _rows(trending.rank_gains(tag_days.read())) == _rows(trending.trending_tags(spark, odd_dir))
 
 
+def test_keyed_and_dual_streams_go_on_after_a_stop(spark, odd_dir, scratch):
+    """Stopped, given more messages and started again, they hold what a single run gives."""
+    messages = read_table(spark, odd_dir, "upload_messages")
+    zone = LandingZone(spark, f"{scratch}/zone", read_table(spark, odd_dir, "landing_objects"))
+    changes, rejects = BatchLog(spark, f"{scratch}/changes", keyed.TRACKED_SCHEMA), BatchLog(spark, f"{scratch}/rejects", landing.REJECT_SCHEMA)
+    appended = BatchLog(spark, f"{scratch}/appended", APPEND_SCHEMA)
+    for part in (messages.filter("offset % 3 > 0"), messages.filter("offset % 3 = 0")):
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/upload_messages.parquet")
+        stream = lambda: read_topic_stream(spark, file_topic_for_table(spark, scratch, max_files_per_trigger=1))
+        keyed.upsert_topic(stream(), changes, rejects, f"{scratch}/cp-1")
+        pipelines.feed_both(stream(), zone, appended, f"{scratch}/cp-2", CLOCK)
+    assert changes.read(with_batch=True).select("batch").distinct().count() == 2
+    assert _rows(keyed.current_rows(read_table(spark, odd_dir, "keyed_posts"), changes.read())) == _rows(keyed.stream_keyed_upsert(spark, odd_dir))
+    assert _rows(zone.read().select("unique_id", "body", "partition", "offset", "timestamp")) == _rows(landing.topic_landing(spark, odd_dir))
+    before = read_table(spark, odd_dir, "stream_store").select(APPEND_COLUMNS)
+    assert _rows(before.unionByName(appended.read())) == _rows(append.stream_append(spark, odd_dir, clock=CLOCK))
+
+
+def test_landed_messages_beat_copies_from_the_future(spark, odd_dir, scratch):
+    """An object copy dated 2099 loses to a message of the same post (both made up)."""
+    post = lambda title: '{"unique_id": "p", "title": "%s"}' % title
+    for t in ("landing_objects", "keyed_posts", "upload_messages"):
+        df = read_table(spark, odd_dir, t).limit(0)
+        if t == "landing_objects":
+            rows = [("p.json", post("old"), dt.datetime(2020, 1, 1), 1), ("p (1).json", post("future"), dt.datetime(2099, 1, 1), 1)]
+            df = df.unionByName(spark.createDataFrame(rows, df.schema))
+        if t == "upload_messages":
+            df = df.unionByName(spark.createDataFrame([(None, post("sent").encode(), "t", 0, 5, dt.datetime(2021, 1, 1), 0)], df.schema))
+        df.coalesce(1).write.parquet(f"{scratch}/{t}.parquet")
+    assert [r["title"] for r in pipelines.topic_to_keyed_table(spark, scratch).collect()] == ["sent"]
+
+
 def test_trending_tags_match_brute_force(spark, odd_dir):
     import re
     from collections import defaultdict
