@@ -1,4 +1,4 @@
-"""A filter of fixed size over ids: tasks drop most rows that a join would drop anyway, before they are shuffled."""
+"""A filter over ids: tasks drop most rows that a join would drop anyway, before they are shuffled."""
 
 from __future__ import annotations
 
@@ -12,26 +12,35 @@ from pyspark.sql import functions as F
 BITS = 1 << 26
 
 
-def _mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    bits = np.zeros(BITS, bool)
-    for batch in batches:
-        bits[batch["id"].to_numpy().view(np.uint64) % np.uint64(BITS)] = True
-    words = np.packbits(bits).view(np.int64)
-    some = np.flatnonzero(words)
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(words[some])], ["at", "bits"])
+def _mark(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.unique(batch["id"].to_numpy().view(np.uint64) % np.uint64(size))
+            if len(at):
+                word = (at >> np.uint64(6)).astype(np.int64)
+                bit = np.uint64(1) << ((at & np.uint64(56)) + np.uint64(7) - (at & np.uint64(7)))  # as packbits lays them
+                new = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+                yield pa.RecordBatch.from_arrays([pa.array(word[new]), pa.array(np.bitwise_or.reduceat(bit, new).view(np.int64))], ["at", "bits"])
 
+    return run
 
-def id_filter(ids: DataFrame) -> np.ndarray:
-    """Bits for the 64-bit hashes in the only column of ``ids``: 8 MB, however many there are.
+
+def bits_for(ids: int) -> int:
+    """Bits for so many ids, at least 16 for each, up to 64 MB."""
+    return min(max(BITS, 1 << (16 * ids).bit_length()), 1 << 29)
+
+
+def id_filter(ids: DataFrame, size: int = BITS) -> np.ndarray:
+    """``size`` bits (a power of two; 8 MB by default) for the 64-bit hashes in the only column of ``ids``.
 
     A full filter lets everything pass; the join after it decides.
     """
-    rows = ids.toDF("id").filter("id is not null").mapInArrow(_mark, "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
-    words = np.zeros(BITS // 64, np.int64)
+    rows = ids.toDF("id").filter("id is not null").mapInArrow(_mark(size), "at long, bits long").groupBy("at").agg(F.bit_or("bits").alias("bits")).toArrow()
+    words = np.zeros(size // 64, np.int64)
     words[rows["at"].to_numpy()] = rows["bits"].to_numpy()
     return words.view(np.uint8)
 
 
 def passes(filled: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    at = ids.view(np.uint64) % np.uint64(BITS)
+    at = ids.view(np.uint64) % np.uint64(8 * len(filled))
     return (filled[(at >> np.uint64(3)).astype(np.int64)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1 > 0
