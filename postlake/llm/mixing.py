@@ -53,31 +53,31 @@ def mix_sources(docs: DataFrame, weights: list[int] = (3, 1, 2), share: float =
     spark = docs.sparkSession
     # more ranges than tasks keep tasks even; the order within a source is that of the keys, however many there are
     ranges = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keyed = docs.withColumns({"size": word_count(F.col("text")), "_key": F.xxhash64(F.lit(seed), "doc_id", "text")}).withColumn(
-        "_range", F.floor((F.col("_key") / F.lit(2.0**64) + 0.5) * ranges)
+    keyed = docs.withColumns({"size": word_count(F.col("text")), "_mix_key": F.xxhash64(F.lit(seed), "doc_id", "text")}).withColumn(
+        "_mix_range", F.floor((F.col("_mix_key") / F.lit(2.0**64) + 0.5) * ranges)
     )
-    totals = keyed.groupBy("source", "_range").agg(F.sum("size").alias("_words"))
-    earlier = Window.partitionBy("source").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    begins = totals.withColumn("_begin", F.coalesce(F.sum("_words").over(earlier), F.lit(0)))
-    targets = source_targets(totals.groupBy("source").agg(F.sum("_words").alias("source_size")), list(weights), share, most_repeats)
+    totals = keyed.groupBy("source", "_mix_range").agg(F.sum("size").alias("_mix_words"))
+    earlier = Window.partitionBy("source").orderBy("_mix_range").rowsBetween(Window.unboundedPreceding, -1)
+    begins = totals.withColumn("_mix_begin", F.coalesce(F.sum("_mix_words").over(earlier), F.lit(0)))
+    targets = source_targets(totals.groupBy("source").agg(F.sum("_mix_words").alias("source_size")), list(weights), share, most_repeats)
     plan = begins.alias("b").join(targets.alias("t"), F.col("b.source").eqNullSafe(F.col("t.source")))
-    plan = plan.select(F.col("b.source").alias("_source"), F.col("_range").alias("_in"), "_begin", "source_size", "target")
+    plan = plan.select(F.col("b.source").alias("_mix_source"), F.col("_mix_range").alias("_mix_in"), "_mix_begin", "source_size", "target")
 
-    before = Window.partitionBy("source", "_range").orderBy("_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = keyed.withColumn("_before", F.coalesce(F.sum("size").over(before), F.lit(0))).drop("source_size", "target")
-    out = placed.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_in")), "left")
+    before = Window.partitionBy("source", "_mix_range").orderBy("_mix_key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = keyed.withColumn("_mix_before", F.coalesce(F.sum("size").over(before), F.lit(0))).drop("source_size", "target")
+    out = placed.join(plan, F.col("source").eqNullSafe(F.col("_mix_source")) & (F.col("_mix_range") == F.col("_mix_in")), "left")
     budget = F.round("target").cast("long")
-    rest = budget - F.col("_begin") - F.col("_before") - F.expr("cast(round(target) as bigint) div greatest(source_size, 1)") * F.col("source_size")
+    rest = budget - F.col("_mix_begin") - F.col("_mix_before") - F.expr("cast(round(target) as bigint) div greatest(source_size, 1)") * F.col("source_size")
     whole = F.expr("cast(round(target) as bigint) div greatest(source_size, 1)") * F.col("size")
     taken = whole + F.greatest(F.lit(0), F.least(F.col("size"), rest))
-    return out.withColumn("taken", taken.cast("long")).drop("_key", "_range", "_before", "_source", "_in", "_begin")
+    return out.withColumn("taken", taken.cast("long")).drop("_mix_key", "_mix_range", "_mix_before", "_mix_source", "_mix_in", "_mix_begin")
 
 
 def mixed_texts(mixed: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken whole, and once more cut to the words left over."""
     words = F.col("taken")
     copies = F.sequence(F.lit(0), F.greatest(F.ceil(words / F.greatest("size", F.lit(1))) - 1, F.lit(0)).cast("int"))
-    left = F.least(F.col("size"), words - F.col("_copy") * F.col("size"))
+    left = F.least(F.col("size"), words - F.col("_mix_copy") * F.col("size"))
     begin = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(f"{BLANK}*{WORD}+"), F.lit(0)), F.lit(1), left.cast("int")), "")
-    out = mixed.filter("taken > 0").withColumn("_copy", F.explode(copies))
-    return out.withColumn("text", F.when(left < F.col("size"), begin).otherwise(F.col("text"))).drop("_copy")
+    out = mixed.filter("taken > 0").withColumn("_mix_copy", F.explode(copies))
+    return out.withColumn("text", F.when(left < F.col("size"), begin).otherwise(F.col("text"))).drop("_mix_copy")

@@ -170,7 +170,7 @@ def _writing(folder: str, rank: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, root = pyarrow.fs.FileSystem.from_uri(folder)
         shard, docs, tokens, sizes = TaskContext.get().partitionId(), [], [], []
-        name, out, total = f"{shard:06d}-{uuid.uuid4().hex}.tokens", None, 0  # a task that runs again writes another file
+        name, out, total, waiting = f"{shard:06d}-{uuid.uuid4().hex}.tokens", None, 0, 0  # a task that runs again writes another file
 
         def flush() -> None:
             ids = rank[np.concatenate(tokens)]
@@ -186,9 +186,10 @@ def _writing(folder: str, rank: np.ndarray):
             for row, doc in enumerate(batch["doc_id"].to_pylist()):
                 ids = _row_ids(batch, row)
                 docs.append(doc), tokens.append(ids), sizes.append(len(ids))
-                total += len(ids)
-                if sum(sizes) >= BLOCK_TOKENS:
+                total, waiting = total + len(ids), waiting + len(ids)
+                if waiting >= BLOCK_TOKENS:
                     flush()
+                    waiting = 0
         if out:
             if docs:
                 flush()

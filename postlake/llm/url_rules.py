@@ -46,9 +46,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
     short = lambda c: F.substring(c, 1, 2 * prefix_bytes)
     known = rules.select(
         F.sha2(expression(F.col("host"), F.col("path")), 256).alias("rule_digest"),
-        F.struct(F.length("host").alias("a"), lengths.alias("b"), F.col("verdict").alias("verdict"), F.concat("host", "path").alias("rule")).alias("found"),
+        F.struct(F.length("host").alias("a"), lengths.alias("b"), F.col("verdict").alias("verdict"), F.concat("host", "path").alias("rule")).alias("_found"),
     )
     fits = wanted.join(known, (short("digest") == short("rule_digest")) & (F.col("digest") == F.col("rule_digest")))
-    best = fits.groupBy(F.col("url").alias("_url")).agg(F.max("found").alias("found"))
+    best = fits.groupBy(F.col("url").alias("_url")).agg(F.max("_found").alias("_found"))
     out = pages.withColumns({"host": host, "path": path}).join(best, F.col("url") == F.col("_url"), "left")
-    return out.withColumns({"rule": F.col("found.rule"), "verdict": F.coalesce("found.verdict", F.lit(default))}).drop("_url", "found")
+    return out.withColumns({"rule": F.col("_found.rule"), "verdict": F.coalesce("_found.verdict", F.lit(default))}).drop("_url", "_found")

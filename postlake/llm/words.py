@@ -104,7 +104,7 @@ def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     """
     count = np.diff(words.first)
     sums = np.zeros(len(words.hashes) + n, np.uint64)
-    for i in range(n):
+    for i in range(min(n, len(words.hashes))):
         # a run's hash depends on the order of its words; missing words at the end count as nothing
         sums[: len(words.hashes) - i] += mix(words.hashes[i:] + np.uint64(i + 1))
     short = np.flatnonzero((count > 0) & (count < n))
