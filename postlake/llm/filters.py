@@ -13,14 +13,23 @@ BITS = 1 << 26
 
 
 def _mark(size: int):
+    def words(ids: list[np.ndarray]) -> pa.RecordBatch:
+        at = np.unique(np.concatenate(ids).view(np.uint64) % np.uint64(size))
+        word = (at >> np.uint64(6)).astype(np.int64)
+        bit = np.uint64(1) << ((at & np.uint64(56)) + np.uint64(7) - (at & np.uint64(7)))  # as packbits lays them
+        new = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        return pa.RecordBatch.from_arrays([pa.array(word[new]), pa.array(np.bitwise_or.reduceat(bit, new).view(np.int64))], ["at", "bits"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
         for batch in batches:
-            at = np.unique(batch["id"].to_numpy().view(np.uint64) % np.uint64(size))
-            if len(at):
-                word = (at >> np.uint64(6)).astype(np.int64)
-                bit = np.uint64(1) << ((at & np.uint64(56)) + np.uint64(7) - (at & np.uint64(7)))  # as packbits lays them
-                new = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
-                yield pa.RecordBatch.from_arrays([pa.array(word[new]), pa.array(np.bitwise_or.reduceat(bit, new).view(np.int64))], ["at", "bits"])
+            if len(batch):
+                waiting.append(batch["id"].to_numpy())
+            if sum(map(len, waiting)) > 1 << 22:
+                yield words(waiting)
+                waiting.clear()
+        if waiting:
+            yield words(waiting)
 
     return run
 
