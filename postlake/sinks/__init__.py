@@ -1 +1 @@
-"""Sinks: versioned keyed tables, per-batch append logs, JSON staging, JDBC and topics."""
+"""Sinks: keyed tables, append tables and topics."""
