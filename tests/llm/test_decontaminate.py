@@ -41,10 +41,11 @@ def test_hits_against_every_window(spark, block_words):
     assert got == sorted(want)
 
 
-def test_passages_are_cut_out(spark):
+@pytest.mark.parametrize("block_words", [100_000, 5])
+def test_passages_are_cut_out(spark, block_words):
     item = "One two three four five six seven eight nine ten ELEVEN"
     rest = "some é words of its own that nobody else has written down before today"
     docs = [(1, f"{rest}; {item.upper()}. {rest}", "x", "y", 0), (2, item, "", "", 0), (3, rest, "", "", 0), (4, None, "", "", 0), (5, f"{item} {rest}", "", "", 0)]
-    got = remove_benchmark(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(1, item)], "item_id long, text string"))
+    got = remove_benchmark(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame([(1, item)], "item_id long, text string"), block_words=block_words)
     assert got.columns == ["doc_id", "text", "lang", "source", "n_chars"]
     assert {r["doc_id"]: r["text"] for r in got.collect()} == {1: f"{rest}; . {rest}", 3: rest, 4: None, 5: f" {rest}"}
