@@ -54,6 +54,21 @@ def test_groups_against_all_pairs(spark, split):
     assert sorted(map(tuple, got)) == groups(rows)
 
 
+def test_very_long_documents_at_the_limit(spark):
+    """Made-up texts of 42,000 words each: one pair shares just over 75% of its shingles, the other just under."""
+
+    def text(begin, end):
+        return " ".join(f"n{i}" for i in range(begin, end))
+
+    n = 42_000  # with k words cut off at either end, two texts share n - 4 - k of n - 4 + k shingles
+    rows = []
+    for i, k in enumerate((5999, 6000)):
+        a = 1_000_000 * (i + 1)
+        rows += [(10 * i, text(a, a + n), "en", "s", 1), (10 * i + 1, text(a + k, a + n + k), "en", "s", 1)]
+    got = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted(map(tuple, got)) == [(0, n - 4, 0), (1, n - 4, 0), (10, n - 4, 10), (11, n - 4, 11)]
+
+
 def test_one_document_of_each_group_stays(spark):
     rows = clusters(3)
     kept = keep_representatives(spark.createDataFrame(rows, SCHEMA)).collect()
