@@ -31,6 +31,8 @@ GROUPS = 128
 SHINGLE = 5
 #: Sets are similar if 100 * shared >= PERCENT * united, which is (100 + PERCENT) * shared >= PERCENT * (sum of sizes).
 PERCENT = 75
+#: Sets of more shingles are compared by whole hashes; below, 32 bits make less than one pair in a hundred share one too many.
+LONG = 6_500
 
 
 def _sets(batch: pa.RecordBatch, cut: WordHasher) -> Iterator[np.ndarray]:
@@ -205,8 +207,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between the clusters of each run, compared shingle by shingle; clusters that a link has joined are one from then on."""
     for table, at in sorted_runs(batches, ["run", "cell"]):
         cluster, sizes = table["cluster"].to_numpy().copy(), table["n"].to_numpy()
-        lists = table["shingles"].combine_chunks()
-        values, begin = lists.values.to_numpy(), lists.offsets.to_numpy()
+        short, whole = ((x.values.to_numpy(), x.offsets.to_numpy()) for x in (table[c].combine_chunks() for c in ("shingles", "whole")))
         found = []
         for a, b in zip(at.tolist(), at[1:].tolist()):
             own = cluster[a:b]
@@ -215,6 +216,7 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 for x, y in zip(q[order].tolist(), s[order].tolist()):
                     if cluster[x] == cluster[y]:
                         continue
+                    values, begin = whole if all(whole[1][i] < whole[1][i + 1] for i in (x, y)) else short
                     shared = len(np.intersect1d(values[begin[x] : begin[x + 1]], values[begin[y] : begin[y + 1]], assume_unique=True))
                     if _may_link(shared, sizes[x] + sizes[y]):
                         found.append(np.array([[x, y]]))
@@ -231,8 +233,11 @@ def _wanted_sets(wanted: np.ndarray):
                 name = _name(s)
                 if len(s) and name not in seen and passes(wanted, np.array([name]))[0]:
                     seen.add(name)
-                    found[name] = s.view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.list_(pa.int64()))], ["node", "shingles"])
+                    found[name] = s
+            sets = found.values()
+            short = [np.unique(s.astype(np.uint32)).view(np.int32) if PERCENT * len(s) <= 100 * LONG else [] for s in sets]
+            whole = [s.view(np.int64) if len(s) > LONG else [] for s in sets]
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(short, pa.list_(pa.int32())), pa.array(whole, pa.list_(pa.int64()))], ["node", "shingles", "whole"])
 
     return run
 
@@ -240,19 +245,26 @@ def _wanted_sets(wanted: np.ndarray):
 def _shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The sets of the nodes in ``pairs``, made anew from the texts.
 
+    ``shingles`` has 32 bits of each hash, ``whole`` all 64. Long sets have the latter, and the former too only if
+    a set that isn't long can be similar to them.
+
     A filter of fixed size picks them in the tasks that read the texts; the join after it is exact, however full
     the filter is.
     """
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    sets = docs.select("text").mapInArrow(_wanted_sets(id_filter(nodes)), "node long, shingles array<long>").dropDuplicates(["node"])
+    sets = docs.select("text").mapInArrow(_wanted_sets(id_filter(nodes)), "node long, shingles array<int>, whole array<long>").dropDuplicates(["node"])
     return stored(sets.join(nodes.distinct(), "node", "left_semi"), "shingle-sets")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of nodes whose sets really are similar."""
-    left, right = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
-    shared = F.size(F.array_intersect("a_set", "b_set")).cast("long")
-    similar = (100 + PERCENT) * shared >= PERCENT * (F.size("a_set") + F.size("b_set"))
+    left, right = (sets.select(F.col("node").alias(k), F.col("shingles").alias(f"{k}_short"), F.col("whole").alias(f"{k}_whole")) for k in "ab")
+
+    def alike(kind: str):
+        a, b = f"a_{kind}", f"b_{kind}"
+        return (100 + PERCENT) * F.size(F.array_intersect(a, b)).cast("long") >= PERCENT * (F.size(a) + F.size(b))
+
+    similar = F.when((F.size("a_whole") > 0) & (F.size("b_whole") > 0), alike("whole")).otherwise(alike("short"))
     return stored(pairs.join(left, "a").join(right, "b").filter(similar).select("a", "b"), "links")
 
 

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from postlake.llm import similar_sets
 from postlake.llm.similar_sets import CountTree, keep_representatives, near_duplicates
 
 from .rows import SCHEMA, odd_documents
@@ -47,8 +48,9 @@ def clusters(seed):
     return [(i, t, "en", "s", 1) for i, t in enumerate(rows)]
 
 
-@pytest.mark.parametrize("split", [20_000, 7])
-def test_groups_against_all_pairs(spark, split):
+@pytest.mark.parametrize("split, long", [(20_000, 6_500), (7, 50)])
+def test_groups_against_all_pairs(spark, monkeypatch, split, long):
+    monkeypatch.setattr(similar_sets, "LONG", long)
     rows = clusters(split) + [(1000 + r[0], *r[1:]) for r in odd_documents()]
     got = near_duplicates(spark.createDataFrame(rows, SCHEMA).repartition(3), split=split).collect()
     assert sorted(map(tuple, got)) == groups(rows)
