@@ -63,9 +63,18 @@ def _unpacked(rows: list[bytes]) -> np.ndarray:
     return np.stack([_folded(r) for r in rows])
 
 
-def _shared_at_most(a: bytes, b: bytes) -> int:
-    groups = min(len(a), len(b))
-    return int(np.minimum(_folded(a, groups), _folded(b, groups)).sum())
+def _shared_at_most(packed: list[bytes], a: np.ndarray, b: np.ndarray, at_once: int = 1 << 22) -> np.ndarray:
+    """How many shingles the sets in rows ``a`` and ``b`` can share, pair by pair, by the finest counts that both have."""
+    groups = np.array([min(len(packed[x]), len(packed[y])) for x, y in zip(a.tolist(), b.tolist())], np.int64)
+    out = np.zeros(len(a), np.int64)
+    for g in np.unique(groups).tolist():
+        pairs = np.flatnonzero(groups == g)
+        for i in range(0, len(pairs), max(1, at_once // g)):
+            some = pairs[i : i + max(1, at_once // g)]
+            rows, which = np.unique(np.concatenate([a[some], b[some]]), return_inverse=True)
+            counts = np.stack([_folded(packed[x], g) for x in rows.tolist()])
+            out[some] = np.minimum(counts[which[: len(some)]], counts[which[len(some) :]]).sum(1)
+    return out
 
 
 def _slices(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
@@ -168,8 +177,8 @@ def _between_clusters(table: pa.Table, a: int, b: int) -> Iterator[tuple[np.ndar
         q = ask[q]
         new = (cluster[q] != cluster[s]) & ((part[q] != part[s]) | alone)
         q, s, share = q[new], s[new], share[new]
-        for i in np.flatnonzero(np.minimum(sizes[q], sizes[s]) > 2 * GROUPS):  # large sets have finer counts
-            share[i] = _shared_at_most(packed[q[i]], packed[s[i]]) / (sizes[q[i]] + sizes[s[i]])
+        large = np.flatnonzero(np.minimum(sizes[q], sizes[s]) > 2 * GROUPS)  # these have finer counts
+        share[large] = _shared_at_most(packed, q[large], s[large]) / (sizes[q] + sizes[s])[large]
         fits = _may_link(share + 1e-12, np.ones(len(share)))
         yield a + q[fits], a + s[fits], share[fits]
 
@@ -272,7 +281,8 @@ def _bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not len(batch):
             continue
-        shared = np.array([_shared_at_most(a, b) for a, b in zip(batch["a_point"].to_pylist(), batch["b_point"].to_pylist())])
+        own = np.arange(len(batch))
+        shared = _shared_at_most(batch["a_point"].to_pylist() + batch["b_point"].to_pylist(), own, own + len(batch))
         fits = _may_link(shared, batch["a_n"].to_numpy() + batch["b_n"].to_numpy())
         yield pa.RecordBatch.from_arrays([batch[c].filter(pa.array(fits)) for c in "ab"], ["a", "b"])
 
