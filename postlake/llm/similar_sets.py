@@ -295,15 +295,24 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _cells(runs: DataFrame, links: DataFrame, sets: DataFrame, split: float) -> DataFrame:
-    """The runs that hold several clusters, sorted, with the columns of ``sets``; long runs are cut into parts, and a cell has two parts."""
-    member = runs.join(components(links), "node", "left").select("run", "node", F.coalesce("component", "node").alias("cluster"))
+    """The runs that hold several clusters, sorted, with the columns of ``sets``; long runs are cut into parts, and a cell has two parts.
+
+    Cells are cut once more where their sets' sizes leave a gap that no link can cross; what then holds one cluster only goes.
+    """
+    member = runs.join(components(links), "node", "left").select("run", "node", "n", F.coalesce("component", "node").alias("cluster"))
     several = member.groupBy("run").agg(F.min("cluster").alias("x"), F.max("cluster").alias("y"), F.count("*").alias("members")).filter("x < y")
     parts = F.ceil(F.col("members") / split)
     cells = member.join(several, "run").withColumns({"part": F.pmod(F.xxhash64("node"), parts), "parts": parts})
     cells = cells.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     cells = cells.withColumn("cell", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
     cells = cells.withColumn("alone", F.col("part") == F.col("other"))  # a part searched by itself
-    wide = cells.select("run", "cell", "node", "cluster", "part", "alone").join(sets, "node")
+    by_size = Window.partitionBy("run", "cell").orderBy("n")  # a cell has two parts at most, so these windows are bounded
+    cells = cells.withColumn("gap", F.coalesce(100 * F.lag("n").over(by_size) < PERCENT * F.col("n"), F.lit(False)).cast("long"))
+    # sizes grow by a third at each gap, so there are fewer than 128
+    cells = cells.withColumn("cell", 128 * F.col("cell") + F.sum("gap").over(by_size))
+    own = Window.partitionBy("run", "cell")
+    cells = cells.withColumns({"x": F.min("cluster").over(own), "y": F.max("cluster").over(own)}).filter("x < y")
+    wide = cells.select("run", "cell", "node", "n", "cluster", "part", "alone").join(sets.drop("n"), "node")
     return wide.repartition("run", "cell").sortWithinPartitions("run", "cell")
 
 
@@ -327,10 +336,10 @@ def near_duplicates(docs: DataFrame, split: int = 20_000) -> DataFrame:
     together = Window.partitionBy("shingle")
     runs = prefixes.withColumns({"run": F.bit_xor(F.xxhash64("node")).over(together), "least": F.min("node").over(together), "most": F.max("node").over(together)})
     runs = runs.filter("least < most").groupBy(F.xxhash64("run", "least", "most").alias("run"), "node").agg(F.count("*").alias("shingles"))
-    runs = stored(runs, "runs")
+    sets = stored(points.filter("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point")), "sets")
+    runs = stored(runs.join(sets.select("node", "n"), "node"), "runs")
 
     # clusters: every set against the head of its runs with which it shares most of its prefix
-    sets = stored(points.filter("node is not null").groupBy("node").agg(F.first("n").alias("n"), F.first("point").alias("point")), "sets")
     heads = runs.groupBy("run").agg(F.min("node").alias("b"))
     stars = runs.join(heads, "run").filter("node <> b").groupBy("node", "b").agg(F.sum("shingles").alias("shingles"))
     stars = stars.groupBy("node").agg(F.max(F.struct("shingles", "b")).alias("head")).select(F.col("node").alias("a"), "head.b")

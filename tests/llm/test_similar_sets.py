@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from postlake.llm import similar_sets
-from postlake.llm.similar_sets import CountTree, keep_representatives, near_duplicates
+from postlake.llm.similar_sets import CountTree, _packed, _shared_at_most, keep_representatives, near_duplicates
 
 from .rows import SCHEMA, odd_documents
 
@@ -85,3 +85,13 @@ def test_tree_finds_all_that_the_bound_allows():
     got = {p for q, s, _ in CountTree(points, sizes).search(points[:90], sizes[:90], 1000) for p in zip(q.tolist(), s.tolist())}
     shared = np.minimum(points[:90, None], points[None]).sum(2, dtype=np.int64)
     assert got == set(map(tuple, np.argwhere(175 * shared >= 75 * (sizes[:90, None] + sizes))))
+
+
+def test_counts_of_sets_of_any_size_bound_what_they_share():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 1 << 64, 6_000, dtype=np.uint64)
+    sets = [np.unique(rng.choice(pool, n)) for n in (1, 90, 300, 301, 2_500, 5_000, 5_000)]
+    a, b = (x.ravel() for x in np.indices((len(sets), len(sets))))
+    bounds = _shared_at_most([_packed(s) for s in sets], a, b, at_once=3_000)
+    for x, y, bound in zip(a, b, bounds):
+        assert len(np.intersect1d(sets[x], sets[y])) <= bound <= min(len(sets[x]), len(sets[y]))
